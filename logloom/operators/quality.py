@@ -79,7 +79,10 @@ def validate_ip_ranges(spark: SparkSession, ranges: DataFrame, width: int = SLAS
     w = Window.partitionBy(BUCKET).orderBy("start_ip_int", "end_ip_int")
     prev_end = F.max(e).over(w.rowsBetween(Window.unboundedPreceding, -1))
     next_start = F.lead(s).over(w)
-    overlaps = b.where((prev_end >= s) | (next_start <= e)).select("start_ip_int", "end_ip_int").distinct()
+    flagged = b.select("start_ip_int", "end_ip_int", prev_end.alias("_prev_end"), next_start.alias("_next_start"))
+    overlaps = flagged.where(
+        (F.col("_prev_end") >= s) | (F.col("_next_start") <= e)
+    ).select("start_ip_int", "end_ip_int").distinct()
     overlap = problem(overlaps, "overlap")
 
     parts = [inverted, overlap, null_tz, bad_tz, text, key, spans]

@@ -1,8 +1,11 @@
 """Project tables: names, schemas, reading and writing.
 
 Tables are folders of Parquet files.  The enriched table is partitioned by the
-UTC calendar date of its events (``event_date``), so a merge or a delete only
-touches the dates it concerns; readers drop that column again.
+UTC calendar month of its events (``event_month``, the month's first day), so
+a merge or a delete can skip months it does not concern; readers drop that
+column again.  Months rather than days keep the file count low: late events
+arrive up to months after they happened, so an incremental batch touches many
+days but few months.
 
 Parquet folders have no transactions.  A rewrite therefore writes the new
 content to a staging folder first and replaces the target from there, so the
@@ -58,7 +61,7 @@ STAGE_LINE_SCHEMA = "file_name string, file_row bigint, file_modified timestamp,
 EVENT_KEY = ["gamer_name", "game_event_utc", "game_event_name"]
 LANDING_EVENT_KEY = ["user_login", "datetime_iso8601", "user_event"]
 
-PARTITION_COLUMN = "event_date"
+PARTITION_COLUMN = "event_month"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -103,18 +106,18 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def with_event_date(df: DataFrame) -> DataFrame:
-    return df.withColumn(PARTITION_COLUMN, F.to_date("game_event_utc"))
+def with_event_month(df: DataFrame) -> DataFrame:
+    return df.withColumn(PARTITION_COLUMN, F.trunc(F.to_date("game_event_utc"), "month"))
 
 
 def write_enriched(df: DataFrame, path: str, mode: str) -> None:
-    """Write enriched rows partitioned by UTC event date.
+    """Write enriched rows partitioned by UTC event month.
 
-    The rebalance hint lets adaptive execution split a busy date over several
-    tasks and merge quiet dates, instead of one task per date.
+    The rebalance hint lets adaptive execution split a busy month over several
+    tasks and merge quiet ones, instead of one task per month.
     """
     (
-        with_event_date(df.select(*ENRICHED_COLUMNS))
+        with_event_month(df.select(*ENRICHED_COLUMNS))
         .hint("rebalance", PARTITION_COLUMN)
         .write.mode(mode)
         .partitionBy(PARTITION_COLUMN)
@@ -123,7 +126,7 @@ def write_enriched(df: DataFrame, path: str, mode: str) -> None:
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ENRICHED_SCHEMA + ", event_date date").parquet(path).select(*ENRICHED_COLUMNS)
+    return spark.read.schema(ENRICHED_SCHEMA + ", event_month date").parquet(path).select(*ENRICHED_COLUMNS)
 
 
 def replace_enriched(spark: SparkSession, df: DataFrame, path: str) -> None:
