@@ -112,13 +112,15 @@ def login_sessions(enriched: DataFrame, extra: list[str] | None = None, granular
 
     Rows are ordered per (non-NULL) gamer by UTC time, then event name; a
     session lasts the minute boundaries crossed until the following row,
-    whatever its name.  ``extra`` columns of the login row are kept.
+    whatever its name.  ``extra`` columns of the login row are kept, and they
+    also break ties (NULLs first), so copies of one event that differ only in,
+    say, country are assigned the same way on every run.
     """
     extra = extra or []
     base = enriched.where(F.col("gamer_name").isNotNull()).select(
         "gamer_name", "game_event_utc", "game_event_name", *extra
     )
-    x = next_in_order(base, "gamer_name", ["game_event_utc", "game_event_name"], granularity)
+    x = next_in_order(base, "gamer_name", ["game_event_utc", "game_event_name", *extra], granularity)
     nxt = F.col(f"{_NEXT}.game_event_utc")
     return x.where((F.col("game_event_name") == "login") & F.col(_NEXT).isNotNull()).select(
         "gamer_name",

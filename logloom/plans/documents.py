@@ -15,9 +15,61 @@ from pyspark.sql import functions as F
 from logloom.functions.documents import field_text, is_json_object, parse_document
 from logloom.operators import filters, merge, quality
 from logloom.operators.enrich import enrich_logs
+from logloom.plans.enrichment import duckdb_ip_int
 from logloom.sources import stage
 from logloom.sources.tables import read_table
 
+_DUCK_OBJECT = "(json_valid(raw_log) AND json_type(raw_log) = 'OBJECT')"
+_DUCK_TIME_PATTERN = (
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?|T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z)'"
+)
+
+
+def _duck_field(key: str) -> str:
+    return f"json_extract_string(raw_log, '$.{key}')"
+
+
+def _duck_time() -> str:
+    t = _duck_field("datetime_iso8601")
+    return f"(CASE WHEN regexp_full_match({t}, {_DUCK_TIME_PATTERN}) THEN TRY_CAST(replace(rtrim({t}, 'Z'), 'T', ' ') AS TIMESTAMP) END)"
+
+
+# DuckDB statements, used by the tests as independent specifications.
+TYPED_FIELDS_SQL = f"""
+SELECT file_name, file_row, {_duck_field('agent')} AS agent, {_duck_field('user_event')} AS user_event,
+  {_duck_time()} AS datetime_iso8601, {_duck_field('user_login')} AS user_login,
+  {_duck_field('ip_address')} AS ip_address
+FROM (SELECT * FROM log_documents WHERE CASE WHEN json_valid(raw_log) THEN json_type(raw_log) = 'OBJECT' ELSE false END)
+"""
+
+EVENTS_MISSING_AGENT_SQL = f"""
+SELECT file_name, file_row, user_event, datetime_iso8601, user_login, ip_address
+FROM ({TYPED_FIELDS_SQL}) WHERE agent IS NULL
+"""
+
+EVENTS_WITH_IP_SQL = f"""
+SELECT file_name, file_row, ip_address FROM ({TYPED_FIELDS_SQL}) WHERE ip_address IS NOT NULL
+"""
+
+QUARANTINE_BAD_DOCUMENTS_SQL = f"""
+WITH d AS (
+  SELECT file_name, file_row, raw_log,
+    CASE WHEN json_valid(raw_log) THEN json_type(raw_log) = 'OBJECT' ELSE false END AS is_obj FROM log_documents
+), t AS (
+  SELECT *, CASE WHEN is_obj THEN {_duck_time()} END AS ts,
+    CASE WHEN is_obj THEN {_duck_field('user_login')} END AS login,
+    CASE WHEN is_obj THEN {_duck_field('user_event')} END AS ev,
+    CASE WHEN is_obj THEN {_duck_field('ip_address')} END AS ip
+  FROM d
+)
+SELECT file_name, file_row,
+  CASE WHEN NOT is_obj THEN 'malformed_json' WHEN ts IS NULL THEN 'bad_timestamp'
+       WHEN login IS NULL THEN 'missing_user_login' WHEN ev IS NULL THEN 'missing_user_event'
+       WHEN ip IS NOT NULL AND {duckdb_ip_int('ip')} IS NULL THEN 'bad_ip' END AS reason, raw_log
+FROM t
+WHERE NOT is_obj OR ts IS NULL OR login IS NULL OR ev IS NULL OR (ip IS NOT NULL AND {duckdb_ip_int('ip')} IS NULL)
+"""
+
 STAGE_LIST_SQL = """
 SELECT file_name, split_part(file_name, '/', 1) AS feed, COUNT(*)::BIGINT AS line_count,
   MAX(file_modified) AS last_modified

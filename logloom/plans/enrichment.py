@@ -9,20 +9,22 @@ from logloom.operators import quality
 from logloom.operators.enrich import RANGE_COLUMNS, enrich_logs as _enrich, locate
 from logloom.sources.tables import read_table
 
-# DuckDB statement computing the enriched rows, used by the tests as an
-# independent statement of enrich_logs over views named like the tables.
-ENRICH_LOGS_SQL = """
-WITH ev AS (
-  SELECT *,
-    CASE WHEN regexp_full_match(ip_address, '[0-9]+\\.[0-9]+\\.[0-9]+\\.[0-9]+') THEN
-      TRY_CAST(split_part(ip_address, '.', 1) AS BIGINT) END AS a,
-    TRY_CAST(split_part(ip_address, '.', 2) AS BIGINT) AS b,
-    TRY_CAST(split_part(ip_address, '.', 3) AS BIGINT) AS c,
-    TRY_CAST(split_part(ip_address, '.', 4) AS BIGINT) AS d
-  FROM log_landing
-), v AS (
-  SELECT *, a * 16777216 + b * 65536 + c * 256 + d AS ip_int FROM ev
-  WHERE a <= 255 AND b <= 255 AND c <= 255 AND d <= 255 AND datetime_iso8601 IS NOT NULL
+
+
+def duckdb_ip_int(col: str) -> str:
+    """DuckDB expression for the integer value of a valid IPv4 text, else NULL."""
+    parts = [f"TRY_CAST(split_part({col}, '.', {i}) AS BIGINT)" for i in range(1, 5)]
+    valid = " AND ".join([f"regexp_full_match({col}, '[0-9]+\\.[0-9]+\\.[0-9]+\\.[0-9]+')"] + [f"{p} <= 255" for p in parts])
+    value = f"{parts[0]} * 16777216 + {parts[1]} * 65536 + {parts[2]} * 256 + {parts[3]}"
+    return f"(CASE WHEN {valid} THEN {value} END)"
+
+
+# DuckDB statements, used by the tests as independent specifications over
+# views named like the tables.
+ENRICH_LOGS_SQL = f"""
+WITH v AS (
+  SELECT *, {duckdb_ip_int('ip_address')} AS ip_int FROM log_landing
+  WHERE datetime_iso8601 IS NOT NULL
 ), j AS (
   SELECT v.ip_address, v.user_login AS gamer_name, v.user_event AS game_event_name,
          v.datetime_iso8601 AS game_event_utc, r.city, r.region, r.country, r.timezone AS gamer_ltz_name,
@@ -44,6 +46,39 @@ SELECT *, strftime(game_event_ltz, '%a') AS dow_name,
 FROM j
 """
 
+ENRICH_LOGS_UTC_SQL = ENRICH_LOGS_SQL.replace("strftime(game_event_ltz", "strftime(game_event_utc").replace(
+    "hour(game_event_ltz)", "hour(game_event_utc)"
+)
+
+LOCATE_EVENTS_SQL = f"""
+SELECT l.log_file_name, l.log_file_row_id, l.ip_address, l.ip_int, r.start_ip_int, r.city, r.region,
+  r.country, r.timezone
+FROM (SELECT *, {duckdb_ip_int('ip_address')} AS ip_int FROM log_landing) l
+JOIN ip_ranges r ON l.ip_int BETWEEN r.start_ip_int AND r.end_ip_int
+"""
+
+PARSE_IPS_SQL = f"""
+SELECT ip_address, {duckdb_ip_int('ip_address')} IS NOT NULL AS valid, {duckdb_ip_int('ip_address')} AS ip_int,
+  {duckdb_ip_int('ip_address')} - {duckdb_ip_int('ip_address')} % 65536 AS join_key, COUNT(*)::BIGINT AS rows
+FROM log_landing WHERE ip_address IS NOT NULL GROUP BY ip_address
+"""
+
+UNLOCATED_EVENTS_SQL = f"""
+WITH l AS (SELECT *, {duckdb_ip_int('ip_address')} AS ip_int FROM log_landing),
+m AS (
+  SELECT l.log_file_name, l.log_file_row_id, bool_or(r.timezone IS NOT NULL) AS has_zone
+  FROM l JOIN ip_ranges r ON l.ip_int BETWEEN r.start_ip_int AND r.end_ip_int
+  GROUP BY 1, 2
+)
+SELECT * FROM (
+  SELECT l.log_file_name, l.log_file_row_id, l.ip_address,
+    CASE WHEN l.datetime_iso8601 IS NULL THEN 'no_time' WHEN l.ip_address IS NULL THEN 'no_ip'
+         WHEN l.ip_int IS NULL THEN 'bad_ip' WHEN m.has_zone IS NULL THEN 'no_range'
+         WHEN NOT m.has_zone THEN 'no_timezone' END AS reason
+  FROM l LEFT JOIN m USING (log_file_name, log_file_row_id)
+) WHERE reason IS NOT NULL
+"""
+
 
 def enrich_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven enriched columns for every locatable landing event (local clock)."""

@@ -27,7 +27,77 @@ from logloom.sources.tables import (
     write_enriched,
 )
 
+from logloom.plans.enrichment import ENRICH_LOGS_SQL
+
 UPDATE_MARKER = "updated: key seen in landing"
+DELETE_GAMER = "skyvault_rho"
+DELETE_DATE = "2025-06-15"
+
+_COLS = ", ".join(ENRICHED_COLUMNS)
+_KEY_MATCH = (
+    "e.gamer_name = s.gamer_name AND e.game_event_utc = s.game_event_utc "
+    "AND e.game_event_name = s.game_event_name"
+)
+_LANDING_MATCH = (
+    "l.user_login = e.gamer_name AND l.datetime_iso8601 = e.game_event_utc AND l.user_event = e.game_event_name"
+)
+
+# DuckDB statements, used by the tests as independent specifications.
+UNMATCHED_EVENTS_SQL = f"""
+WITH s AS ({ENRICH_LOGS_SQL})
+SELECT {_COLS} FROM s WHERE NOT EXISTS (SELECT 1 FROM enriched_logs e WHERE {_KEY_MATCH})
+"""
+
+MERGE_NEW_EVENTS_SQL = f"SELECT {_COLS} FROM enriched_logs UNION ALL ({UNMATCHED_EVENTS_SQL})"
+
+APPEND_ENRICHED_SQL = f"SELECT {_COLS} FROM enriched_logs UNION ALL (SELECT {_COLS} FROM ({ENRICH_LOGS_SQL}))"
+
+BUILD_ENRICHED_TABLE_SQL = f"SELECT {_COLS} FROM ({ENRICH_LOGS_SQL})"
+
+MERGE_NEW_EVENTS_DEDUP_SQL = f"""
+WITH s AS ({ENRICH_LOGS_SQL})
+SELECT gamer_name, game_event_name, game_event_utc, COUNT(*)::BIGINT AS rows
+FROM enriched_logs GROUP BY 1, 2, 3
+UNION ALL
+SELECT DISTINCT gamer_name, game_event_name, game_event_utc, 1::BIGINT AS rows FROM s
+WHERE NOT EXISTS (SELECT 1 FROM enriched_logs e WHERE e.gamer_name IS NOT DISTINCT FROM s.gamer_name
+  AND e.game_event_utc IS NOT DISTINCT FROM s.game_event_utc
+  AND e.game_event_name IS NOT DISTINCT FROM s.game_event_name)
+"""
+
+MATCHED_EVENTS_SQL = f"""
+SELECT {_COLS} FROM enriched_logs e WHERE EXISTS (SELECT 1 FROM log_landing l WHERE {_LANDING_MATCH})
+"""
+
+MERGE_UPDATE_MATCHED_SQL = f"""
+SELECT CASE WHEN EXISTS (SELECT 1 FROM log_landing l WHERE {_LANDING_MATCH}) THEN '{UPDATE_MARKER}'
+  ELSE ip_address END AS ip_address, {_COLS.replace("ip_address, ", "", 1)}
+FROM enriched_logs e
+"""
+
+TABLE_SNAPSHOT_SQL = f"SELECT {_COLS} FROM enriched_logs"
+
+DELETE_EVENTS_SQL = f"""
+SELECT {_COLS} FROM enriched_logs
+WHERE NOT COALESCE(gamer_name = '{DELETE_GAMER}' OR CAST(game_event_utc AS DATE) = DATE '{DELETE_DATE}', false)
+"""
+
+DEDUP_ENRICHED_ROWS_SQL = f"SELECT DISTINCT {_COLS} FROM enriched_logs"
+
+REPAIR_TIME_LABELS_SQL = f"""
+WITH r AS (
+  SELECT *, strftime(game_event_ltz, '%a') AS dow2, hour(game_event_ltz) AS h FROM enriched_logs
+), l AS (
+  SELECT *, CASE WHEN h <= 2 THEN 'Late at night' WHEN h <= 5 THEN 'Toward morning'
+    WHEN h <= 8 THEN 'Early morning' WHEN h <= 10 THEN 'Mid-morning' WHEN h <= 12 THEN 'Late morning'
+    WHEN h <= 14 THEN 'Early afternoon' WHEN h <= 16 THEN 'Mid-afternoon' WHEN h <= 18 THEN 'Late afternoon'
+    WHEN h <= 20 THEN 'Early evening' ELSE 'Late evening' END AS tod2 FROM r
+)
+SELECT ip_address, gamer_name, game_event_name, game_event_utc, city, region, country, gamer_ltz_name,
+  game_event_ltz, dow2 AS dow_name, tod2 AS tod_name,
+  (dow_name IS DISTINCT FROM dow2 OR tod_name IS DISTINCT FROM tod2) AS changed
+FROM l
+"""
 
 
 def _target_copy(spark: SparkSession, data_dir: str, purpose: str) -> tuple[str, str]:
@@ -115,7 +185,7 @@ def delete_where(spark: SparkSession, target: str, gamer: str | None = None, dat
     replace_enriched(spark, merge.keep_unless(read_enriched(spark, target), pred), target)
 
 
-def delete_events(spark: SparkSession, data_dir: str, gamer: str | None = "skyvault_rho", date: str | None = "2025-06-15") -> DataFrame:
+def delete_events(spark: SparkSession, data_dir: str, gamer: str | None = DELETE_GAMER, date: str | None = DELETE_DATE) -> DataFrame:
     """Delete one gamer's rows and one UTC date's rows from the enriched table."""
     _, target = _target_copy(spark, data_dir, "delete")
     delete_where(spark, target, gamer, date)

@@ -35,9 +35,9 @@ _LOGIN_SESSIONS_SQL = """
 WITH o AS (
   SELECT gamer_name, country, game_event_name, game_event_utc,
     LEAD(game_event_utc) OVER (PARTITION BY gamer_name ORDER BY game_event_utc ASC NULLS FIRST,
-                                game_event_name ASC NULLS FIRST) AS nxt,
+                                game_event_name ASC NULLS FIRST, country ASC NULLS FIRST) AS nxt,
     ROW_NUMBER() OVER (PARTITION BY gamer_name ORDER BY game_event_utc ASC NULLS FIRST,
-                       game_event_name ASC NULLS FIRST) AS rn,
+                       game_event_name ASC NULLS FIRST, country ASC NULLS FIRST) AS rn,
     COUNT(*) OVER (PARTITION BY gamer_name) AS n
   FROM enriched_logs WHERE gamer_name IS NOT NULL
 ), s AS (
