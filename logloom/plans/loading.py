@@ -114,8 +114,8 @@ def refresh(
     if load_id is None:
         return None
     batch = enrich_logs(loading.read_load(spark, landing_path, load_id), ranges)
-    new = merge.rows_to_insert(batch, read_enriched(spark, enriched_path))
-    write_enriched(new, enriched_path, "append")
+    new = merge.rows_to_insert(batch, read_enriched(spark, enriched_path, exclude_load=load_id))
+    write_enriched(new, enriched_path, "overwrite", load_id=load_id, replace_load=True)
     return load_id
 
 
@@ -139,5 +139,5 @@ def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = stage.typed_logs(stage.in_feeds(_lines(spark, data_dir), ["pipeline"]))
     batch = enrich_logs(typed, read_table(spark, data_dir, "ip_ranges"))
     new = merge.rows_to_insert(batch, read_enriched(spark, enriched))
-    write_enriched(new, enriched, "append")
+    write_enriched(new, enriched, "append", load_id=loading.new_load_id())
     return read_enriched(spark, enriched)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators import kpis, merge, quality
 from logloom.operators.enrich import enrich_logs
+from logloom.sources.loading import new_load_id
 from logloom.sources.tables import (
     ENRICHED_COLUMNS,
     EVENT_KEY,
@@ -122,7 +123,7 @@ def build_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_insert(spark: SparkSession, source: DataFrame, target: str, null_safe: bool = False, one_per_key: bool = False) -> None:
     """Insert-only merge of enriched ``source`` rows into the table at ``target``."""
     new = merge.rows_to_insert(source, read_enriched(spark, target), EVENT_KEY, null_safe, one_per_key)
-    write_enriched(new, target, "append")
+    write_enriched(new, target, "append", load_id=new_load_id())
 
 
 def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +146,7 @@ def merge_new_events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain append of the enriched landing events, without a key check."""
     _, target = _target_copy(spark, data_dir, "append")
-    write_enriched(_located(spark, data_dir), target, "append")
+    write_enriched(_located(spark, data_dir), target, "append", load_id=new_load_id())
     return read_enriched(spark, target)
 
 

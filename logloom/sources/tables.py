@@ -62,6 +62,12 @@ EVENT_KEY = ["gamer_name", "game_event_utc", "game_event_name"]
 LANDING_EVENT_KEY = ["user_login", "datetime_iso8601", "user_event"]
 
 PARTITION_COLUMN = "event_month"
+# Second partition level: which write produced the rows ('base' for a full
+# rewrite).  A streaming batch writes under its own id with dynamic partition
+# overwrite, so replaying the batch replaces its own rows instead of adding
+# them again.
+LOAD_COLUMN = "load_id"
+BASE_LOAD = "base"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -110,23 +116,33 @@ def with_event_month(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.trunc(F.to_date("game_event_utc"), "month"))
 
 
-def write_enriched(df: DataFrame, path: str, mode: str) -> None:
-    """Write enriched rows partitioned by UTC event month.
+def write_enriched(df: DataFrame, path: str, mode: str, load_id: str = BASE_LOAD, replace_load: bool = False) -> None:
+    """Write enriched rows partitioned by UTC event month and load id.
 
+    ``replace_load=True`` overwrites only the partitions of ``load_id``
+    (dynamic partition overwrite), which makes rewriting one load idempotent.
     The rebalance hint lets adaptive execution split a busy month over several
     tasks and merge quiet ones, instead of one task per month.
     """
-    (
+    w = (
         with_event_month(df.select(*ENRICHED_COLUMNS))
+        .withColumn(LOAD_COLUMN, F.lit(load_id))
         .hint("rebalance", PARTITION_COLUMN)
-        .write.mode(mode)
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
+        .write
     )
-
-
-def read_enriched(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ENRICHED_SCHEMA + ", event_month date").parquet(path).select(*ENRICHED_COLUMNS)
+    if replace_load:
+        w = w.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        w = w.mode(mode)
+    w.partitionBy(PARTITION_COLUMN, LOAD_COLUMN).parquet(path)
+
+
+def read_enriched(spark: SparkSession, path: str, exclude_load: str | None = None) -> DataFrame:
+    """The enriched rows at ``path``; ``exclude_load`` leaves out one load's rows."""
+    df = spark.read.schema(ENRICHED_SCHEMA + ", event_month date, load_id string").parquet(path)
+    if exclude_load is not None:
+        df = df.where(F.col(LOAD_COLUMN) != F.lit(exclude_load))
+    return df.select(*ENRICHED_COLUMNS)
 
 
 def replace_enriched(spark: SparkSession, df: DataFrame, path: str) -> None:
