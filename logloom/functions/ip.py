@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # \z anchors at the very end; $ would also accept a trailing newline.
-IPV4_PATTERN = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)\z"
+IPV4_PATTERN = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"
 
 # Number of addresses in a /16 network, the default bucket width.
 SLASH16_WIDTH = 65536
@@ -23,15 +23,25 @@ def _col(c: Column | str) -> Column:
 
 
 def _octets(ip: Column | str) -> list[Column]:
+    """The four dot-separated parts as longs; one regex test, then plain slicing.
+
+    Only meaningful once the text matched ``IPV4_PATTERN``.
+    """
     ip = _col(ip)
-    return [F.regexp_extract(ip, IPV4_PATTERN, i).try_cast("long") for i in range(1, 5)]
+    parts = [
+        F.substring_index(ip, ".", 1),
+        F.substring_index(F.substring_index(ip, ".", 2), ".", -1),
+        F.substring_index(F.substring_index(ip, ".", 3), ".", -1),
+        F.substring_index(ip, ".", -1),
+    ]
+    return [p.try_cast("long") for p in parts]
 
 
 def is_ipv4(ip: Column | str) -> Column:
     """True for a valid dotted quad, False for any other text, NULL for NULL."""
     ip = _col(ip)
     octets = _octets(ip)
-    ok = F.lit(True)
+    ok = ip.rlike(IPV4_PATTERN)
     for o in octets:
         ok = ok & F.coalesce(o <= 255, F.lit(False))
     return F.when(ip.isNull(), F.lit(None).cast("boolean")).otherwise(ok)

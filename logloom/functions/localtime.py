@@ -39,19 +39,28 @@ def day_name(ts: Column | str) -> Column:
     return F.dayname(_col(ts))
 
 
-def time_of_day_label(hour: Column | str) -> Column:
-    """Label of an hour 0-23 as a CASE expression (no lookup join needed)."""
-    hour = _col(hour)
-    expr = None
+def labels_by_hour() -> list[str]:
+    """The label of each hour 0-23, in hour order."""
+    labels = [""] * 24
     for first, last, label in TIME_OF_DAY_LABELS:
-        cond = hour.between(first, last)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr
+        for h in range(first, last + 1):
+            labels[h] = label
+    return labels
+
+
+def time_of_day_label(hour: Column | str) -> Column:
+    """Label of an hour 0-23: one lookup in a constant 24-element array.
+
+    The hour expression is referenced once, so an expensive input (such as a
+    per-row time-zone conversion) is evaluated once per row; no join is needed.
+    """
+    table = F.array(*[F.lit(label) for label in labels_by_hour()])
+    return F.element_at(table, _col(hour) + 1)
 
 
 def time_of_day_lookup(spark: SparkSession) -> DataFrame:
     """The 24-row ``hour, tod_name`` lookup table, for joins and listings."""
-    rows = [(h, label) for first, last, label in TIME_OF_DAY_LABELS for h in range(first, last + 1)]
+    rows = list(enumerate(labels_by_hour()))
     return spark.createDataFrame(rows, "hour int, tod_name string")
 
 
