@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.documents import has_string_value_containing, is_json_object, parse_document
+from logloom.functions.once import with_columns_once
 
 
 def name_ends_with(enriched: DataFrame, suffix: str, column: str = "gamer_name") -> DataFrame:
@@ -32,10 +33,9 @@ def documents_containing(lines: DataFrame, text: str, raw_col: str = "raw_log")
     A plain substring test on the line text filters first, so only candidate
     lines are parsed.
     """
-    doc = parse_document(raw_col)
-    return lines.where(F.col(raw_col).contains(F.lit(text)) | F.col(raw_col).contains("\\")).where(
-        is_json_object(doc) & has_string_value_containing(doc, text)
-    )
+    candidates = lines.where(F.col(raw_col).contains(F.lit(text)) | F.col(raw_col).contains("\\"))
+    parsed = with_columns_once(candidates, {"_doc": parse_document(raw_col)})
+    return parsed.where(is_json_object("_doc") & has_string_value_containing("_doc", text)).drop("_doc")
 
 
 def saturday_evening_count(enriched: DataFrame, suffix: str = "nova") -> DataFrame:

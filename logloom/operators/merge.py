@@ -39,11 +39,19 @@ def unmatched_rows(
     keys: list[str] = EVENT_KEY,
     null_safe: bool = False,
     broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
+    key_bound: int | None = None,
 ) -> DataFrame:
-    """Source rows whose key equals no target key (``WHEN NOT MATCHED``)."""
+    """Source rows whose key equals no target key (``WHEN NOT MATCHED``).
+
+    ``key_bound`` is a known upper bound on the number of distinct source keys
+    (for an enriched batch, the number of landing rows it came from); without
+    it the keys are counted, which computes the source once more.
+    """
     tk = target.select(*keys)
     sk = source.select(*keys).distinct()
-    if count_bounded(sk, broadcast_keys) <= broadcast_keys:
+    if key_bound is None:
+        key_bound = count_bounded(sk, broadcast_keys)
+    if key_bound <= broadcast_keys:
         probe = F.broadcast(sk.toDF(*[f"_s_{k}" for k in keys]))
         present = tk.join(probe, _key_condition(tk, probe, keys, [f"_s_{k}" for k in keys], null_safe), "left_semi")
         present = present.distinct()
@@ -96,9 +104,10 @@ def rows_to_insert(
     keys: list[str] = EVENT_KEY,
     null_safe: bool = False,
     one_per_key: bool = False,
+    key_bound: int | None = None,
 ) -> DataFrame:
     """The rows an insert-only merge adds: unmatched source rows, optionally one per key."""
-    new = unmatched_rows(source, target, keys, null_safe)
+    new = unmatched_rows(source, target, keys, null_safe, key_bound=key_bound)
     if one_per_key:
         new = new.dropDuplicates(keys)
     return new

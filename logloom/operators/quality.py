@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.documents import field_text, is_json_object, parse_document
+from logloom.functions.documents import document_object, field_text, parse_document
 from logloom.functions.eventtime import parse_event_time
+from logloom.functions.once import with_columns_once
 from logloom.functions.ip import SLASH16_WIDTH, int_to_ipv4, ip_bucket, ipv4_to_int, is_ipv4
 from logloom.operators.enrich import IP_INT, with_ip_int
 from logloom.operators.rangejoin import BUCKET, explode_range_buckets, range_join
@@ -119,17 +120,29 @@ def line_problems(lines: DataFrame, raw_col: str = "raw_log") -> DataFrame:
 
     Reasons in order: malformed_json, bad_timestamp, missing_user_login,
     missing_user_event, bad_ip (an ip_address present but not a valid IPv4).
+    The line is parsed once, in its own projection, and the checks read fields
+    of that parsed value.
     """
-    doc = parse_document(raw_col)
-    ip = field_text(doc, "ip_address")
+    parsed = with_columns_once(lines, {"_doc": parse_document(raw_col)})
+    doc = F.col("_doc")
+    fields = with_columns_once(
+        parsed,
+        {
+            "_is_obj": document_object(doc).isNotNull(),
+            "_ts": parse_event_time(field_text(doc, "datetime_iso8601")),
+            "_login": field_text(doc, "user_login"),
+            "_event": field_text(doc, "user_event"),
+            "_ip": field_text(doc, "ip_address"),
+        },
+    )
     reason = (
-        F.when(~is_json_object(doc), "malformed_json")
-        .when(parse_event_time(field_text(doc, "datetime_iso8601")).isNull(), "bad_timestamp")
-        .when(field_text(doc, "user_login").isNull(), "missing_user_login")
-        .when(field_text(doc, "user_event").isNull(), "missing_user_event")
-        .when(ip.isNotNull() & ~F.coalesce(is_ipv4(ip), F.lit(False)), "bad_ip")
+        F.when(~F.col("_is_obj"), "malformed_json")
+        .when(F.col("_ts").isNull(), "bad_timestamp")
+        .when(F.col("_login").isNull(), "missing_user_login")
+        .when(F.col("_event").isNull(), "missing_user_event")
+        .when(F.col("_ip").isNotNull() & ~F.coalesce(is_ipv4("_ip"), F.lit(False)), "bad_ip")
     )
-    return lines.withColumn("reason", F.coalesce(reason, F.lit(None).cast("string")))
+    return fields.withColumn("reason", reason).drop("_doc", "_is_obj", "_ts", "_login", "_event", "_ip")
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:

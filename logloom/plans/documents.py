@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.documents import field_text, is_json_object, parse_document
+from logloom.functions.once import with_columns_once
 from logloom.operators import filters, merge, quality
 from logloom.operators.enrich import enrich_logs
 from logloom.plans.enrichment import duckdb_ip_int
@@ -109,9 +110,9 @@ def events_missing_agent(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_with_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents carrying a non-null top-level ``ip_address``, read from the document."""
     lines = _lines(spark, data_dir).where(F.col("raw_log").contains("ip_address"))
-    doc = parse_document("raw_log")
-    ip = field_text(doc, "ip_address")
-    return lines.where(is_json_object(doc) & ip.isNotNull()).select("file_name", "file_row", ip.alias("ip_address"))
+    parsed = with_columns_once(lines, {"_doc": parse_document("raw_log")})
+    ip = field_text("_doc", "ip_address")
+    return parsed.where(is_json_object("_doc") & ip.isNotNull()).select("file_name", "file_row", ip.alias("ip_address"))
 
 
 def document_text_like(spark: SparkSession, data_dir: str, text: str = "skyvault_rho") -> DataFrame:
@@ -165,7 +166,7 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(df: DataFrame, layer: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(layer).alias("layer"), "row_count")
 
-    raw = lines.where(is_json_object(parse_document("raw_log")))
+    raw = with_columns_once(lines, {"_doc": parse_document("raw_log")}).where(is_json_object("_doc"))
     parts = [
         count(lines, "staged"),
         count(raw, "raw"),

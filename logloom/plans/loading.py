@@ -15,6 +15,7 @@ from logloom.operators.enrich import enrich_logs
 from logloom.sources import loading, stage
 from logloom.sources.tables import (
     copy_enriched,
+    count_bounded,
     read_enriched,
     read_landing,
     read_table,
@@ -113,8 +114,10 @@ def refresh(
     load_id = loading.load_landing(spark, lines, landing_path, quarantine_path)
     if load_id is None:
         return None
-    batch = enrich_logs(loading.read_load(spark, landing_path, load_id), ranges)
-    new = merge.rows_to_insert(batch, read_enriched(spark, enriched_path, exclude_load=load_id))
+    landed = loading.read_load(spark, landing_path, load_id)
+    bound = count_bounded(landed, merge.DEFAULT_BROADCAST_KEYS)
+    batch = enrich_logs(landed, ranges)
+    new = merge.rows_to_insert(batch, read_enriched(spark, enriched_path, exclude_load=load_id), key_bound=bound)
     write_enriched(new, enriched_path, "overwrite", load_id=load_id, replace_load=True)
     return load_id
 

@@ -21,6 +21,7 @@ from logloom.sources.tables import (
     EVENT_KEY,
     LANDING_EVENT_KEY,
     copy_enriched,
+    count_bounded,
     read_enriched,
     read_table,
     replace_enriched,
@@ -112,6 +113,11 @@ def _located(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_logs(read_table(spark, data_dir, "log_landing"), read_table(spark, data_dir, "ip_ranges"))
 
 
+def _landing_bound(spark: SparkSession, data_dir: str) -> int:
+    """Landing rows, capped just above the broadcast limit: bounds the enriched batch's keys."""
+    return count_bounded(read_table(spark, data_dir, "log_landing"), merge.DEFAULT_BROADCAST_KEYS)
+
+
 def build_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the enriched table with a full enrichment of the landing table (run twice)."""
     _, target = _target_copy(spark, data_dir, "build")
@@ -120,16 +126,23 @@ def build_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_enriched(spark, target)
 
 
-def merge_insert(spark: SparkSession, source: DataFrame, target: str, null_safe: bool = False, one_per_key: bool = False) -> None:
+def merge_insert(
+    spark: SparkSession,
+    source: DataFrame,
+    target: str,
+    null_safe: bool = False,
+    one_per_key: bool = False,
+    key_bound: int | None = None,
+) -> None:
     """Insert-only merge of enriched ``source`` rows into the table at ``target``."""
-    new = merge.rows_to_insert(source, read_enriched(spark, target), EVENT_KEY, null_safe, one_per_key)
+    new = merge.rows_to_insert(source, read_enriched(spark, target), EVENT_KEY, null_safe, one_per_key, key_bound)
     write_enriched(new, target, "append", load_id=new_load_id())
 
 
 def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert enriched landing events whose key is not yet in the enriched table."""
     _, target = _target_copy(spark, data_dir, "merge")
-    merge_insert(spark, _located(spark, data_dir), target)
+    merge_insert(spark, _located(spark, data_dir), target, key_bound=_landing_bound(spark, data_dir))
     return read_enriched(spark, target)
 
 
@@ -137,7 +150,10 @@ def merge_new_events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge with null-safe keys and one row per new key (run twice); rows per key after."""
     _, target = _target_copy(spark, data_dir, "merge-dedup")
     for _ in range(2):
-        merge_insert(spark, _located(spark, data_dir), target, null_safe=True, one_per_key=True)
+        merge_insert(
+            spark, _located(spark, data_dir), target, null_safe=True, one_per_key=True,
+            key_bound=_landing_bound(spark, data_dir),
+        )
     return read_enriched(spark, target).groupBy("gamer_name", "game_event_name", "game_event_utc").agg(
         F.count(F.lit(1)).alias("rows")
     )
@@ -195,7 +211,9 @@ def delete_events(spark: SparkSession, data_dir: str, gamer: str | None = DELETE
 
 def unmatched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview of the merge: enriched landing events with a key not yet in the table."""
-    return merge.unmatched_rows(_located(spark, data_dir), read_table(spark, data_dir, "enriched_logs"))
+    return merge.unmatched_rows(
+        _located(spark, data_dir), read_table(spark, data_dir, "enriched_logs"), key_bound=_landing_bound(spark, data_dir)
+    )
 
 
 def matched_events(spark: SparkSession, data_dir: str) -> DataFrame:

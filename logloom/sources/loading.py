@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.documents import is_json_object, parse_document
+from logloom.functions.once import with_columns_once
 from logloom.operators.quality import line_problems
 from logloom.sources import stage
 from logloom.sources.tables import (
@@ -65,7 +66,8 @@ def unloaded_lines(lines: DataFrame, loaded_names: DataFrame, name_col: str = "f
 def quarantine(lines: DataFrame, quarantine_path: str, only_malformed: bool = False) -> None:
     """Append the problem lines of ``lines`` to the quarantine table."""
     if only_malformed:
-        bad = lines.where(~is_json_object(parse_document("raw_log"))).withColumn("reason", F.lit("malformed_json"))
+        parsed = with_columns_once(lines, {"_doc": parse_document("raw_log")})
+        bad = parsed.where(~is_json_object("_doc")).withColumn("reason", F.lit("malformed_json"))
     else:
         bad = line_problems(lines).where(F.col("reason").isNotNull())
     bad.select("file_name", "file_row", "reason", "raw_log").write.mode("append").parquet(quarantine_path)
@@ -89,8 +91,8 @@ def load_raw(
     todo = unloaded_lines(stage.in_feeds(lines, feeds), history.select("file_name"))
     if todo.isEmpty():
         return 0
-    doc = parse_document("raw_log")
-    todo.select("file_name", "file_row", doc.alias("raw_log")).where(is_json_object("raw_log")).write.mode(
+    parsed = with_columns_once(todo.select("file_name", "file_row", "raw_log"), {"_doc": parse_document("raw_log")})
+    parsed.where(is_json_object("_doc")).select("file_name", "file_row", F.col("_doc").alias("raw_log")).write.mode(
         "append"
     ).parquet(raw_path)
     quarantine(todo, quarantine_path, only_malformed=True)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.documents import field_text, is_json_object, parse_document
 from logloom.functions.eventtime import parse_event_time
+from logloom.functions.once import with_columns_once
 
 
 def relative_name(path: Column, stage_root: str) -> Column:
@@ -98,8 +99,8 @@ def typed_logs(lines: DataFrame, fields: list[str] = TYPED_FIELDS) -> DataFrame:
     Both feed versions share one projection: a key a document lacks reads as
     NULL.  ``datetime_iso8601`` is parsed as UTC wall time.
     """
-    doc = parse_document("raw_log")
-    parsed = lines.select("file_name", "file_row", doc.alias("raw_log")).where(is_json_object("raw_log"))
+    parsed = with_columns_once(lines.select("file_name", "file_row", "raw_log"), {"_doc": parse_document("raw_log")})
+    parsed = parsed.select("file_name", "file_row", F.col("_doc").alias("raw_log")).where(is_json_object("raw_log"))
     cols = []
     for name in fields:
         value = field_text("raw_log", name)
