@@ -59,10 +59,11 @@ def read_stage_lines(spark: SparkSession, stage_root: str, subpath: str = "") ->
     """Every line of the ``*.json`` files under ``stage_root/subpath``, numbered from 1."""
     path = stage_root.rstrip("/") + ("/" + subpath.strip("/") if subpath else "")
     files = (
-        spark.read.option("wholetext", True)
+        spark.read.format("text")
+        .option("wholetext", True)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.json")
-        .text(path)
+        .load(path)
     )
     return files_to_lines(files, stage_root)
 
