@@ -158,3 +158,27 @@ def hourly_load_forecast(enriched: DataFrame, weeks: int = 4, clock: str = "utc"
     return out.withColumn(
         "peak_rank", F.rank().over(Window.orderBy(F.col("expected_events").desc(), "forecast_hour")).cast("long")
     )
+
+
+def roaming_gamers(enriched: DataFrame) -> DataFrame:
+    """Gamers whose events were located in more than one country.
+
+    A headset that moves between countries (travel, VPN exits, shared
+    accounts) shifts local-time KPIs; this lists such gamers with their
+    countries (sorted, a bounded set per gamer) and event counts.
+    """
+    per_country = (
+        enriched.where(F.col("gamer_name").isNotNull() & F.col("country").isNotNull())
+        .groupBy("gamer_name", "country")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_country.groupBy("gamer_name")
+        .agg(
+            F.count(F.lit(1)).alias("countries"),
+            F.sort_array(F.collect_list("country")).alias("country_list"),
+            F.sum("n").cast("long").alias("events"),
+            F.max("n").cast("long").alias("events_in_main_country"),
+        )
+        .where(F.col("countries") > 1)
+    )

@@ -106,6 +106,15 @@ GROUP BY 1, 2, 3 HAVING COUNT(*) >= 2
 """
 
 
+ROAMING_GAMERS_SQL = """
+SELECT gamer_name, COUNT(*)::BIGINT AS countries, list_sort(list(country)) AS country_list,
+  SUM(n)::BIGINT AS events, MAX(n)::BIGINT AS events_in_main_country
+FROM (SELECT gamer_name, country, COUNT(*) AS n FROM enriched_logs
+      WHERE gamer_name IS NOT NULL AND country IS NOT NULL GROUP BY 1, 2)
+GROUP BY gamer_name HAVING COUNT(*) > 1
+"""
+
+
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "enriched_logs")
 
@@ -194,3 +203,8 @@ def saturday_evening_count(spark: SparkSession, data_dir: str, suffix: str = "no
 def duplicate_event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event keys carried by several rows, with their number of distinct versions."""
     return quality.duplicate_event_keys(_enriched(spark, data_dir))
+
+
+def roaming_gamers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gamers located in more than one country, with their countries and event counts."""
+    return kpis.roaming_gamers(_enriched(spark, data_dir))

@@ -93,3 +93,10 @@ def test_forecast_covers_each_hour_of_next_week(spark, sf001):
 def test_weekday_filter_is_exact(spark, sf001):
     rows = reports.gamer_weekday_events(spark, sf001, "skyvault_rho", "Sat", "Early evening").collect()
     assert rows and all((r.gamer_name, r.dow_name, r.tod_name) == ("skyvault_rho", "Sat", "Early evening") for r in rows)
+
+
+def test_roaming_gamers_matches_duckdb(spark, odd):
+    df = reports.roaming_gamers(spark, odd)
+    got = {(r.gamer_name, r.countries, tuple(r.country_list), r.events, r.events_in_main_country) for r in df.collect()}
+    want = {(r[0], r[1], tuple(r[2]), r[3], r[4]) for r in duck(odd).sql(reports.ROAMING_GAMERS_SQL).fetchall()}
+    assert got == want
