@@ -24,6 +24,10 @@ from logloom.sources.tables import EVENT_KEY, count_bounded
 # Largest number of distinct batch keys that is broadcast to the target scan.
 DEFAULT_BROADCAST_KEYS = 2_000_000
 
+# Below this stored size the target is simply shuffled for the anti join; the
+# broadcast probe (which evaluates the source twice) pays off for big targets.
+PROBE_MIN_TARGET_BYTES = 1 << 30
+
 
 def _key_condition(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str], null_safe: bool) -> Column:
     parts = [
@@ -40,18 +44,22 @@ def unmatched_rows(
     null_safe: bool = False,
     broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
     key_bound: int | None = None,
+    target_bytes: int | None = None,
 ) -> DataFrame:
     """Source rows whose key equals no target key (``WHEN NOT MATCHED``).
 
     ``key_bound`` is a known upper bound on the number of distinct source keys
     (for an enriched batch, the number of landing rows it came from); without
     it the keys are counted, which computes the source once more.
+    ``target_bytes`` is the target's stored size when known; a target below
+    ``PROBE_MIN_TARGET_BYTES`` is joined directly.
     """
     tk = target.select(*keys)
     sk = source.select(*keys).distinct()
-    if key_bound is None:
+    small_target = target_bytes is not None and target_bytes < PROBE_MIN_TARGET_BYTES
+    if not small_target and key_bound is None:
         key_bound = count_bounded(sk, broadcast_keys)
-    if key_bound <= broadcast_keys:
+    if not small_target and key_bound <= broadcast_keys:
         probe = F.broadcast(sk.toDF(*[f"_s_{k}" for k in keys]))
         present = tk.join(probe, _key_condition(tk, probe, keys, [f"_s_{k}" for k in keys], null_safe), "left_semi")
         present = present.distinct()
@@ -105,9 +113,10 @@ def rows_to_insert(
     null_safe: bool = False,
     one_per_key: bool = False,
     key_bound: int | None = None,
+    target_bytes: int | None = None,
 ) -> DataFrame:
     """The rows an insert-only merge adds: unmatched source rows, optionally one per key."""
-    new = unmatched_rows(source, target, keys, null_safe, key_bound=key_bound)
+    new = unmatched_rows(source, target, keys, null_safe, key_bound=key_bound, target_bytes=target_bytes)
     if one_per_key:
         new = new.dropDuplicates(keys)
     return new

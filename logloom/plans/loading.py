@@ -20,6 +20,7 @@ from logloom.sources.tables import (
     read_landing,
     read_table,
     remove_own_folder,
+    table_bytes,
     work_dir,
     write_enriched,
 )
@@ -117,7 +118,12 @@ def refresh(
     landed = loading.read_load(spark, landing_path, load_id)
     bound = count_bounded(landed, merge.DEFAULT_BROADCAST_KEYS)
     batch = enrich_logs(landed, ranges)
-    new = merge.rows_to_insert(batch, read_enriched(spark, enriched_path, exclude_load=load_id), key_bound=bound)
+    new = merge.rows_to_insert(
+        batch,
+        read_enriched(spark, enriched_path, exclude_load=load_id),
+        key_bound=bound,
+        target_bytes=table_bytes(spark, enriched_path),
+    )
     write_enriched(new, enriched_path, "overwrite", load_id=load_id, replace_load=True)
     return load_id
 
@@ -141,6 +147,6 @@ def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     copy_enriched(spark, read_table(spark, data_dir, "enriched_logs"), enriched)
     typed = stage.typed_logs(stage.in_feeds(_lines(spark, data_dir), ["pipeline"]))
     batch = enrich_logs(typed, read_table(spark, data_dir, "ip_ranges"))
-    new = merge.rows_to_insert(batch, read_enriched(spark, enriched))
+    new = merge.rows_to_insert(batch, read_enriched(spark, enriched), target_bytes=table_bytes(spark, enriched))
     write_enriched(new, enriched, "append", load_id=loading.new_load_id())
     return read_enriched(spark, enriched)

@@ -25,6 +25,7 @@ from logloom.sources.tables import (
     read_enriched,
     read_table,
     replace_enriched,
+    table_bytes,
     work_dir,
     write_enriched,
 )
@@ -135,7 +136,9 @@ def merge_insert(
     key_bound: int | None = None,
 ) -> None:
     """Insert-only merge of enriched ``source`` rows into the table at ``target``."""
-    new = merge.rows_to_insert(source, read_enriched(spark, target), EVENT_KEY, null_safe, one_per_key, key_bound)
+    new = merge.rows_to_insert(
+        source, read_enriched(spark, target), EVENT_KEY, null_safe, one_per_key, key_bound, table_bytes(spark, target)
+    )
     write_enriched(new, target, "append", load_id=new_load_id())
 
 
@@ -212,7 +215,10 @@ def delete_events(spark: SparkSession, data_dir: str, gamer: str | None = DELETE
 def unmatched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview of the merge: enriched landing events with a key not yet in the table."""
     return merge.unmatched_rows(
-        _located(spark, data_dir), read_table(spark, data_dir, "enriched_logs"), key_bound=_landing_bound(spark, data_dir)
+        _located(spark, data_dir),
+        read_table(spark, data_dir, "enriched_logs"),
+        key_bound=_landing_bound(spark, data_dir),
+        target_bytes=table_bytes(spark, f"{data_dir.rstrip('/')}/enriched_logs.parquet"),
     )
 
 

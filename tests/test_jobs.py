@@ -128,3 +128,15 @@ def test_kpi_tables_counts(spark, sf001):
         "geography": kpis.kpi_geography(enriched).count(),
         "peak_usage": kpis.kpi_peak_usage(enriched).count(),
     }
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_broadcast_probe_and_shuffled_anti_join_agree(spark, odd, null_safe):
+    from logloom.operators import merge
+
+    source = maintenance._located(spark, odd)
+    target = spark.read.parquet(f"{odd}/enriched_logs.parquet")
+    probe = merge.unmatched_rows(source, target, null_safe=null_safe, key_bound=10)
+    plain = merge.unmatched_rows(source, target, null_safe=null_safe, target_bytes=0)
+    assert rows_of_spark(probe) == rows_of_spark(plain)
+    assert "BroadcastExchange" in probe._jdf.queryExecution().executedPlan().toString()
