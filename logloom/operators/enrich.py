@@ -82,3 +82,14 @@ def enrich_logs(
     return out.withColumn("dow_name", day_name(label_clock)).withColumn(
         "tod_name", time_of_day_label(F.hour(label_clock))
     ).select(*ENRICHED_COLUMNS)
+
+
+def join_time_of_day(df: DataFrame, ts_col: str, lookup: DataFrame) -> DataFrame:
+    """Add ``tod_name`` by joining a 24-row ``hour, tod_name`` lookup on the hour of ``ts_col``.
+
+    The lookup-table form of ``time_of_day_label``; the lookup is a fixed
+    24-row table, so it is broadcast.  Rows with a NULL time get no label row
+    and are dropped, as in an inner join.
+    """
+    lu = F.broadcast(lookup.select(F.col("hour").cast("int").alias("_tod_hour"), "tod_name"))
+    return df.join(lu, F.hour(F.col(ts_col)) == lu["_tod_hour"], "inner").drop("_tod_hour")

@@ -182,3 +182,14 @@ def roaming_gamers(enriched: DataFrame) -> DataFrame:
         )
         .where(F.col("countries") > 1)
     )
+
+
+def group_listagg(df: DataFrame, keys: list[str], column: str, sep: str = ",") -> DataFrame:
+    """Per group, the values of ``column`` joined by ``sep`` in ascending order.
+
+    Used to list the hours behind each time-of-day label; the list grows with
+    the group, so use it on grouped dimensions, not on event tables.
+    """
+    return df.groupBy(*keys).agg(
+        F.array_join(F.sort_array(F.collect_list(F.col(column))).cast("array<string>"), sep).alias(f"{column}_list")
+    )

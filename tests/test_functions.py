@@ -99,3 +99,17 @@ def test_lookup_has_24_hours_and_10_labels(spark):
     assert len(grouped) == 10
     assert grouped["Early evening"] == [19, 20]
     assert grouped["Late at night"] == [0, 1, 2]
+
+
+def test_label_join_and_hour_listing_agree_with_expression(spark):
+    from logloom.operators.enrich import join_time_of_day
+    from logloom.operators.kpis import group_listagg
+
+    lu = time_of_day_lookup(spark)
+    listed = {r.tod_name: r.hour_list for r in group_listagg(lu, ["tod_name"], "hour").collect()}
+    assert listed["Late evening"] == "21,22,23"
+    assert listed["Mid-morning"] == "9,10"
+    hours = spark.range(24).select(F.make_timestamp_ntz(F.lit(2025), F.lit(1), F.lit(1), F.col("id").cast("int"), F.lit(0), F.lit(0)).alias("ts"))
+    joined = join_time_of_day(hours, "ts", lu).select("ts", "tod_name")
+    expr = hours.select("ts", time_of_day_label(F.hour("ts")).alias("tod_name"))
+    assert sorted(joined.collect()) == sorted(expr.collect())
