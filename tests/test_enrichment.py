@@ -1,4 +1,3 @@
-import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
