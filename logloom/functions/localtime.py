@@ -77,3 +77,24 @@ def minute_ordinal(ts: Column | str) -> Column:
 def minutes_crossed(start: Column | str, end: Column | str) -> Column:
     """Minute boundaries crossed from ``start`` to ``end`` (10:00:59 to 10:01:00 is 1)."""
     return minute_ordinal(end) - minute_ordinal(start)
+
+
+def wall_epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock (``timestamp_ntz``) value.
+
+    For a UTC wall time this is the instant's epoch value; it is computed from
+    the parts, so the session time zone plays no part.
+    """
+    ts = _col(ts)
+    return (
+        F.unix_date(F.to_date(ts)).cast("long") * 86_400_000_000
+        + F.hour(ts).cast("long") * 3_600_000_000
+        + F.minute(ts).cast("long") * 60_000_000
+        + F.second(ts).cast("long") * 1_000_000
+        + F.date_format(ts, "SSSSSS").cast("long")
+    )
+
+
+def utc_date(instant: Column | str) -> Column:
+    """Calendar date in UTC of an instant (``timestamp``), whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(instant)) / 86400).cast("int"))

@@ -178,3 +178,28 @@ def repair_time_labels(enriched: DataFrame) -> DataFrame:
         tod.alias("tod_name"),
         changed.alias("changed"),
     ).select(*ENRICHED_COLUMNS, "changed")
+
+
+def arrival_lag(landing: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Per UTC load date: rows loaded, rows with an event time, rows whose event
+    is more than ``late_after_days`` days older than its load, and the largest
+    lag in whole days.
+
+    Late events are accepted by the merge however old they are; this shows how
+    many arrive late and how far back they reach, which decides how many months
+    an incremental merge touches.
+    """
+    from logloom.functions.localtime import utc_date, wall_epoch_micros
+
+    lag_micros = F.unix_micros("load_ltz") - wall_epoch_micros("datetime_iso8601")
+    lag_days = F.floor(lag_micros / 86_400_000_000).cast("long")
+    return (
+        landing.withColumn("_lag_days", lag_days)
+        .groupBy(utc_date("load_ltz").alias("load_date"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count("datetime_iso8601").alias("timed_rows"),
+            F.count_if(F.col("_lag_days") > late_after_days).cast("long").alias("late_rows"),
+            F.max("_lag_days").alias("max_lag_days"),
+        )
+    )

@@ -80,6 +80,15 @@ SELECT * FROM (
 """
 
 
+ARRIVAL_LAG_SQL = """
+SELECT CAST(load_ltz AT TIME ZONE 'UTC' AS DATE) AS load_date, COUNT(*)::BIGINT AS rows,
+  COUNT(datetime_iso8601)::BIGINT AS timed_rows,
+  COUNT(*) FILTER (WHERE floor((epoch(load_ltz) - epoch(datetime_iso8601)) / 86400) > 1)::BIGINT AS late_rows,
+  MAX(floor((epoch(load_ltz) - epoch(datetime_iso8601)) / 86400))::BIGINT AS max_lag_days
+FROM log_landing GROUP BY 1
+"""
+
+
 def enrich_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven enriched columns for every locatable landing event (local clock)."""
     return _enrich(read_table(spark, data_dir, "log_landing"), read_table(spark, data_dir, "ip_ranges"))
@@ -128,3 +137,8 @@ def unlocated_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Problems of the range table that would silently distort the join."""
     return quality.validate_ip_ranges(spark, read_table(spark, data_dir, "ip_ranges"))
+
+
+def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load date, how many landing rows arrived more than a day after their event."""
+    return quality.arrival_lag(read_table(spark, data_dir, "log_landing"))

@@ -156,3 +156,11 @@ def test_validate_ip_ranges_finds_each_problem(spark):
         (256, "join_key_mismatch"),
         (65280, "spans_buckets"),
     }
+
+
+def test_arrival_lag_matches_duckdb(spark, odd):
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        assert_same(enrichment.arrival_lag(spark, odd), duck(odd), enrichment.ARRIVAL_LAG_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
