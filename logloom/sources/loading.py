@@ -27,7 +27,7 @@ from logloom.sources.tables import (
     LANDING_COLUMNS,
     LANDING_SCHEMA,
     broadcast_if_small,
-    read_landing,
+    partition_values,
     table_exists,
 )
 
@@ -113,6 +113,38 @@ def truncate_raw(spark: SparkSession, raw_path: str, history_path: str) -> None:
     spark.createDataFrame([], HISTORY_SCHEMA).write.mode("overwrite").parquet(history_path)
 
 
+LOADED_FILES_SCHEMA = "file_name string, load_id string"
+
+
+def loaded_files_path(landing_path: str) -> str:
+    """The landing table's file history: one row per loaded file, partitioned by load id."""
+    return f"{landing_path.rstrip('/')}_loaded_files"
+
+
+def loaded_landing_files(spark: SparkSession, landing_path: str) -> DataFrame:
+    """Names of the files already in the landing table.
+
+    Answered from the small file history instead of a scan of the landing
+    table.  Landing loads that have no history yet (a table started from
+    existing rows, or a run that stopped between its two writes) are read once,
+    by partition, and recorded first.
+    """
+    history = loaded_files_path(landing_path)
+    missing = partition_values(spark, landing_path, "load_id") - partition_values(spark, history, "load_id")
+    if missing:
+        names = (
+            spark.read.schema(LANDING_SCHEMA + ", load_id string")
+            .parquet(landing_path)
+            .where(F.col("load_id").isin(sorted(missing)))
+            .select(F.col("log_file_name").alias("file_name"), "load_id")
+            .distinct()
+        )
+        names.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(history)
+    if not table_exists(spark, history):
+        return spark.createDataFrame([], "file_name string")
+    return spark.read.schema(LOADED_FILES_SCHEMA).parquet(history).select("file_name")
+
+
 def load_landing(
     spark: SparkSession,
     lines: DataFrame,
@@ -123,21 +155,22 @@ def load_landing(
 ) -> str | None:
     """Load the not-yet-loaded files of ``feed`` into the landing table.
 
-    A file counts as loaded when its name appears in the landing table.  The
-    run's rows go to ``landing_path/load_id=<id>``; the id is returned, or
-    None when there was nothing to load.  Lines that are not JSON objects are
-    quarantined, not loaded.
+    A file counts as loaded when its name appears in the landing table (as
+    recorded in its file history).  The run's rows go to
+    ``landing_path/load_id=<id>``, then the run's file names to the history;
+    the id is returned, or None when there was nothing to load.  Lines that
+    are not JSON objects are quarantined, not loaded.
     """
-    existing = read_landing(spark, landing_path) if table_exists(spark, landing_path) else None
-    todo = stage.in_feeds(lines, [feed])
-    if existing is not None:
-        todo = unloaded_lines(todo, existing.select("log_file_name"))
+    todo = unloaded_lines(stage.in_feeds(lines, [feed]), loaded_landing_files(spark, landing_path))
     if todo.isEmpty():
         return None
     load_id = load_id or new_load_id()
     rows = stage.landing_rows(todo, load_time_literal())
     rows.select(*LANDING_COLUMNS).write.mode("overwrite").parquet(f"{landing_path.rstrip('/')}/load_id={load_id}")
     quarantine(todo, quarantine_path, only_malformed=True)
+    todo.select("file_name").distinct().write.mode("overwrite").parquet(
+        f"{loaded_files_path(landing_path)}/load_id={load_id}"
+    )
     return load_id
 
 
@@ -160,3 +193,6 @@ def truncate_landing(spark: SparkSession, landing_path: str) -> None:
     """Remove every landing row, keeping the schema; the load history goes with them."""
     empty = spark.createDataFrame([], LANDING_SCHEMA + ", load_id string")
     empty.write.mode("overwrite").partitionBy("load_id").parquet(landing_path)
+    spark.createDataFrame([], LOADED_FILES_SCHEMA).write.mode("overwrite").partitionBy("load_id").parquet(
+        loaded_files_path(landing_path)
+    )

@@ -16,6 +16,7 @@ writer per table.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +112,28 @@ def table_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
+    """Values of the ``column=value`` folders directly under ``path`` that hold data files.
+
+    Reads the folder listing only (the same listing Spark makes to read the
+    table); it never opens a data file.
+    """
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return set()
+    prefix = f"{column}="
+    values = set()
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            files = fs.listStatus(status.getPath())
+            if any(f.isFile() and not f.getPath().getName().startswith(("_", ".")) for f in files):
+                values.add(unquote(name[len(prefix):]))
+    return values
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging copies)."""
     jvm = spark._jvm

@@ -123,3 +123,28 @@ def test_ingest_resumes_and_accepts_old_files(spark):
     bad = spark.read.parquet(f"{work}/q").collect()
     assert [(r.file_name, r.file_row, r.reason) for r in bad] == [("pipeline/2025/06/01/a b.json", 2, "malformed_json")]
     assert set(read_landing(spark, landing).columns) == set(LANDING_COLUMNS)
+
+
+def test_load_after_unrecorded_write_does_not_reload(spark):
+    work = work_dir(spark, "history-test")
+    landing = f"{work}/landing"
+    # Made-up staged lines of two files.
+    lines = spark.createDataFrame(
+        [
+            ("pipeline/2025/01/01/a.json", 1, '{"user_login": "a", "user_event": "login", "datetime_iso8601": "2025-01-01 00:00:00"}'),
+            ("pipeline/2025/01/01/b.json", 1, '{"user_login": "b", "user_event": "login", "datetime_iso8601": "2025-01-01 00:00:00"}'),
+        ],
+        "file_name string, file_row long, raw_log string",
+    )
+    loading.create_landing(spark, _landing_rows(spark, [("pipeline/2025/01/01/a.json", 1, "a", "login", "2025-01-01 00:00:00", None)]), landing)
+    # A load that wrote its landing rows but stopped before recording them.
+    _append(spark, landing, [("pipeline/2025/01/01/b.json", 1, "b", "login", "2025-01-01 00:00:00", None)], "stopped")
+    assert loading.load_landing(spark, lines, landing, f"{work}/q") is None
+    assert read_landing(spark, landing).count() == 2
+    assert sorted(r.file_name for r in loading.loaded_landing_files(spark, landing).collect()) == [
+        "pipeline/2025/01/01/a.json",
+        "pipeline/2025/01/01/b.json",
+    ]
+    loading.truncate_landing(spark, landing)
+    assert loading.load_landing(spark, lines, landing, f"{work}/q") is not None
+    assert read_landing(spark, landing).count() == 2
