@@ -19,7 +19,6 @@ from logloom.sources.tables import (
     read_enriched,
     read_landing,
     read_table,
-    remove_own_folder,
     table_bytes,
     work_dir,
     write_enriched,
@@ -91,12 +90,8 @@ def insert_json_record(spark: SparkSession, data_dir: str, record: str = TEST_RE
         F.lit(None).cast("long").alias("file_row"),
         F.parse_json(F.lit(record)).alias("raw_log"),
     )
-    one.write.mode("append").parquet(raw)
-    kept = merge.keep_unless(loading.read_raw(spark, raw), F.to_json("raw_log").contains(match))
-    staging = f"{work}/raw_staging"
-    kept.write.mode("errorifexists").parquet(staging)
-    spark.read.schema(loading.RAW_SCHEMA).parquet(staging).write.mode("overwrite").parquet(raw)
-    remove_own_folder(spark, staging)
+    loading.append_raw(spark, one, raw)
+    loading.delete_raw(spark, raw, F.to_json("raw_log").contains(match))
     return loading.read_raw(spark, raw)
 
 

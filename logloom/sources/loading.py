@@ -28,11 +28,12 @@ from logloom.sources.tables import (
     LANDING_SCHEMA,
     broadcast_if_small,
     partition_values,
+    remove_own_folder,
     table_exists,
 )
 
 RAW_SCHEMA = "file_name string, file_row bigint, raw_log variant"
-HISTORY_SCHEMA = "file_name string, load_id string, load_time timestamp"
+LOADED_FILES_SCHEMA = "file_name string, load_id string"
 QUARANTINE_SCHEMA = "file_name string, file_row bigint, reason string, raw_log string"
 
 # Loaded-file lists up to this size are broadcast to the anti join.
@@ -51,12 +52,6 @@ def load_time_literal() -> Column:
     return F.lit(now).cast("timestamp")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if table_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def unloaded_lines(lines: DataFrame, loaded_names: DataFrame, name_col: str = "file_name") -> DataFrame:
     """Lines of files whose name is not in ``loaded_names`` (one column of names)."""
     names = broadcast_if_small(loaded_names.distinct().toDF("_loaded"), FILE_LIST_BROADCAST_ROWS)
@@ -73,6 +68,35 @@ def quarantine(lines: DataFrame, quarantine_path: str, only_malformed: bool = Fa
     bad.select("file_name", "file_row", "reason", "raw_log").write.mode("append").parquet(quarantine_path)
 
 
+def _loaded_names(spark: SparkSession, table_path: str, history_path: str, table_schema: str, name_col: str) -> DataFrame:
+    """File names already loaded into a ``load_id``-partitioned table.
+
+    Answered from the table's small file history.  Loads of the table that
+    have no history yet (a table started from existing rows, or a run that
+    stopped between its data write and its history write) are read once, by
+    partition, and recorded first; so every file is loaded exactly once.
+    """
+    missing = partition_values(spark, table_path, "load_id") - partition_values(spark, history_path, "load_id")
+    if missing:
+        names = (
+            spark.read.schema(table_schema + ", load_id string")
+            .parquet(table_path)
+            .where(F.col("load_id").isin(sorted(missing)))
+            .select(F.col(name_col).alias("file_name"), "load_id")
+            .distinct()
+        )
+        names.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(
+            history_path
+        )
+    if not table_exists(spark, history_path):
+        return spark.createDataFrame([], "file_name string")
+    return spark.read.schema(LOADED_FILES_SCHEMA).parquet(history_path).select("file_name")
+
+
+def _record_files(todo: DataFrame, history_path: str, load_id: str) -> None:
+    todo.select("file_name").distinct().write.mode("overwrite").parquet(f"{history_path.rstrip('/')}/load_id={load_id}")
+
+
 def load_raw(
     spark: SparkSession,
     lines: DataFrame,
@@ -80,40 +104,60 @@ def load_raw(
     history_path: str,
     quarantine_path: str,
     feeds: list[str],
-) -> int:
-    """Append the documents of not-yet-loaded files of ``feeds`` to the raw table.
+) -> str | None:
+    """Load the documents of not-yet-loaded files of ``feeds`` into the raw table.
 
-    Returns the number of files in the load history afterwards.  The history is
-    written last, so a failure before it makes the next run load the same
-    files again (at-least-once).
+    The run's documents go to ``raw_path/load_id=<id>`` and its file names to
+    the history; the id is returned, or None when there was nothing to load.
+    Lines that are not JSON objects are quarantined.
     """
-    history = _read_or_empty(spark, history_path, HISTORY_SCHEMA)
-    todo = unloaded_lines(stage.in_feeds(lines, feeds), history.select("file_name"))
+    loaded = _loaded_names(spark, raw_path, history_path, RAW_SCHEMA, "file_name")
+    todo = unloaded_lines(stage.in_feeds(lines, feeds), loaded)
     if todo.isEmpty():
-        return 0
+        return None
+    load_id = new_load_id()
     parsed = with_columns_once(todo.select("file_name", "file_row", "raw_log"), {"_doc": parse_document("raw_log")})
     parsed.where(is_json_object("_doc")).select("file_name", "file_row", F.col("_doc").alias("raw_log")).write.mode(
-        "append"
-    ).parquet(raw_path)
+        "overwrite"
+    ).parquet(f"{raw_path.rstrip('/')}/load_id={load_id}")
     quarantine(todo, quarantine_path, only_malformed=True)
-    files = todo.select("file_name").distinct().select(
-        "file_name", F.lit(new_load_id()).alias("load_id"), load_time_literal().alias("load_time")
-    )
-    files.write.mode("append").parquet(history_path)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(history_path).count()
+    _record_files(todo, history_path, load_id)
+    return load_id
 
 
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
-    return _read_or_empty(spark, raw_path, RAW_SCHEMA)
+    if not table_exists(spark, raw_path):
+        return spark.createDataFrame([], RAW_SCHEMA)
+    return spark.read.schema(RAW_SCHEMA + ", load_id string").parquet(raw_path).select("file_name", "file_row", "raw_log")
 
 
-def truncate_raw(spark: SparkSession, raw_path: str, history_path: str) -> None:
-    """Empty the raw table and forget its load history, keeping both schemas."""
-    spark.createDataFrame([], RAW_SCHEMA).write.mode("overwrite").parquet(raw_path)
-    spark.createDataFrame([], HISTORY_SCHEMA).write.mode("overwrite").parquet(history_path)
+def append_raw(spark: SparkSession, documents: DataFrame, raw_path: str) -> str:
+    """Append documents (``file_name, file_row, raw_log``) as a load of their own."""
+    load_id = f"manual-{new_load_id()}"
+    documents.select("file_name", "file_row", "raw_log").write.mode("overwrite").parquet(
+        f"{raw_path.rstrip('/')}/load_id={load_id}"
+    )
+    return load_id
 
 
-LOADED_FILES_SCHEMA = "file_name string, load_id string"
+def delete_raw(spark: SparkSession, raw_path: str, predicate: Column) -> None:
+    """Delete raw documents where ``predicate`` is true (NULL keeps the row), through staging."""
+    current = spark.read.schema(RAW_SCHEMA + ", load_id string").parquet(raw_path)
+    kept = current.where(~F.coalesce(predicate, F.lit(False)))
+    staging = f"{raw_path.rstrip('/')}_staging-{new_load_id()}"
+    kept.write.mode("errorifexists").partitionBy("load_id").parquet(staging)
+    spark.read.schema(RAW_SCHEMA + ", load_id string").parquet(staging).write.mode("overwrite").partitionBy(
+        "load_id"
+    ).parquet(raw_path)
+    remove_own_folder(spark, staging)
+
+
+def truncate_raw(spark: SparkSession, raw_path: str, history_path: str) -> None:
+    """Empty the raw table and forget its load history, keeping both schemas."""
+    spark.createDataFrame([], RAW_SCHEMA + ", load_id string").write.mode("overwrite").partitionBy("load_id").parquet(
+        raw_path
+    )
+    spark.createDataFrame([], LOADED_FILES_SCHEMA).write.mode("overwrite").partitionBy("load_id").parquet(history_path)
 
 
 def loaded_files_path(landing_path: str) -> str:
@@ -122,27 +166,8 @@ def loaded_files_path(landing_path: str) -> str:
 
 
 def loaded_landing_files(spark: SparkSession, landing_path: str) -> DataFrame:
-    """Names of the files already in the landing table.
-
-    Answered from the small file history instead of a scan of the landing
-    table.  Landing loads that have no history yet (a table started from
-    existing rows, or a run that stopped between its two writes) are read once,
-    by partition, and recorded first.
-    """
-    history = loaded_files_path(landing_path)
-    missing = partition_values(spark, landing_path, "load_id") - partition_values(spark, history, "load_id")
-    if missing:
-        names = (
-            spark.read.schema(LANDING_SCHEMA + ", load_id string")
-            .parquet(landing_path)
-            .where(F.col("load_id").isin(sorted(missing)))
-            .select(F.col("log_file_name").alias("file_name"), "load_id")
-            .distinct()
-        )
-        names.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(history)
-    if not table_exists(spark, history):
-        return spark.createDataFrame([], "file_name string")
-    return spark.read.schema(LOADED_FILES_SCHEMA).parquet(history).select("file_name")
+    """Names of the files already in the landing table (see ``_loaded_names``)."""
+    return _loaded_names(spark, landing_path, loaded_files_path(landing_path), LANDING_SCHEMA, "log_file_name")
 
 
 def load_landing(
@@ -168,9 +193,7 @@ def load_landing(
     rows = stage.landing_rows(todo, load_time_literal())
     rows.select(*LANDING_COLUMNS).write.mode("overwrite").parquet(f"{landing_path.rstrip('/')}/load_id={load_id}")
     quarantine(todo, quarantine_path, only_malformed=True)
-    todo.select("file_name").distinct().write.mode("overwrite").parquet(
-        f"{loaded_files_path(landing_path)}/load_id={load_id}"
-    )
+    _record_files(todo, loaded_files_path(landing_path), load_id)
     return load_id
 
 

@@ -140,3 +140,20 @@ def test_broadcast_probe_and_shuffled_anti_join_agree(spark, odd, null_safe):
     plain = merge.unmatched_rows(source, target, null_safe=null_safe, target_bytes=0)
     assert rows_of_spark(probe) == rows_of_spark(plain)
     assert "BroadcastExchange" in probe._jdf.queryExecution().executedPlan().toString()
+
+
+def test_raw_load_after_unrecorded_write_does_not_reload(spark, sf001):
+    work = work_dir(spark, "raw-history")
+    raw, history, bad = f"{work}/raw", f"{work}/h", f"{work}/q"
+    lines = spark.read.parquet(f"{sf001}/log_documents.parquet")
+    first = loads.load_raw(spark, lines, raw, history, bad, loading.RAW_FEEDS)
+    n = loads.read_raw(spark, raw).count()
+    # Forget the history of that load, as if the run had stopped before writing it.
+    spark.createDataFrame([], loads.LOADED_FILES_SCHEMA).write.mode("overwrite").partitionBy("load_id").parquet(history)
+    assert first is not None
+    assert loads.load_raw(spark, lines, raw, history, bad, loading.RAW_FEEDS) is None
+    assert loads.read_raw(spark, raw).count() == n
+    loads.truncate_raw(spark, raw, history)
+    assert loads.read_raw(spark, raw).count() == 0
+    assert loads.load_raw(spark, lines, raw, history, bad, loading.RAW_FEEDS) is not None
+    assert loads.read_raw(spark, raw).count() == n
