@@ -56,6 +56,15 @@ def kpi_time_spent_by(enriched: DataFrame, by: list[str], granularity: str = "da
     return _session_stats(login_sessions(enriched, extra=by, granularity=granularity), by, True)
 
 
+def kpi_time_spent_by_label(enriched: DataFrame, granularity: str = "day") -> DataFrame:
+    """Time spent grouped by the local time-of-day label of the login (recomputed from local time).
+
+    Shows at which time of day long sessions start.
+    """
+    labelled = enriched.withColumn("login_tod_name", time_of_day_label(F.hour("game_event_ltz")))
+    return _session_stats(login_sessions(labelled, extra=["login_tod_name"], granularity=granularity), ["login_tod_name"], True)
+
+
 def kpi_geography(enriched: DataFrame) -> DataFrame:
     """Events, gamers and share of all events per (country, region, city)."""
     grouped = enriched.groupBy("country", "region", "city").agg(

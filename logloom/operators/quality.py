@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.documents import document_object, field_text, parse_document
 from logloom.functions.eventtime import parse_event_time
+from logloom.functions.localtime import day_name, time_of_day_label, utc_date, wall_epoch_micros
 from logloom.functions.once import with_columns_once
 from logloom.functions.ip import SLASH16_WIDTH, int_to_ipv4, ip_bucket, ipv4_to_int, is_ipv4
 from logloom.operators.enrich import IP_INT, with_ip_int
@@ -167,8 +168,6 @@ def duplicate_event_keys(enriched: DataFrame) -> DataFrame:
 
 def repair_time_labels(enriched: DataFrame) -> DataFrame:
     """Set weekday and label from the stored local time; flag the rows that changed."""
-    from logloom.functions.localtime import day_name, time_of_day_label
-
     dow = day_name("game_event_ltz")
     tod = time_of_day_label(F.hour("game_event_ltz"))
     changed = ~(F.col("dow_name").eqNullSafe(dow) & F.col("tod_name").eqNullSafe(tod))
@@ -189,8 +188,6 @@ def arrival_lag(landing: DataFrame, late_after_days: int = 1) -> DataFrame:
     many arrive late and how far back they reach, which decides how many months
     an incremental merge touches.
     """
-    from logloom.functions.localtime import utc_date, wall_epoch_micros
-
     lag_micros = F.unix_micros("load_ltz") - wall_epoch_micros("datetime_iso8601")
     lag_days = F.floor(lag_micros / 86_400_000_000).cast("long")
     return (

@@ -115,6 +115,19 @@ GROUP BY gamer_name HAVING COUNT(*) > 1
 """
 
 
+KPI_TIME_SPENT_BY_REGION_SQL = (
+    _LOGIN_SESSIONS_SQL.replace("SELECT gamer_name, country, game_event_name", "SELECT gamer_name, country, region, game_event_name")
+    .replace("country ASC NULLS FIRST)", "country ASC NULLS FIRST, region ASC NULLS FIRST)")
+    .replace("SELECT gamer_name, country, date_diff", "SELECT gamer_name, country, region, date_diff")
+    + """
+SELECT country, region, COUNT(*)::BIGINT AS sessions, COUNT(DISTINCT gamer_name)::BIGINT AS gamers,
+  SUM(minutes)::BIGINT AS total_minutes, SUM(minutes)::DOUBLE / COUNT(*) AS avg_minutes,
+  MAX(minutes)::BIGINT AS max_minutes
+FROM s GROUP BY country, region
+"""
+)
+
+
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "enriched_logs")
 
@@ -208,3 +221,13 @@ def duplicate_event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def roaming_gamers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gamers located in more than one country, with their countries and event counts."""
     return kpis.roaming_gamers(_enriched(spark, data_dir))
+
+
+def kpi_time_spent_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time spent grouped by the country and region where each session started."""
+    return kpis.kpi_time_spent_by(_enriched(spark, data_dir), ["country", "region"])
+
+
+def kpi_time_spent_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time spent grouped by the local time-of-day label of each session's login."""
+    return kpis.kpi_time_spent_by_label(_enriched(spark, data_dir))

@@ -15,6 +15,7 @@ writer per table.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from urllib.parse import unquote
 
@@ -89,8 +90,6 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        import tempfile
-
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="logloom-"))
         base = sc.getCheckpointDir()
     return f"{base.rstrip('/')}/logloom/{purpose}-{uuid.uuid4().hex[:12]}"

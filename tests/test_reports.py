@@ -11,6 +11,7 @@ CASES = [
     (reports.kpi_engagement, reports.KPI_ENGAGEMENT_SQL),
     (reports.kpi_time_spent, reports.KPI_TIME_SPENT_SQL),
     (reports.kpi_time_spent_by_country, reports.KPI_TIME_SPENT_BY_COUNTRY_SQL),
+    (reports.kpi_time_spent_by_region, reports.KPI_TIME_SPENT_BY_REGION_SQL),
     (reports.kpi_geography, reports.KPI_GEOGRAPHY_SQL),
     (reports.kpi_peak_usage, reports.KPI_PEAK_USAGE_SQL),
     (reports.kpi_peak_usage_utc, reports.KPI_PEAK_USAGE_UTC_SQL),
@@ -100,3 +101,11 @@ def test_roaming_gamers_matches_duckdb(spark, odd):
     got = {(r.gamer_name, r.countries, tuple(r.country_list), r.events, r.events_in_main_country) for r in df.collect()}
     want = {(r[0], r[1], tuple(r[2]), r[3], r[4]) for r in duck(odd).sql(reports.ROAMING_GAMERS_SQL).fetchall()}
     assert got == want
+
+
+def test_time_spent_by_label_totals_equal_per_gamer_totals(spark, odd):
+    by_label = reports.kpi_time_spent_by_label(spark, odd).collect()
+    per_gamer = reports.kpi_time_spent(spark, odd).collect()
+    assert sum(r.sessions for r in by_label) == sum(r.sessions for r in per_gamer)
+    assert sum(r.total_minutes for r in by_label) == sum(r.total_minutes for r in per_gamer)
+    assert len(by_label) <= 10
