@@ -45,6 +45,7 @@ def unmatched_rows(
     broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
     key_bound: int | None = None,
     target_bytes: int | None = None,
+    partition: str | None = None,
 ) -> DataFrame:
     """Source rows whose key equals no target key (``WHEN NOT MATCHED``).
 
@@ -52,19 +53,23 @@ def unmatched_rows(
     (for an enriched batch, the number of landing rows it came from); without
     it the keys are counted, which computes the source once more.
     ``target_bytes`` is the target's stored size when known; a target below
-    ``PROBE_MIN_TARGET_BYTES`` is joined directly.
+    ``PROBE_MIN_TARGET_BYTES`` is joined directly.  ``partition`` names a
+    partition column present in both ``target`` and ``source`` that is a
+    function of the keys (e.g. the event month); the probe then also joins on
+    it, so dynamic partition pruning skips target partitions the batch lacks.
     """
-    tk = target.select(*keys)
-    sk = source.select(*keys).distinct()
+    probe_keys = keys + ([partition] if partition else [])
+    tk = target.select(*probe_keys)
+    sk = source.select(*probe_keys).distinct()
     small_target = target_bytes is not None and target_bytes < PROBE_MIN_TARGET_BYTES
     if not small_target and key_bound is None:
         key_bound = count_bounded(sk, broadcast_keys)
     if not small_target and key_bound <= broadcast_keys:
-        probe = F.broadcast(sk.toDF(*[f"_s_{k}" for k in keys]))
-        present = tk.join(probe, _key_condition(tk, probe, keys, [f"_s_{k}" for k in keys], null_safe), "left_semi")
-        present = present.distinct()
+        probe = F.broadcast(sk.toDF(*[f"_s_{k}" for k in probe_keys]))
+        cond = _key_condition(tk, probe, probe_keys, [f"_s_{k}" for k in probe_keys], null_safe)
+        present = tk.join(probe, cond, "left_semi").select(*keys).distinct()
     else:
-        present = tk
+        present = tk.select(*keys)
     pk = present.toDF(*[f"_t_{k}" for k in keys])
     return source.join(pk, _key_condition(source, pk, keys, [f"_t_{k}" for k in keys], null_safe), "left_anti")
 
@@ -114,9 +119,12 @@ def rows_to_insert(
     one_per_key: bool = False,
     key_bound: int | None = None,
     target_bytes: int | None = None,
+    partition: str | None = None,
 ) -> DataFrame:
     """The rows an insert-only merge adds: unmatched source rows, optionally one per key."""
-    new = unmatched_rows(source, target, keys, null_safe, key_bound=key_bound, target_bytes=target_bytes)
+    new = unmatched_rows(source, target, keys, null_safe, key_bound=key_bound, target_bytes=target_bytes, partition=partition)
+    if partition:
+        new = new.drop(partition)
     if one_per_key:
         new = new.dropDuplicates(keys)
     return new

@@ -14,8 +14,10 @@ from logloom.operators import merge
 from logloom.operators.enrich import enrich_logs
 from logloom.sources import loading, stage
 from logloom.sources.tables import (
+    PARTITION_COLUMN,
     copy_enriched,
     count_bounded,
+    event_month,
     read_enriched,
     read_landing,
     read_table,
@@ -113,11 +115,13 @@ def refresh(
     landed = loading.read_load(spark, landing_path, load_id)
     bound = count_bounded(landed, merge.DEFAULT_BROADCAST_KEYS)
     batch = enrich_logs(landed, ranges)
+    batch = batch.withColumn(PARTITION_COLUMN, event_month(batch))
     new = merge.rows_to_insert(
         batch,
-        read_enriched(spark, enriched_path, exclude_load=load_id),
+        read_enriched(spark, enriched_path, exclude_load=load_id, with_month=True),
         key_bound=bound,
         target_bytes=table_bytes(spark, enriched_path),
+        partition=PARTITION_COLUMN,
     )
     write_enriched(new, enriched_path, "overwrite", load_id=load_id, replace_load=True)
     return load_id

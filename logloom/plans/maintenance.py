@@ -20,8 +20,10 @@ from logloom.sources.tables import (
     ENRICHED_COLUMNS,
     EVENT_KEY,
     LANDING_EVENT_KEY,
+    PARTITION_COLUMN,
     copy_enriched,
     count_bounded,
+    event_month,
     read_enriched,
     read_table,
     replace_enriched,
@@ -136,8 +138,16 @@ def merge_insert(
     key_bound: int | None = None,
 ) -> None:
     """Insert-only merge of enriched ``source`` rows into the table at ``target``."""
+    source = source.withColumn(PARTITION_COLUMN, event_month(source))
     new = merge.rows_to_insert(
-        source, read_enriched(spark, target), EVENT_KEY, null_safe, one_per_key, key_bound, table_bytes(spark, target)
+        source,
+        read_enriched(spark, target, with_month=True),
+        EVENT_KEY,
+        null_safe,
+        one_per_key,
+        key_bound,
+        table_bytes(spark, target),
+        partition=PARTITION_COLUMN,
     )
     write_enriched(new, target, "append", load_id=new_load_id())
 

@@ -19,7 +19,7 @@ import tempfile
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ENRICHED_COLUMNS = [
@@ -167,12 +167,23 @@ def write_enriched(df: DataFrame, path: str, mode: str, load_id: str = BASE_LOAD
     w.partitionBy(PARTITION_COLUMN, LOAD_COLUMN).parquet(path)
 
 
-def read_enriched(spark: SparkSession, path: str, exclude_load: str | None = None) -> DataFrame:
-    """The enriched rows at ``path``; ``exclude_load`` leaves out one load's rows."""
+def read_enriched(
+    spark: SparkSession, path: str, exclude_load: str | None = None, with_month: bool = False
+) -> DataFrame:
+    """The enriched rows at ``path``; ``exclude_load`` leaves out one load's rows.
+
+    ``with_month=True`` keeps the ``event_month`` partition column, so joins on
+    it can prune months.
+    """
     df = spark.read.schema(ENRICHED_SCHEMA + ", event_month date, load_id string").parquet(path)
     if exclude_load is not None:
         df = df.where(F.col(LOAD_COLUMN) != F.lit(exclude_load))
-    return df.select(*ENRICHED_COLUMNS)
+    return df.select(*ENRICHED_COLUMNS, *([PARTITION_COLUMN] if with_month else []))
+
+
+def event_month(df: DataFrame) -> Column:
+    """The partition value (first day of the UTC month) of each enriched row."""
+    return F.trunc(F.to_date(df["game_event_utc"]), "month")
 
 
 def replace_enriched(spark: SparkSession, df: DataFrame, path: str) -> None:

@@ -20,7 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logloom.operators import merge
 from logloom.operators.enrich import enrich_logs
-from logloom.sources.tables import LANDING_SCHEMA, count_bounded, read_enriched, table_bytes, write_enriched
+from logloom.sources.tables import (
+    LANDING_SCHEMA,
+    PARTITION_COLUMN,
+    count_bounded,
+    event_month,
+    read_enriched,
+    table_bytes,
+    write_enriched,
+)
 from logloom.streaming import change_stream
 
 MERGE_PERIOD = "5 minutes"
@@ -42,11 +50,13 @@ def merge_batch(spark: SparkSession, ranges: DataFrame, target: str, consumer: s
         load_id = f"merge-{tag}-{batch_id}"
         bound = count_bounded(rows, merge.DEFAULT_BROADCAST_KEYS)
         enriched = enrich_logs(rows, ranges)
+        enriched = enriched.withColumn(PARTITION_COLUMN, event_month(enriched))
         new = merge.rows_to_insert(
             enriched,
-            read_enriched(spark, target, exclude_load=load_id),
+            read_enriched(spark, target, exclude_load=load_id, with_month=True),
             key_bound=bound,
             target_bytes=table_bytes(spark, target),
+            partition=PARTITION_COLUMN,
         )
         write_enriched(new, target, "overwrite", load_id=load_id, replace_load=True)
 

@@ -157,3 +157,20 @@ def test_raw_load_after_unrecorded_write_does_not_reload(spark, sf001):
     assert loads.read_raw(spark, raw).count() == 0
     assert loads.load_raw(spark, lines, raw, history, bad, loading.RAW_FEEDS) is not None
     assert loads.read_raw(spark, raw).count() == n
+
+
+def test_probe_prunes_target_months(spark, sf001):
+    from logloom.operators import merge
+    from logloom.sources.tables import PARTITION_COLUMN, event_month
+
+    work = work_dir(spark, "dpp")
+    target = f"{work}/enriched"
+    maintenance.copy_enriched(spark, spark.read.parquet(f"{sf001}/enriched_logs.parquet"), target)
+    batch = read_enriched(spark, target).where(F.col("game_event_utc") < F.lit("2025-02-01").cast("timestamp_ntz")).limit(50)
+    batch = batch.withColumn(PARTITION_COLUMN, event_month(batch))
+    new = merge.unmatched_rows(
+        batch, read_enriched(spark, target, with_month=True), key_bound=50, partition=PARTITION_COLUMN
+    )
+    assert new.count() == 0
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan.lower()
