@@ -123,8 +123,3 @@ def landing_rows(lines: DataFrame, load_time: Column) -> DataFrame:
         "user_login",
         "ip_address",
     )
-
-
-def load_time_now() -> Column:
-    """The current time in whole seconds, fixed for one query."""
-    return F.date_trunc("second", F.current_timestamp())

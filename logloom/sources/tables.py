@@ -199,14 +199,6 @@ def replace_enriched(spark: SparkSession, df: DataFrame, path: str) -> None:
     remove_own_folder(spark, staging)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str, schema: str) -> None:
-    """Staged replace for an unpartitioned table."""
-    staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(staging)
-    spark.read.schema(schema).parquet(staging).write.mode("overwrite").parquet(path)
-    remove_own_folder(spark, staging)
-
-
 def copy_enriched(spark: SparkSession, source: DataFrame, path: str) -> None:
     """Create a new enriched table at ``path``; fail if it already exists."""
     write_enriched(source, path, "errorifexists")
