@@ -93,27 +93,31 @@ def validate_ip_ranges(spark: SparkSession, ranges: DataFrame, width: int = SLAS
 
 def unlocated_events(landing: DataFrame, ranges: DataFrame) -> DataFrame:
     """Landing rows that the enrichment drops, with the first reason that applies:
-    no_time, no_ip, bad_ip, no_range, no_timezone."""
+    no_time, no_ip, bad_ip, no_range, no_timezone.
+
+    Every test is a filter or a semi/anti range join against the (broadcast)
+    range table, so the landing table is never shuffled or grouped.
+    """
     lineage = ["log_file_name", "log_file_row_id"]
     events = with_ip_int(landing.select(*lineage, "ip_address", "datetime_iso8601"))
-    candidates = events.where(F.col("datetime_iso8601").isNotNull() & F.col(IP_INT).isNotNull())
-    located = range_join(
-        candidates.select(*lineage, IP_INT),
-        ranges.select("start_ip_int", "end_ip_int", "timezone"),
-        IP_INT,
-        "start_ip_int",
-        "end_ip_int",
-    )
-    found = located.groupBy(*lineage).agg(F.max(F.col("timezone").isNotNull()).alias("_has_zone"))
-    joined = events.join(found, lineage, "left")
-    reason = (
+    simple = (
         F.when(F.col("datetime_iso8601").isNull(), "no_time")
         .when(F.col("ip_address").isNull(), "no_ip")
         .when(F.col(IP_INT).isNull(), "bad_ip")
-        .when(F.col("_has_zone").isNull(), "no_range")
-        .when(~F.col("_has_zone"), "no_timezone")
     )
-    return joined.select(*lineage, "ip_address", reason.alias("reason")).where(F.col("reason").isNotNull())
+    early = events.withColumn("reason", simple).where(F.col("reason").isNotNull())
+    valid = events.where(F.col("datetime_iso8601").isNotNull() & F.col(IP_INT).isNotNull())
+    bounds = ["start_ip_int", "end_ip_int"]
+    zoned = ranges.where(F.col("timezone").isNotNull()).select(*bounds)
+    unzoned = valid.transform(lambda df: range_join(df, zoned, IP_INT, *bounds, how="left_anti"))
+    in_range = range_join(unzoned, ranges.select(*bounds), IP_INT, *bounds, how="left_semi")
+    no_range = range_join(unzoned, ranges.select(*bounds), IP_INT, *bounds, how="left_anti")
+    out = [
+        early,
+        in_range.withColumn("reason", F.lit("no_timezone")),
+        no_range.withColumn("reason", F.lit("no_range")),
+    ]
+    return reduce(DataFrame.unionByName, [df.select(*lineage, "ip_address", "reason") for df in out])
 
 
 def line_problems(lines: DataFrame, raw_col: str = "raw_log") -> DataFrame:

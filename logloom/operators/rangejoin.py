@@ -43,18 +43,23 @@ def range_join(
     hi: str,
     width: int = SLASH16_WIDTH,
     broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of ``points`` to every range with ``lo <= point <= hi``.
+    """Join ``points`` to every range with ``lo <= point <= hi``.
 
     ``point``, ``lo`` and ``hi`` are column names; NULL points match nothing.
-    The bucket column is dropped from the result.
+    ``how`` is ``inner`` (one row per pair), ``left_semi`` (points inside some
+    range) or ``left_anti`` (points inside none).  The bucket column is
+    dropped from the result.
     """
     bucketed = explode_range_buckets(ranges, lo, hi, width)
     if broadcast_rows is not None:
         bucketed = broadcast_if_small(bucketed, broadcast_rows)
     p = points.withColumn(BUCKET, F.col(point) - F.col(point) % F.lit(width).cast("long"))
     cond: Column = (p[BUCKET] == bucketed[BUCKET]) & p[point].between(bucketed[lo], bucketed[hi])
-    return p.join(bucketed, cond, "inner").drop(p[BUCKET]).drop(bucketed[BUCKET])
+    if how in ("left_semi", "left_anti"):
+        return p.join(bucketed, cond, how).drop(BUCKET)
+    return p.join(bucketed, cond, how).drop(p[BUCKET]).drop(bucketed[BUCKET])
 
 
 def range_join_unbucketed(points: DataFrame, ranges: DataFrame, point: str, lo: str, hi: str) -> DataFrame:
