@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.localtime import minutes_crossed
+from logloom.sources.tables import ensure_checkpoint_dir
 
 _BUCKET = "_seq_bucket"
 _NEXT = "_next"
@@ -134,25 +135,37 @@ def login_sessions(enriched: DataFrame, extra: list[str] | None = None, granular
 def rank_rows(df: DataFrame, order: list[Column], position: str = "position") -> DataFrame:
     """Number rows 1, 2, ... in a global order without a single-task window.
 
-    Rows are range-partitioned on the order, numbered inside each partition,
-    and shifted by the row count of all earlier partitions (one small row per
-    partition).  The result is returned in position order.
+    Rows are range-partitioned and sorted on the order; each row gets its
+    partition id and its index inside the partition (from
+    ``monotonically_increasing_id``, which counts rows in partition order).
+    That numbered layout is checkpointed to the shared checkpoint folder, so
+    the per-partition counts and the numbered rows come from one
+    materialisation.  Each row is then shifted by the row count of all earlier
+    partitions (one small row per partition, broadcast).  The result is
+    returned in position order.
     """
-    pid = "_rank_pid"
-    ranged = df.repartitionByRange(*order).withColumn(pid, F.spark_partition_id())
-    local = ranged.withColumn("_rank_local", F.row_number().over(Window.partitionBy(pid).orderBy(*order)))
-    counts = ranged.groupBy(pid).agg(F.count(F.lit(1)).alias("_rank_n"))
+    ensure_checkpoint_dir(df.sparkSession)
+    pid, mid = "_rank_pid", "_rank_mid"
+    numbered = (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn(pid, F.spark_partition_id())
+        .withColumn(mid, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    counts = numbered.groupBy(pid).agg(F.count(F.lit(1)).alias("_rank_n"))
     offsets = counts.select(
         pid,
         F.coalesce(
             F.sum("_rank_n").over(Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_rank_offset"),
     )
-    # One row per partition of ``ranged``: a bounded table, safe to broadcast.
-    ranked = local.join(F.broadcast(offsets), pid).withColumn(
-        position, (F.col("_rank_offset") + F.col("_rank_local")).cast("long")
+    # One row per partition of ``numbered``: a bounded table, safe to broadcast.
+    local = F.col(mid) - F.shiftleft(F.col(pid).cast("long"), 33)
+    ranked = numbered.join(F.broadcast(offsets), pid).withColumn(
+        position, (F.col("_rank_offset") + local + 1).cast("long")
     )
-    return ranked.drop(pid, "_rank_local", "_rank_offset").orderBy(position)
+    return ranked.drop(pid, mid, "_rank_offset").orderBy(position)
 
 
 def longest_sessions(enriched: DataFrame, granularity: str = "day") -> DataFrame:

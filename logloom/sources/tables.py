@@ -77,9 +77,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder for one run's tables, under the cluster's shared
-    checkpoint folder (``spark.checkpoint.dir``).
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     On a local master with no checkpoint folder configured, a temporary one is
     created and registered; on a cluster the setting is required, because a
@@ -92,6 +91,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="logloom-"))
         base = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder for one run's tables, under the shared checkpoint folder."""
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/logloom/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
