@@ -43,20 +43,46 @@ def split_lines(text: Column) -> Column:
     return F.split(body, r"\r?\n")
 
 
-def files_to_lines(files: DataFrame, stage_root: str) -> DataFrame:
-    """Whole-file rows (``value`` + ``_metadata``) to numbered line rows."""
+def array_records(text: Column) -> Column:
+    """Records of a file holding one top-level JSON array, each as compact JSON text.
+
+    NULL when the text is not a JSON array.
+    """
+    elements = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    return F.transform(elements, lambda v: F.to_json(v))
+
+
+def file_records(text: Column, layout: str) -> Column:
+    """The records of a file: its lines (``lines``), the elements of its
+    top-level array (``array``), or either, chosen per file by its first
+    non-blank character (``auto``)."""
+    if layout == "lines":
+        return split_lines(text)
+    if layout == "array":
+        return array_records(text)
+    if layout == "auto":
+        return F.when(F.ltrim(text).startswith("["), array_records(text)).otherwise(split_lines(text))
+    raise ValueError("layout must be 'lines', 'array' or 'auto'")
+
+
+def files_to_lines(files: DataFrame, stage_root: str, layout: str = "lines") -> DataFrame:
+    """Whole-file rows (``value`` + ``_metadata``) to numbered record rows."""
     f = files.select(
         relative_name(F.col("_metadata.file_path"), stage_root).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
-        split_lines(F.col("value")).alias("_lines"),
+        file_records(F.col("value"), layout).alias("_lines"),
     )
     return f.select(
         "file_name", "file_modified", F.posexplode("_lines").alias("_pos", "raw_log")
     ).select("file_name", (F.col("_pos") + 1).cast("long").alias("file_row"), "file_modified", "raw_log")
 
 
-def read_stage_lines(spark: SparkSession, stage_root: str, subpath: str = "") -> DataFrame:
-    """Every line of the ``*.json`` files under ``stage_root/subpath``, numbered from 1."""
+def read_stage_lines(spark: SparkSession, stage_root: str, subpath: str = "", layout: str = "lines") -> DataFrame:
+    """Every record of the ``*.json`` files under ``stage_root/subpath``, numbered from 1.
+
+    ``layout`` says how a file holds its records: one per line (JSON Lines),
+    as the elements of one top-level array, or ``auto`` to decide per file.
+    """
     path = stage_root.rstrip("/") + ("/" + subpath.strip("/") if subpath else "")
     files = (
         spark.read.format("text")
@@ -65,7 +91,7 @@ def read_stage_lines(spark: SparkSession, stage_root: str, subpath: str = "") ->
         .option("pathGlobFilter", "*.json")
         .load(path)
     )
-    return files_to_lines(files, stage_root)
+    return files_to_lines(files, stage_root, layout)
 
 
 def in_feeds(lines: DataFrame, feeds: list[str], name_col: str = "file_name") -> DataFrame:

@@ -24,11 +24,13 @@ from logloom.streaming.change_stream import MAX_FILE_AGE
 INGEST_PERIOD = "1 minute"
 
 
-def staged_file_stream(spark: SparkSession, stage_root: str, feed: str, depth: int = 3) -> DataFrame:
-    """New staged files of ``feed`` as numbered lines (``<feed>/<yyyy>/<mm>/<dd>/*.json``)."""
+def staged_file_stream(
+    spark: SparkSession, stage_root: str, feed: str, depth: int = 3, layout: str = "lines"
+) -> DataFrame:
+    """New staged files of ``feed`` as numbered records (``<feed>/<yyyy>/<mm>/<dd>/*.json``)."""
     pattern = "/".join([stage_root.rstrip("/"), feed] + ["*"] * depth + ["*.json"])
     files = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", MAX_FILE_AGE).load(pattern)
-    return stage.files_to_lines(files, stage_root)
+    return stage.files_to_lines(files, stage_root, layout)
 
 
 def start_ingest(

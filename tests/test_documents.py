@@ -96,3 +96,23 @@ def test_scan_keeps_bad_lines_and_layers_add_up(spark, sf001):
     ).count()
     assert layers["landing"] == spark.read.parquet(f"{sf001}/log_landing.parquet").count()
     assert layers["enriched"] >= spark.read.parquet(f"{sf001}/enriched_logs.parquet").count()
+
+
+def test_json_array_files_give_the_same_documents(spark):
+    root = tempfile.mkdtemp(prefix="stage-")
+    folder = os.path.join(root, "kickoff", "2025", "01", "02")
+    os.makedirs(folder)
+    # Made-up records, staged once as JSON Lines and once as a top-level array.
+    records = ['{"user_login": "a", "n": 1}', '{"user_login": "b", "n": 2}', '{"user_login": "c"}']
+    with open(os.path.join(folder, "lines.json"), "w") as f:
+        f.write("\n".join(records) + "\n")
+    with open(os.path.join(folder, "array.json"), "w") as f:
+        f.write("[\n  " + ",\n  ".join(records) + "\n]\n")
+    got = stage.read_stage_lines(spark, root, layout="auto").select(
+        "file_name", "file_row", F.to_json(F.parse_json("raw_log")).alias("doc")
+    )
+    by_file = {}
+    for r in got.collect():
+        by_file.setdefault(r.file_name.rsplit("/", 1)[-1], []).append((r.file_row, r.doc))
+    assert sorted(by_file["lines.json"]) == sorted(by_file["array.json"])
+    assert [n for n, _ in sorted(by_file["array.json"])] == [1, 2, 3]
