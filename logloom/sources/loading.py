@@ -97,6 +97,21 @@ def _record_files(todo: DataFrame, history_path: str, load_id: str) -> None:
     todo.select("file_name").distinct().write.mode("overwrite").parquet(f"{history_path.rstrip('/')}/load_id={load_id}")
 
 
+class MalformedLinesError(ValueError):
+    """Raised by a strict load when staged lines are not JSON objects."""
+
+
+def _check_strict(todo: DataFrame, on_bad: str) -> None:
+    if on_bad not in ("quarantine", "raise"):
+        raise ValueError("on_bad must be 'quarantine' or 'raise'")
+    if on_bad == "raise":
+        parsed = with_columns_once(todo, {"_doc": parse_document("raw_log")})
+        bad = parsed.where(~is_json_object("_doc")).select("file_name", "file_row").limit(5).collect()
+        if bad:
+            where = ", ".join(f"{r.file_name}:{r.file_row}" for r in bad)
+            raise MalformedLinesError(f"lines that are not JSON objects, e.g. {where}")
+
+
 def load_raw(
     spark: SparkSession,
     lines: DataFrame,
@@ -104,17 +119,20 @@ def load_raw(
     history_path: str,
     quarantine_path: str,
     feeds: list[str],
+    on_bad: str = "quarantine",
 ) -> str | None:
     """Load the documents of not-yet-loaded files of ``feeds`` into the raw table.
 
     The run's documents go to ``raw_path/load_id=<id>`` and its file names to
     the history; the id is returned, or None when there was nothing to load.
-    Lines that are not JSON objects are quarantined.
+    Lines that are not JSON objects are quarantined, or, with
+    ``on_bad="raise"``, make the load fail before anything is written.
     """
     loaded = _loaded_names(spark, raw_path, history_path, RAW_SCHEMA, "file_name")
     todo = unloaded_lines(stage.in_feeds(lines, feeds), loaded)
     if todo.isEmpty():
         return None
+    _check_strict(todo, on_bad)
     load_id = new_load_id()
     parsed = with_columns_once(todo.select("file_name", "file_row", "raw_log"), {"_doc": parse_document("raw_log")})
     parsed.where(is_json_object("_doc")).select("file_name", "file_row", F.col("_doc").alias("raw_log")).write.mode(
@@ -177,6 +195,7 @@ def load_landing(
     quarantine_path: str,
     feed: str = "pipeline",
     load_id: str | None = None,
+    on_bad: str = "quarantine",
 ) -> str | None:
     """Load the not-yet-loaded files of ``feed`` into the landing table.
 
@@ -184,11 +203,13 @@ def load_landing(
     recorded in its file history).  The run's rows go to
     ``landing_path/load_id=<id>``, then the run's file names to the history;
     the id is returned, or None when there was nothing to load.  Lines that
-    are not JSON objects are quarantined, not loaded.
+    are not JSON objects are quarantined, not loaded; with ``on_bad="raise"``
+    they make the load fail before anything is written.
     """
     todo = unloaded_lines(stage.in_feeds(lines, [feed]), loaded_landing_files(spark, landing_path))
     if todo.isEmpty():
         return None
+    _check_strict(todo, on_bad)
     load_id = load_id or new_load_id()
     rows = stage.landing_rows(todo, load_time_literal())
     rows.select(*LANDING_COLUMNS).write.mode("overwrite").parquet(f"{landing_path.rstrip('/')}/load_id={load_id}")

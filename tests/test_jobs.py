@@ -174,3 +174,15 @@ def test_probe_prunes_target_months(spark, sf001):
     assert new.count() == 0
     plan = new._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan.lower()
+
+
+def test_strict_load_raises_before_writing(spark, sf001):
+    work = work_dir(spark, "strict")
+    lines = spark.read.parquet(f"{sf001}/log_documents.parquet")
+    with pytest.raises(loads.MalformedLinesError):
+        loads.load_landing(spark, lines, f"{work}/landing", f"{work}/q", on_bad="raise")
+    from logloom.sources.tables import table_exists
+
+    assert not table_exists(spark, f"{work}/landing")
+    clean = lines.where(F.try_variant_get(F.try_parse_json("raw_log"), "$", "map<string,variant>").isNotNull())
+    assert loads.load_landing(spark, clean, f"{work}/landing", f"{work}/q", on_bad="raise") is not None
