@@ -202,3 +202,34 @@ def group_listagg(df: DataFrame, keys: list[str], column: str, sep: str = ",") -
     return df.groupBy(*keys).agg(
         F.array_join(F.sort_array(F.collect_list(F.col(column))).cast("array<string>"), sep).alias(f"{column}_list")
     )
+
+
+def _hour_floor(ts):
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def concurrent_sessions(enriched: DataFrame, granularity: str = "day") -> DataFrame:
+    """Login-started UTC sessions open in each hour, from the first to the last session hour.
+
+    A session covers every hour from the hour of its login to the hour of the
+    event that ends it, both included.  Instead of expanding each session into
+    its hours (a session can span months when the next event is late), each
+    session adds +1 at its first hour and -1 after its last; a running sum over
+    the calendar's hours (one row per hour, bounded by the time span, not by the
+    data) gives the open sessions.  Hours without any open session are listed
+    with 0.
+    """
+    s = login_sessions(enriched, granularity=granularity)
+    one_hour = F.make_dt_interval(hours=F.lit(1))
+    starts = s.select(_hour_floor("login_utc").alias("hour_start"), F.lit(1).alias("delta"))
+    ends = s.select((_hour_floor("next_utc") + one_hour).alias("hour_start"), F.lit(-1).alias("delta"))
+    deltas = starts.unionByName(ends).groupBy("hour_start").agg(F.sum("delta").cast("long").alias("delta"))
+    span = deltas.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
+    # The last delta hour only closes sessions, so the listed hours stop just before it.
+    hours = span.select(
+        F.explode(F.sequence("lo", F.col("hi") - one_hour, F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
+    )
+    filled = hours.join(deltas, "hour_start", "left").fillna(0, ["delta"])
+    open_now = F.sum("delta").over(Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0))
+    return filled.select("hour_start", open_now.cast("long").alias("open_sessions"))

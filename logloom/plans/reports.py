@@ -128,6 +128,19 @@ FROM s GROUP BY country, region
 )
 
 
+CONCURRENT_SESSIONS_SQL = _LOGIN_SESSIONS_SQL.replace(
+    "SELECT gamer_name, country, date_diff('minute', game_event_utc, nxt) AS minutes",
+    "SELECT gamer_name, country, date_trunc('hour', game_event_utc) AS h0, date_trunc('hour', nxt) AS h1",
+) + """
+, hours AS (
+  SELECT unnest(generate_series((SELECT min(h0) FROM s), (SELECT max(h1) FROM s), INTERVAL 1 HOUR)) AS hour_start
+)
+SELECT hour_start, (SELECT COUNT(*) FROM s WHERE s.h0 <= hours.hour_start AND hours.hour_start <= s.h1)::BIGINT
+  AS open_sessions
+FROM hours
+"""
+
+
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "enriched_logs")
 
@@ -231,3 +244,8 @@ def kpi_time_spent_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_time_spent_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time spent grouped by the local time-of-day label of each session's login."""
     return kpis.kpi_time_spent_by_label(_enriched(spark, data_dir))
+
+
+def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login-started sessions open in each UTC hour, for capacity planning."""
+    return kpis.concurrent_sessions(_enriched(spark, data_dir))

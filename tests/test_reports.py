@@ -109,3 +109,7 @@ def test_time_spent_by_label_totals_equal_per_gamer_totals(spark, odd):
     assert sum(r.sessions for r in by_label) == sum(r.sessions for r in per_gamer)
     assert sum(r.total_minutes for r in by_label) == sum(r.total_minutes for r in per_gamer)
     assert len(by_label) <= 10
+
+
+def test_concurrent_sessions_match_brute_force(spark, sf001):
+    assert_same(reports.concurrent_sessions(spark, sf001), duck(sf001), reports.CONCURRENT_SESSIONS_SQL)
