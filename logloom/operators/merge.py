@@ -5,11 +5,13 @@ The event key is (gamer_name, game_event_utc, game_event_name).  By default
 keys compare with plain equality, so a key with a NULL part never matches
 and such rows are inserted on every merge; ``null_safe=True`` opts out.
 
-When the incoming batch is small (the usual incremental case) its distinct
-keys are broadcast and the enriched table is only scanned, never shuffled:
-a semi join finds the keys that already exist, and the batch is then
-anti-joined against that small result.  A large batch (a backfill) falls
-back to a shuffled anti join.
+When the incoming batch is small (the usual incremental case) and the
+enriched table is big, the batch's distinct keys are broadcast and the
+enriched table is only scanned, never shuffled: a semi join finds the keys
+that already exist (joining on the event month too lets dynamic partition
+pruning skip months the batch lacks), and the batch is then anti-joined
+against that small result.  A large batch (a backfill) or a small table uses
+a plain anti join.
 """
 
 from __future__ import annotations
