@@ -45,6 +45,14 @@ def merge_batch(spark: SparkSession, ranges: DataFrame, target: str, consumer: s
     a replayed batch writes exactly the rows of its first attempt again.
     """
     tag = hashlib.sha1(consumer.encode()).hexdigest()[:8]
+    # The target only grows: once it is big enough for the broadcast probe,
+    # stop asking the file system for its size (a full listing) every batch.
+    size = {"bytes": 0}
+
+    def target_bytes() -> int:
+        if size["bytes"] < merge.PROBE_MIN_TARGET_BYTES:
+            size["bytes"] = table_bytes(spark, target)
+        return size["bytes"]
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         load_id = f"merge-{tag}-{batch_id}"
@@ -55,7 +63,7 @@ def merge_batch(spark: SparkSession, ranges: DataFrame, target: str, consumer: s
             enriched,
             read_enriched(spark, target, exclude_load=load_id, with_month=True),
             key_bound=bound,
-            target_bytes=table_bytes(spark, target),
+            target_bytes=target_bytes(),
             partition=PARTITION_COLUMN,
         )
         write_enriched(new, target, "overwrite", load_id=load_id, replace_load=True)
