@@ -129,14 +129,38 @@ def consume(
     return _run(spark, table, schema, consumer, on_batch, trigger or {"availableNow": True})
 
 
+# Up to this many pending files are read by name; more fall back to an anti join.
+PENDING_FILES_BY_NAME = 100_000
+
+
+def pending_files(spark: SparkSession, table: str, schema: str, consumer: str) -> DataFrame:
+    """Data files of ``table`` the consumer has not consumed (column ``file_path``).
+
+    Only file metadata is selected, so no data column is decoded.
+    """
+    files = spark.read.schema(schema).parquet(table).select(F.col("_metadata.file_path").alias("file_path")).distinct()
+    done = broadcast_if_small(consumed_files(spark, consumer).select("file_path"), FILE_LIST_BROADCAST_ROWS)
+    return files.join(done, "file_path", "left_anti")
+
+
 def peek(spark: SparkSession, table: str, schema: str, consumer: str) -> DataFrame:
-    """The rows the consumer has pending, without consuming them."""
+    """The rows the consumer has pending, without consuming them.
+
+    The pending files are found from file metadata and then read by name (a
+    filter on ``_metadata.file_path`` prunes whole files), so consumed data is
+    not read.  A backlog of more than ``PENDING_FILES_BY_NAME`` files is
+    anti-joined instead.
+    """
     columns = [f.name for f in spark.createDataFrame([], schema).schema.fields]
-    rows = spark.read.schema(schema).parquet(table).withColumn(FILE, F.col("_metadata.file_path"))
-    done = broadcast_if_small(consumed_files(spark, consumer).select("file_path"), FILE_LIST_BROADCAST_ROWS)
-    return rows.join(done, rows[FILE] == done["file_path"], "left_anti").select(*columns)
+    rows = spark.read.schema(schema).parquet(table)
+    pending = pending_files(spark, table, schema, consumer)
+    names = [r.file_path for r in pending.limit(PENDING_FILES_BY_NAME + 1).collect()]
+    if len(names) <= PENDING_FILES_BY_NAME:
+        return rows.where(F.col("_metadata.file_path").isin(names)).select(*columns)
+    tagged = rows.withColumn(FILE, F.col("_metadata.file_path"))
+    return tagged.join(pending, tagged[FILE] == pending["file_path"], "left_semi").select(*columns)
 
 
 def has_data(spark: SparkSession, table: str, schema: str, consumer: str) -> bool:
-    """True when the consumer has anything pending; reads at most one row."""
-    return not peek(spark, table, schema, consumer).isEmpty()
+    """True when the consumer has anything pending; reads file metadata only."""
+    return not pending_files(spark, table, schema, consumer).isEmpty()
