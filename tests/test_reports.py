@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logloom.operators.sessions import session_lengths
@@ -113,3 +115,40 @@ def test_time_spent_by_label_totals_equal_per_gamer_totals(spark, odd):
 
 def test_concurrent_sessions_match_brute_force(spark, sf001):
     assert_same(reports.concurrent_sessions(spark, sf001), duck(sf001), reports.CONCURRENT_SESSIONS_SQL)
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["a", "b", None]),
+            st.one_of(st.none(), st.integers(0, 5 * 86400)),
+            st.sampled_from(["login", "logout", None]),
+        ),
+        min_size=1,
+        max_size=40,
+    ),
+    st.sampled_from(["hour", "day"]),
+)
+def test_bucketed_next_event_equals_plain_window(spark, events, granularity):
+    import datetime as dt
+
+    from pyspark.sql import Window
+
+    from logloom.operators.sessions import next_event
+
+    base = dt.datetime(2025, 3, 1)
+    rows = [(g, None if t is None else base + dt.timedelta(seconds=t), n) for g, t, n in events]
+    df = spark.createDataFrame(rows, "gamer_name string, game_event_utc timestamp_ntz, game_event_name string")
+    w = Window.partitionBy("gamer_name").orderBy(F.col("game_event_utc").asc_nulls_first(), F.col("game_event_name").asc_nulls_first())
+    plain = df.select(
+        "*", F.lead("game_event_utc").over(w).alias("next_event_utc"), F.lead("game_event_name").over(w).alias("next_event_name")
+    )
+    cols = ["gamer_name", "game_event_utc", "game_event_name", "next_event_utc", "next_event_name"]
+    got = [tuple(r) for r in next_event(df, granularity).select(*cols).collect()]
+    want = [tuple(r) for r in plain.select(*cols).collect()]
+
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
+
+    assert sorted(got, key=key) == sorted(want, key=key)
