@@ -152,3 +152,20 @@ def test_bucketed_next_event_equals_plain_window(spark, events, granularity):
         return tuple((x is None, str(x)) for x in r)
 
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_forecast_equals_brute_force_mean(spark, sf0001):
+    import datetime as dt
+    from collections import Counter
+
+    times = [r.t for r in spark.read.parquet(f"{sf0001}/enriched_logs.parquet").select(F.col("game_event_utc").alias("t")).collect() if r.t]
+    per_hour = Counter(t.replace(minute=0, second=0, microsecond=0) for t in times)
+    latest = max(per_hour)
+    history = [latest - dt.timedelta(hours=k) for k in range(4 * 168)]
+    slots = {}
+    for h in history:
+        slots.setdefault((h.strftime("%a"), h.hour), []).append(per_hour.get(h, 0))
+    want = {k: sum(v) / len(v) for k, v in slots.items()}
+    got = {(r.dow_name, r.hour): r.expected_events for r in reports.hourly_load_forecast(spark, sf0001).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
