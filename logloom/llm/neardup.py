@@ -30,13 +30,15 @@ from logloom.llm.shingles import shingle_set
 SKETCH = 64
 TREES = 10
 # Largest node that is compared exhaustively.
-NODE_LIMIT = 2000
+NODE_LIMIT = 4000
+# How often a large node splits by further tokens.
+LEVELS = 3
 # Rows with sketches, and bytes of whole shingle sets, that one task holds at a time.
 SKETCH_ROWS = 20_000
 SET_BYTES = 32 << 20
 # A pair whose sketches agree in fewer places is not compared further.  At a
 # similarity equal to the threshold, the chance to fall below is under 0.1 %.
-SLACK = 3.3 / SKETCH**0.5
+SLACK = 3.3 * (0.8 * 0.2 / SKETCH) ** 0.5
 
 _ORDERS = np.random.default_rng(11).integers(1, 2**63, SKETCH, dtype=np.uint64) | np.uint64(1)
 
@@ -78,6 +80,7 @@ def _nodes(sets: DataFrame, scratch: Scratch, trees: int, node_limit: int) -> Da
     first = sets.select("id", F.posexplode(F.slice("mins", 1, trees)).alias("tree", "token"))
     level = shared(first.select("id", F.xxhash64("tree", "token").alias("node")))
     small = level.where(F.col("size") <= node_limit).select("id", "node")
+    depth = 0
     while not (large := level.where(F.col("size") > node_limit)).isEmpty():
         # Most sets of a dense node resemble its pivot, and no token would part
         # them.  They are dealt into blocks instead.  The pivot and the sets
@@ -95,14 +98,24 @@ def _nodes(sets: DataFrame, scratch: Scratch, trees: int, node_limit: int) -> Da
         )
         dealt = dense.select("id", "node", F.explode(block).alias("block")).select("id", F.xxhash64("node", "block").alias("node"))
         small = small.union(dealt)
+        rest = rows.where(F.col("n_far") > node_limit)
+        if depth == LEVELS:
+            # What is still large holds many similar sets.  Every two of its
+            # blocks form a node, so all pairs meet.
+            halves = F.ceil((F.col("n_near") + F.col("n_far")) * 2 / node_limit).cast("int")
+            one, other = F.pmod(F.hash("id"), halves), F.explode(F.sequence(F.lit(0), halves - 1)).alias("other")
+            blocks = rest.select("id", "node", one.alias("one"), other)
+            both = F.xxhash64("node", F.least("one", "other"), F.greatest("one", "other"))
+            return small.union(blocks.select("id", both.alias("node")))
         # Other large nodes split by the token at one place of the sketch, and
-        # half of them at a second place too.  That more than makes up for the
-        # similar sets that a split parts.
+        # half of them at a second place too.  That makes up for the similar
+        # sets that a split parts.
         places = F.array(F.pmod(F.xxhash64("node", F.lit(1)), F.lit(SKETCH)))
         second = F.pmod(F.xxhash64("node", F.lit(2)), F.lit(2 * SKETCH))
         places = F.when(second < SKETCH, F.array_union(places, F.array(second))).otherwise(places)
-        split = rows.where(F.col("n_far") > node_limit).select("id", "node", "mins", F.explode(places).alias("place"))
+        split = rest.select("id", "node", "mins", F.explode(places).alias("place"))
         token = F.get("mins", F.col("place").cast("int"))
+        depth += 1
         level = shared(split.select("id", F.xxhash64("node", "place", token).alias("node")))
         small = small.union(level.where(F.col("size") <= node_limit).select("id", "node"))
     return small
@@ -172,12 +185,12 @@ def linked(first: np.ndarray, others: np.ndarray, owner: np.ndarray, sizes: np.n
 
 
 def _verified(clusters: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """(a, b): links that connect what belongs together in each cluster, checked on whole sets.
+    """(a, b): for each set of a cluster the smallest ``known`` it belongs with, checked on whole sets.
 
     ``clusters`` has (id, cluster, known); sets with equal ``known`` are already connected.
     """
 
-    def check_cluster(ids: np.ndarray, known: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    def connected(known: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
         sizes = np.array([len(s) for s in sets])
         everything, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
         # Sets made of the cluster's commonest tokens come first: they link most others.
@@ -190,17 +203,19 @@ def _verified(clusters: DataFrame, tokens: DataFrame, percent: int) -> DataFrame
                 continue
             inside = open_[owner]
             hits = linked(sets[i], everything[inside], owner[inside], sizes, percent) & open_
-            for j in np.flatnonzero(hits):
-                if group[j] != group[i]:
-                    group[group == group[j]] = group[i]
-                    yield ids[i], ids[j]
+            if hits.any():
+                joined = np.isin(group, [group[i], *group[hits]])
+                group[joined] = group[joined].min()
+        return group
 
     def check(frame: pd.DataFrame) -> pd.DataFrame:
-        links = []
-        for _, cluster in frame.sort_values(["cluster", "id"]).groupby("cluster"):
+        frame = frame.sort_values(["cluster", "id"], ignore_index=True)
+        frame["b"] = frame["known"]
+        for _, cluster in frame.groupby("cluster"):
             sets = [np.frombuffer(data, np.uint64) for data in cluster["tokens"]]
-            links += check_cluster(cluster["id"].to_numpy(), cluster["known"].to_numpy(), sets)
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+            frame.loc[cluster.index, "b"] = connected(cluster["known"].to_numpy(), sets)
+        changed = frame[frame["known"] != frame["b"]]
+        return pd.DataFrame({"a": changed["known"], "b": changed["b"]})
 
     total = clusters.join(tokens.select("id", F.length("tokens").alias("bytes")), "id").agg(F.sum("bytes")).first()[0]
     part = F.pmod(F.xxhash64("cluster"), F.lit(tasks_for(total or 0, SET_BYTES)))
@@ -250,7 +265,8 @@ def near_duplicates(
     largest = candidates.groupBy("id").agg(F.max(F.struct("size", "cluster")).alias("largest"))
     first_look = largest.select("id", "largest.cluster", F.col("id").alias("known"))
     links = scratch.save(_verified(first_look, tokens, percent))
-    known = components(links, scratch)
+    # A set is in one cluster here, so these links already name its component.
+    known = links.select(F.col("a").alias("id"), F.col("b").alias("component")).distinct()
     labelled = candidates.join(known, "id", "left").select("id", "cluster", F.coalesce("component", "id").alias("known"))
     mixed = labelled.groupBy("cluster").agg(F.min("known").alias("low"), F.max("known").alias("high")).where("low < high")
     rest = scratch.save(labelled.join(mixed.select("cluster"), "cluster"))

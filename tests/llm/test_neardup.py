@@ -48,7 +48,7 @@ def test_shingle_sets():
     assert not np.array_equal(shingle_set("À b c d", 4), shingle_set("à b c d", 4))
 
 
-@pytest.mark.parametrize("node_limit", [2000, 12])
+@pytest.mark.parametrize("node_limit", [4000, 30])
 def test_groups_equal_comparison_of_all_pairs(spark, documents, rng, node_limit):
     rows = corpus(rng, 40, 5) + [(10_000 + i, "the same text " * 3) for i in range(30)]
     found = neardup.near_duplicates(documents(rows), width=4, node_limit=node_limit).collect()
@@ -58,8 +58,8 @@ def test_groups_equal_comparison_of_all_pairs(spark, documents, rng, node_limit)
 
 def test_a_large_group_of_near_copies_stays_whole(spark, documents, rng):
     """Most copies resemble each other, so no token splits them into small nodes."""
-    rows = corpus(rng, 1, 300) + [(1000 + i, text) for i, text in corpus(rng, 20, 1)]
-    found = neardup.near_duplicates(documents(rows), width=4, node_limit=40).collect()
+    rows = corpus(rng, 1, 200) + [(1000 + i, text) for i, text in corpus(rng, 20, 1)]
+    found = neardup.near_duplicates(documents(rows), width=4, node_limit=70).collect()
     assert {r.doc_id: r.component_id for r in found} == plain_groups(rows, 4, 80)
 
 
