@@ -15,6 +15,7 @@ together these delete exactly the lines of the maximal runs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -103,21 +104,19 @@ def repeated_runs(docs: DataFrame, scratch: Scratch, min_words: int) -> DataFram
         heads = level.select("id", F.col("line").alias("start"), F.col("rank").alias("head"))
         tails = level.select("id", F.col("line").alias("tail_start"), F.col("rank").alias("tail"))
         ranked = now.join(heads, ["id", "start"]).withColumn("tail_start", F.col("start") + F.col("length") - size)
-        ranked = scratch.save(ranked.join(tails, ["id", "tail_start"]).drop("tail_start"))
-        where = F.struct("id", "start")
-        firsts = ranked.groupBy("length", "head", "tail").agg(F.min(where).alias("first"), F.count("*").alias("n")).where("n > 1")
-        copies = ranked.join(firsts, ["length", "head", "tail"]).where(where > F.col("first"))
-        found.append(copies.select("id", "start", "length"))
+        ranked = ranked.join(tails, ["id", "tail_start"])
+        found.append(scratch.save(ranked.select("id", "start", "length", "head", "tail")))
         if size * 2 > min_words or level.isEmpty():
             break
         halves = level.select("id", (F.col("line") - size).alias("line"), F.col("rank").alias("second"))
         pairs = level.withColumnRenamed("rank", "first").join(halves, ["id", "line"])
         level = scratch.save(_ranked(pairs, ["first", "second"], scratch))
         size *= 2
-    deleted = found[0]
-    for more in found[1:]:
-        deleted = deleted.union(more)
-    return deleted
+    ranked = reduce(DataFrame.union, found)
+    where = F.struct("id", "start")
+    firsts = ranked.groupBy("length", "head", "tail").agg(F.min(where).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = ranked.join(firsts, ["length", "head", "tail"]).where(where > F.col("first"))
+    return copies.select("id", "start", "length")
 
 
 def without_repeated_lines(
@@ -141,7 +140,8 @@ def without_repeated_lines(
     runs = repeated_runs(texts, scratch, min_words)
     deleted = runs.groupBy("id").agg(F.collect_set(F.struct("start", "length")).alias("_runs"))
     deleted = scratch.save(deleted.withColumnRenamed("id", "_run_id"))
-    joined = docs.join(deleted, key == deleted["_run_id"], "left").drop("_run_id")
+    # The deleted runs grow with the texts, so they are never broadcast.
+    joined = docs.join(deleted.hint("shuffle_merge"), key == deleted["_run_id"], "left").drop("_run_id")
     place, schema = docs.columns.index(text_column), docs.schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
