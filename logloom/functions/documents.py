@@ -13,13 +13,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+END_OF_TEXT = "end of the parsed line"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_document(text: Column | str) -> Column:
-    """Text to ``variant``; NULL when the text is not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """Text to ``variant``; NULL when the text is not one valid JSON value.
+
+    The parser ignores what follows the first value.  The text is therefore
+    parsed as the first element of a list, whose second element must follow.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{END_OF_TEXT}"]')))
+    alone = F.transform(
+        F.array(listed),
+        lambda pair: F.when(
+            F.try_variant_get(pair, "$[1]", "string") == END_OF_TEXT, F.try_variant_get(pair, "$[0]", "variant")
+        ),
+    )
+    return F.get(alone, F.lit(0))
 
 
 def document_object(doc: Column | str) -> Column:

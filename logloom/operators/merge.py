@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.sources.tables import EVENT_KEY, count_bounded
+from logloom.sources.tables import EVENT_KEY
 
 # Largest number of distinct batch keys that is broadcast to the target scan.
 DEFAULT_BROADCAST_KEYS = 2_000_000
@@ -65,7 +65,7 @@ def unmatched_rows(
     sk = source.select(*probe_keys).distinct()
     small_target = target_bytes is not None and target_bytes < PROBE_MIN_TARGET_BYTES
     if not small_target and key_bound is None:
-        key_bound = count_bounded(sk, broadcast_keys)
+        key_bound = sk.count()
     if not small_target and key_bound <= broadcast_keys:
         probe = F.broadcast(sk.toDF(*[f"_s_{k}" for k in probe_keys]))
         cond = _key_condition(tk, probe, probe_keys, [f"_s_{k}" for k in probe_keys], null_safe)

@@ -18,7 +18,7 @@ from logloom.operators import filters, merge, quality
 from logloom.operators.enrich import enrich_logs
 from logloom.plans.enrichment import duckdb_ip_int
 from logloom.sources import stage
-from logloom.sources.tables import count_bounded, read_table, table_bytes
+from logloom.sources.tables import read_table, table_bytes
 
 _DUCK_OBJECT = "(json_valid(raw_log) AND json_type(raw_log) = 'OBJECT')"
 _DUCK_TIME_PATTERN = (
@@ -109,7 +109,8 @@ def events_missing_agent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_with_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents carrying a non-null top-level ``ip_address``, read from the document."""
-    lines = _lines(spark, data_dir).where(F.col("raw_log").contains("ip_address"))
+    # A key can also be written with escapes, so lines with a backslash are parsed too.
+    lines = _lines(spark, data_dir).where(F.col("raw_log").contains("ip_address") | F.col("raw_log").contains("\\"))
     parsed = with_columns_once(lines, {"_doc": parse_document("raw_log")})
     ip = field_text("_doc", "ip_address")
     return parsed.where(is_json_object("_doc") & ip.isNotNull()).select("file_name", "file_row", ip.alias("ip_address"))
@@ -164,7 +165,7 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     to_insert = merge.unmatched_rows(
         located,
         enriched,
-        key_bound=count_bounded(landing, merge.DEFAULT_BROADCAST_KEYS),
+        key_bound=landing.count(),
         target_bytes=table_bytes(spark, f"{data_dir.rstrip('/')}/enriched_logs.parquet"),
     )
 

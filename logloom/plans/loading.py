@@ -16,7 +16,6 @@ from logloom.sources import loading, stage
 from logloom.sources.tables import (
     PARTITION_COLUMN,
     copy_enriched,
-    count_bounded,
     event_month,
     read_enriched,
     read_landing,
@@ -113,7 +112,7 @@ def refresh(
     if load_id is None:
         return None
     landed = loading.read_load(spark, landing_path, load_id)
-    bound = count_bounded(landed, merge.DEFAULT_BROADCAST_KEYS)
+    bound = landed.count()
     batch = enrich_logs(landed, ranges)
     batch = batch.withColumn(PARTITION_COLUMN, event_month(batch))
     new = merge.rows_to_insert(

@@ -22,7 +22,6 @@ from logloom.sources.tables import (
     LANDING_EVENT_KEY,
     PARTITION_COLUMN,
     copy_enriched,
-    count_bounded,
     event_month,
     read_enriched,
     read_table,
@@ -117,8 +116,8 @@ def _located(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landing_bound(spark: SparkSession, data_dir: str) -> int:
-    """Landing rows, capped just above the broadcast limit: bounds the enriched batch's keys."""
-    return count_bounded(read_table(spark, data_dir, "log_landing"), merge.DEFAULT_BROADCAST_KEYS)
+    """Number of landing rows, which bounds the enriched batch's keys."""
+    return read_table(spark, data_dir, "log_landing").count()
 
 
 def build_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Loading staged lines into the raw document table and the landing table.
 
 Both loads are file-level and idempotent: a file already loaded into a table
-is skipped, so rerunning a load adds nothing.  Lines that are not JSON objects
+is skipped, so rerunning a load adds nothing.  A load leaves a start mark
+before its first write and records its files last.  One that stopped in
+between is emptied by the next load, which then loads its files again, so a
+stop at any point neither loses nor repeats a line.  Lines that are not JSON objects
 (and, for the landing table, lines with other problems) go to a quarantine
 table with the reason, instead of failing the load.
 
@@ -27,6 +30,9 @@ from logloom.sources.tables import (
     LANDING_COLUMNS,
     LANDING_SCHEMA,
     broadcast_if_small,
+    finished_writes,
+    mark_start,
+    marked_starts,
     partition_values,
     remove_own_folder,
     table_exists,
@@ -46,10 +52,10 @@ def new_load_id() -> str:
 
 
 def load_time_literal() -> Column:
-    """The current instant in whole seconds as a literal, identical in every
-    query of one run (``current_timestamp`` is fixed per query only)."""
-    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    return F.lit(now).cast("timestamp")
+    """The next whole second as a literal, identical in every query of one run
+    (``current_timestamp`` is fixed per query only) and never before its start."""
+    now = dt.datetime.now(dt.timezone.utc) + dt.timedelta(microseconds=999_999)
+    return F.lit(now.replace(microsecond=0)).cast("timestamp")
 
 
 def unloaded_lines(lines: DataFrame, loaded_names: DataFrame, name_col: str = "file_name") -> DataFrame:
@@ -58,43 +64,46 @@ def unloaded_lines(lines: DataFrame, loaded_names: DataFrame, name_col: str = "f
     return lines.join(names, lines[name_col] == names["_loaded"], "left_anti")
 
 
-def quarantine(lines: DataFrame, quarantine_path: str, only_malformed: bool = False) -> None:
-    """Append the problem lines of ``lines`` to the quarantine table."""
+def quarantine(lines: DataFrame, quarantine_path: str, load_id: str, only_malformed: bool = False) -> None:
+    """Write the problem lines of one load to its part of the quarantine table."""
     if only_malformed:
         parsed = with_columns_once(lines, {"_doc": parse_document("raw_log")})
         bad = parsed.where(~is_json_object("_doc")).withColumn("reason", F.lit("malformed_json"))
     else:
         bad = line_problems(lines).where(F.col("reason").isNotNull())
-    bad.select("file_name", "file_row", "reason", "raw_log").write.mode("append").parquet(quarantine_path)
+    bad.select("file_name", "file_row", "reason", "raw_log").write.mode("overwrite").parquet(
+        f"{quarantine_path.rstrip('/')}/load_id={load_id}"
+    )
 
 
 def _loaded_names(spark: SparkSession, table_path: str, history_path: str, table_schema: str, name_col: str) -> DataFrame:
     """File names already loaded into a ``load_id``-partitioned table.
 
-    Answered from the table's small file history.  Loads of the table that
-    have no history yet (a table started from existing rows, or a run that
-    stopped between its data write and its history write) are read once, by
-    partition, and recorded first; so every file is loaded exactly once.
+    Answered from the table's small file history; files of a load that stopped
+    halfway are not in it.  Parts of the table without a start mark or history
+    (a table started from existing rows) are read once and recorded.
     """
-    missing = partition_values(spark, table_path, "load_id") - partition_values(spark, history_path, "load_id")
-    if missing:
-        names = (
-            spark.read.schema(table_schema + ", load_id string")
-            .parquet(table_path)
-            .where(F.col("load_id").isin(sorted(missing)))
-            .select(F.col(name_col).alias("file_name"), "load_id")
-            .distinct()
-        )
-        names.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(
-            history_path
-        )
+    known = finished_writes(spark, history_path, "load_id") | marked_starts(spark, history_path)
+    for load_id in sorted(partition_values(spark, table_path, "load_id") - known):
+        rows = spark.read.schema(table_schema + ", load_id string").parquet(table_path).where(F.col("load_id") == load_id)
+        _record_files(rows.select(F.col(name_col).alias("file_name")), history_path, load_id)
     if not table_exists(spark, history_path):
         return spark.createDataFrame([], "file_name string")
     return spark.read.schema(LOADED_FILES_SCHEMA).parquet(history_path).select("file_name")
 
 
+def _empty_stopped_loads(spark: SparkSession, table_path: str, history_path: str, quarantine_path: str, table_schema: str) -> None:
+    """Take back what loads wrote that stopped before their end; their files are then loaded anew."""
+    for load_id in sorted(marked_starts(spark, history_path) - finished_writes(spark, history_path, "load_id")):
+        for path, schema in ((table_path, table_schema), (quarantine_path, QUARANTINE_SCHEMA), (history_path, "file_name string")):
+            part = f"{path.rstrip('/')}/load_id={load_id}"
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(part)
+
+
 def _record_files(todo: DataFrame, history_path: str, load_id: str) -> None:
-    todo.select("file_name").distinct().write.mode("overwrite").parquet(f"{history_path.rstrip('/')}/load_id={load_id}")
+    """Write the load's file names; the marker file Spark adds at the end makes the load count as finished."""
+    names = todo.select("file_name").distinct().write.mode("overwrite")
+    names.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{history_path.rstrip('/')}/load_id={load_id}")
 
 
 class MalformedLinesError(ValueError):
@@ -128,17 +137,19 @@ def load_raw(
     Lines that are not JSON objects are quarantined, or, with
     ``on_bad="raise"``, make the load fail before anything is written.
     """
+    _empty_stopped_loads(spark, raw_path, history_path, quarantine_path, RAW_SCHEMA)
     loaded = _loaded_names(spark, raw_path, history_path, RAW_SCHEMA, "file_name")
     todo = unloaded_lines(stage.in_feeds(lines, feeds), loaded)
     if todo.isEmpty():
         return None
     _check_strict(todo, on_bad)
     load_id = new_load_id()
+    mark_start(spark, history_path, load_id)
     parsed = with_columns_once(todo.select("file_name", "file_row", "raw_log"), {"_doc": parse_document("raw_log")})
     parsed.where(is_json_object("_doc")).select("file_name", "file_row", F.col("_doc").alias("raw_log")).write.mode(
         "overwrite"
     ).parquet(f"{raw_path.rstrip('/')}/load_id={load_id}")
-    quarantine(todo, quarantine_path, only_malformed=True)
+    quarantine(todo, quarantine_path, load_id, only_malformed=True)
     _record_files(todo, history_path, load_id)
     return load_id
 
@@ -206,14 +217,16 @@ def load_landing(
     are not JSON objects are quarantined, not loaded; with ``on_bad="raise"``
     they make the load fail before anything is written.
     """
+    _empty_stopped_loads(spark, landing_path, loaded_files_path(landing_path), quarantine_path, LANDING_SCHEMA)
     todo = unloaded_lines(stage.in_feeds(lines, [feed]), loaded_landing_files(spark, landing_path))
     if todo.isEmpty():
         return None
     _check_strict(todo, on_bad)
     load_id = load_id or new_load_id()
+    mark_start(spark, loaded_files_path(landing_path), load_id)
     rows = stage.landing_rows(todo, load_time_literal())
     rows.select(*LANDING_COLUMNS).write.mode("overwrite").parquet(f"{landing_path.rstrip('/')}/load_id={load_id}")
-    quarantine(todo, quarantine_path, only_malformed=True)
+    quarantine(todo, quarantine_path, load_id, only_malformed=True)
     _record_files(todo, loaded_files_path(landing_path), load_id)
     return load_id
 

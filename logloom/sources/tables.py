@@ -140,6 +140,30 @@ def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
     return values
 
 
+START_MARK = "_started-"
+
+
+def mark_start(spark: SparkSession, path: str, load_id: str) -> None:
+    """Leave an empty file under ``path`` that says that a load began; readers skip it."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{START_MARK}{load_id}")
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
+def marked_starts(spark: SparkSession, path: str) -> set[str]:
+    """Ids of the loads that ``mark_start`` noted under ``path``."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return {name[len(START_MARK) :] for name in names if name.startswith(START_MARK)}
+
+
+def finished_writes(spark: SparkSession, path: str, column: str) -> set[str]:
+    """Values of the ``column=value`` folders under ``path`` whose write ran to its end."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{column}=*/_SUCCESS")
+    found = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(hpath)
+    return {unquote(status.getPath().getParent().getName().partition("=")[2]) for status in found or []}
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging copies)."""
     jvm = spark._jvm
@@ -215,14 +239,9 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMA).parquet(path).select(*LANDING_COLUMNS)
 
 
-def count_bounded(df: DataFrame, limit: int) -> int:
-    """Row count, stopping once it exceeds ``limit`` (a cheap size check)."""
-    return df.limit(limit + 1).count()
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
     Larger inputs are left to the planner, which then shuffles both sides.
     """
-    return F.broadcast(df) if count_bounded(df, max_rows) <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

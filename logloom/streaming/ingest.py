@@ -25,11 +25,12 @@ INGEST_PERIOD = "1 minute"
 
 
 def staged_file_stream(
-    spark: SparkSession, stage_root: str, feed: str, depth: int = 3, layout: str = "lines"
+    spark: SparkSession, stage_root: str, feed: str, layout: str = "lines"
 ) -> DataFrame:
-    """New staged files of ``feed`` as numbered records (``<feed>/<yyyy>/<mm>/<dd>/*.json``)."""
-    pattern = "/".join([stage_root.rstrip("/"), feed] + ["*"] * depth + ["*.json"])
-    files = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", MAX_FILE_AGE).load(pattern)
+    """New staged files of ``feed`` (``*.json`` at any depth below its folder) as numbered records."""
+    source = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", MAX_FILE_AGE)
+    source = source.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
+    files = source.load(f"{stage_root.rstrip('/')}/{feed}")
     return stage.files_to_lines(files, stage_root, layout)
 
 

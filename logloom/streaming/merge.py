@@ -23,7 +23,6 @@ from logloom.operators.enrich import enrich_logs
 from logloom.sources.tables import (
     LANDING_SCHEMA,
     PARTITION_COLUMN,
-    count_bounded,
     event_month,
     read_enriched,
     table_bytes,
@@ -56,7 +55,7 @@ def merge_batch(spark: SparkSession, ranges: DataFrame, target: str, consumer: s
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         load_id = f"merge-{tag}-{batch_id}"
-        bound = count_bounded(rows, merge.DEFAULT_BROADCAST_KEYS)
+        bound = rows.count()
         enriched = enrich_logs(rows, ranges)
         enriched = enriched.withColumn(PARTITION_COLUMN, event_month(enriched))
         new = merge.rows_to_insert(
