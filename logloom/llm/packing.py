@@ -10,14 +10,18 @@ leftovers of several groups together, and so on up a tree to a single group.
 
 from __future__ import annotations
 
+import json
 import re
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,6 +40,29 @@ ODD_BLANKS = re.compile(r"\s | \s")
 CUT = re.compile(r"(?<=\S)(?= \S)")
 
 
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Below this character the two libraries agree on what a letter is; above it,
+# that depends on their Unicode versions.
+OLD_LETTERS = "\u0250"
+
+
+def quick_encoding(settings: dict) -> tiktoken.Encoding | None:
+    """A faster encoder with the ids of a plain byte-level tokenizer file; None if the file asks for more."""
+    model, split = settings["model"], settings["pre_tokenizer"]
+    numbers = [model["vocab"][a + b] for a, b in (m if isinstance(m, list) else m.split(" ") for m in model["merges"])]
+    plain = split["type"] == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not settings["normalizer"]
+    # Ids must follow the order of merges to serve as ranks.
+    if not plain or numbers != sorted(numbers) or sys.byteorder != "little":
+        return None
+    # The file writes printable bytes as themselves and the others from U+0100 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    alphabet = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+    special = {token["content"] for token in settings["added_tokens"]}
+    ranks = {bytes(alphabet[c] for c in token): number for token, number in model["vocab"].items() if token not in special}
+    return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class WordIds:
     """Token ids of texts as little-endian 32-bit numbers, remembered word by word."""
 
@@ -44,6 +71,18 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        self.special = [token["content"] for token in settings["added_tokens"]]
+        self.quick = quick_encoding(settings)
+
+    def _ids(self, words: list[str]) -> Iterator[list[int]]:
+        """Ids of each word: from the quick encoder for plain words, else from the tokenizer itself."""
+        plain = [self.quick is not None and max(word, default=" ") < OLD_LETTERS and not any(s in word for s in self.special) for word in words]
+        others = [word for word, quick in zip(words, plain) if not quick]
+        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False) if others else [])
+        for word, quick in zip(words, plain):
+            yield self.quick.encode_ordinary(word) if quick else next(encoded).ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = []
@@ -59,8 +98,8 @@ class WordIds:
             new = list({word for words in split for word in words})
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
-            for word, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+            for word, ids in zip(some, self._ids(some)):
+                self.known[word] = array("I", ids).tobytes()
         return [b"".join([self.known[word] for word in words]) for words in split]
 
 
