@@ -122,12 +122,16 @@ def fit_labellers(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -
 
 def fit_scorer(features: np.ndarray, belief: np.ndarray, rounds: int = 400, rate: float = 2.0, decay: float = 1e-4) -> np.ndarray:
     """Weights of a logistic regression; the feature at 0 also serves as the constant."""
+    # Most hashed shapes never occur; their weights stay 0.
+    used = features.any(axis=0)
+    result, features = np.zeros(len(used)), features[:, used]
     weights, speed = np.zeros(features.shape[1]), np.zeros(features.shape[1])
     for _ in range(rounds):
         error = 1 / (1 + np.exp(-features @ weights)) - belief
         speed = 0.9 * speed - rate * (features.T @ error / len(features) + decay * weights)
         weights = weights + speed
-    return weights
+    result[used] = weights
+    return result
 
 
 def dense(indices: list, shares: list) -> np.ndarray:
