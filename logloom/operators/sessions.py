@@ -22,6 +22,9 @@ from logloom.sources.tables import ensure_checkpoint_dir
 _BUCKET = "_seq_bucket"
 _NEXT = "_next"
 _FIRST = "_bucket_first"
+_FOLLOW = "_follow"
+_GROUP = "_seq_group"
+_NO_GROUP = "_seq_no_group"
 
 # Bucket keys for NULL order values: below every real bucket, as NULLs sort first.
 _NULL_BUCKET = -(2**62)
@@ -49,23 +52,24 @@ def next_in_order(df: DataFrame, group: str, order: list[str], granularity: str
     ``group`` (NULL is a group of its own); ``_next`` is NULL on the last row.
     The first ``order`` column drives the time buckets.
     """
-    b = df.withColumn(_BUCKET, time_bucket(order[0], granularity))
-    key = F.struct(*[F.col(c) for c in order])
-    w = Window.partitionBy(group, _BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    x = b.withColumn(_NEXT, F.lead(key).over(w))
-
-    firsts = b.groupBy(group, _BUCKET).agg(F.min(key).alias(_FIRST))
-    gw = Window.partitionBy(group).orderBy(_BUCKET)
-    follow = firsts.select(
-        F.col(group).alias("_g"), F.col(_BUCKET).alias("_b"), F.lead(_FIRST).over(gw).alias("_follow")
+    # Plain, never-NULL keys let the window, the grouping and the join share one shuffle.
+    parts = [_GROUP, _NO_GROUP, _BUCKET]
+    b = df.withColumns(
+        {
+            _GROUP: F.coalesce(F.col(group).cast("string"), F.lit("")),
+            _NO_GROUP: F.col(group).isNull(),
+            _BUCKET: time_bucket(order[0], granularity),
+        }
     )
-
-    inside = x.where(F.col(_NEXT).isNotNull())
-    last = x.where(F.col(_NEXT).isNull())
-    patched = last.join(
-        follow, last[group].eqNullSafe(follow["_g"]) & (last[_BUCKET] == follow["_b"]), "left"
-    ).select(*[last[c] for c in df.columns], F.col("_follow").alias(_NEXT))
-    return inside.drop(_BUCKET).unionByName(patched)
+    key = F.struct(*[F.col(c) for c in order])
+    w = Window.partitionBy(*parts).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    inside = b.withColumn(_NEXT, F.lead(key).over(w))
+
+    firsts = b.groupBy(*parts).agg(F.min(key).alias(_FIRST))
+    following = F.lead(_FIRST).over(Window.partitionBy(_GROUP, _NO_GROUP).orderBy(_BUCKET))
+    follow = firsts.select(*parts, following.alias(_FOLLOW))
+    # Only the last row of a bucket has no next row inside it.
+    return inside.join(follow, parts, "left").select(*df.columns, F.coalesce(_NEXT, _FOLLOW).alias(_NEXT))
 
 
 def next_event(enriched: DataFrame, granularity: str = "day") -> DataFrame:
