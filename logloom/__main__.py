@@ -5,6 +5,17 @@
 ``<job>`` is the name of a function in ``logloom.plans`` (for example
 ``enrich_logs`` or ``kpi_engagement``).  With ``--output`` the result is
 written as Parquet; otherwise ``--show`` rows are printed.
+
+Three commands work on real files and tables in place:
+
+    python -m logloom files --stage PATH
+    python -m logloom ingest --stage PATH --landing PATH --quarantine PATH --checkpoint PATH [--feed NAME] [--once]
+    python -m logloom merge --landing PATH --ranges PATH --target PATH --consumer PATH [--every PERIOD] [--once]
+
+``files`` lists a stage from its metadata.  ``ingest`` loads staged files into
+the landing table as they arrive, and ``merge`` enriches landed rows and adds
+unseen events to the target table.  Both run until stopped, or with ``--once``
+until the backlog is done, and resume from their checkpoint or consumer folder.
 """
 
 from __future__ import annotations
@@ -16,6 +27,11 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from logloom.plans import documents, enrichment, loading, maintenance, reports
+from logloom.sources import stage
+from logloom.sources.loading import create_landing
+from logloom.sources.tables import ENRICHED_SCHEMA, LANDING_SCHEMA, copy_enriched, table_exists
+from logloom.streaming import ingest
+from logloom.streaming import merge as stream_merge
 
 PLAN_MODULES = (enrichment, reports, documents, loading, maintenance)
 
@@ -39,21 +55,77 @@ def find_job(name: str):
     raise SystemExit(f"unknown job: {name}")
 
 
-def main(argv: list[str] | None = None) -> None:
+def session(name: str) -> SparkSession:
+    submitted = SparkConf()
+    builder = SparkSession.builder.appName(f"logloom-{name}")
+    for key, value in RECOMMENDED_CONF.items():
+        if not submitted.contains(key):
+            builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
+def list_stage(args: argparse.Namespace) -> None:
+    files = stage.list_files(session("files"), args.stage)
+    files.orderBy("file_name").show(args.show, truncate=False)
+
+
+def ingest_files(args: argparse.Namespace) -> None:
+    spark = session("ingest")
+    if not table_exists(spark, args.landing):
+        create_landing(spark, spark.createDataFrame([], LANDING_SCHEMA), args.landing)
+    trigger = {"availableNow": True} if args.once else None
+    ingest.start_ingest(
+        spark, args.stage, args.landing, args.quarantine, args.checkpoint, args.feed, trigger
+    ).awaitTermination()
+
+
+def merge_landed(args: argparse.Namespace) -> None:
+    spark = session("merge")
+    ranges = spark.read.parquet(args.ranges)
+    if not table_exists(spark, args.target):
+        copy_enriched(spark, spark.createDataFrame([], ENRICHED_SCHEMA), args.target)
+    if args.once:
+        stream_merge.catch_up(spark, args.landing, args.consumer, ranges, args.target)
+    else:
+        stream_merge.start_merge_stream(
+            spark, args.landing, args.consumer, ranges, args.target, args.every
+        ).awaitTermination()
+
+
+# Each command with the paths it needs.
+COMMANDS = {
+    "files": (list_stage, ["stage"]),
+    "ingest": (ingest_files, ["stage", "landing", "quarantine", "checkpoint"]),
+    "merge": (merge_landed, ["landing", "ranges", "target", "consumer"]),
+}
+
+
+def run_command(name: str, argv: list[str]) -> None:
+    command, paths = COMMANDS[name]
+    parser = argparse.ArgumentParser(prog=f"python -m logloom {name}")
+    for path in paths:
+        parser.add_argument(f"--{path}", required=True)
+    if name == "files":
+        parser.add_argument("--show", type=int, default=1000)
+    else:
+        parser.add_argument("--once", action="store_true")
+    if name == "ingest":
+        parser.add_argument("--feed", default="pipeline")
+    if name == "merge":
+        parser.add_argument("--every", default=stream_merge.MERGE_PERIOD)
+    command(parser.parse_args(argv))
+
+
+def main(argv: list[str]) -> None:
+    if argv and argv[0] in COMMANDS:
+        return run_command(argv[0], argv[1:])
     parser = argparse.ArgumentParser(prog="python -m logloom")
     parser.add_argument("job")
     parser.add_argument("data_dir")
     parser.add_argument("--output")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
-    job = find_job(args.job)
-    submitted = SparkConf()
-    builder = SparkSession.builder.appName(f"logloom-{args.job}")
-    for key, value in RECOMMENDED_CONF.items():
-        if not submitted.contains(key):
-            builder = builder.config(key, value)
-    spark = builder.getOrCreate()
-    result = job(spark, args.data_dir)
+    result = find_job(args.job)(session(args.job), args.data_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -13,10 +13,10 @@ file and each file must fit in one task's memory, which holds for log files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.documents import field_text, is_json_object, parse_document
+from logloom.functions.documents import document_object, field_text, is_json_object, parse_document
 from logloom.functions.eventtime import parse_event_time
 from logloom.functions.once import with_columns_once
 
@@ -149,3 +149,53 @@ def landing_rows(lines: DataFrame, load_time: Column) -> DataFrame:
         "user_login",
         "ip_address",
     )
+
+
+def list_files(spark: SparkSession, stage_root: str) -> DataFrame:
+    """Name, size and modification time of every file of a real stage, at any folder depth.
+
+    The figures come from the storage's file listing; no file is read.  Empty
+    files, and names that start with '_' or '.', are hidden from Spark and do
+    not appear.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(stage_root)
+    return files.select(
+        relative_name(F.col("_metadata.file_path"), stage_root).alias("file_name"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.file_modification_time").alias("last_modified"),
+    )
+
+
+def _value_type(value: Column) -> Column:
+    """The JSON type of a ``variant``."""
+    name = F.schema_of_variant(value)
+    return (
+        F.when(value.isNull() | (name == "VOID"), "null")
+        .when(name == "STRING", "string")
+        .when(name == "BOOLEAN", "boolean")
+        .when(name.startswith("OBJECT"), "object")
+        .when(name.startswith("ARRAY"), "array")
+        .otherwise("number")
+    )
+
+
+def key_profile(lines: DataFrame) -> DataFrame:
+    """Per feed, which top-level keys the documents carry, with which types of value, how often and since when.
+
+    Lines that are not JSON objects do not count.
+    """
+    fields = F.transform(
+        F.map_entries(document_object(parse_document("raw_log"))),
+        lambda field: F.struct(field["key"].alias("key_name"), _value_type(field["value"]).alias("value_type")),
+    )
+    # An entry without a key stands for the document itself, so one pass also counts the feed's documents.
+    document = F.array(F.struct(F.lit(None).cast("string").alias("key_name"), F.lit(None).cast("string").alias("value_type")))
+    entries = lines.select(
+        F.substring_index("file_name", "/", 1).alias("feed"), "file_modified", F.explode(F.concat(fields, document)).alias("entry")
+    )
+    counts = entries.groupBy("feed", "entry.key_name", "entry.value_type").agg(
+        F.count("*").alias("documents"), F.min("file_modified").alias("first_modified"), F.max("file_modified").alias("last_modified")
+    )
+    in_feed = F.max(F.when(F.col("key_name").isNull(), F.col("documents"))).over(Window.partitionBy("feed"))
+    shares = counts.withColumn("share_of_feed", F.col("documents") / in_feed).where("key_name is not null")
+    return shares.select("feed", "key_name", "value_type", "documents", "share_of_feed", "first_modified", "last_modified")
