@@ -144,8 +144,10 @@ def hourly_load_forecast(enriched: DataFrame, weeks: int = 4, clock: str = "utc"
     # Built from its parts: date_trunc would reinterpret the wall time in the session zone.
     hour_start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
     hours = enriched.where(t.isNotNull()).select(hour_start.alias("hour_start"))
-    counts = hours.groupBy("hour_start").agg(F.count(F.lit(1)).alias("events"))
-    latest = counts.agg(F.max("hour_start").alias("latest"))
+    latest = hours.agg(F.max("hour_start").alias("latest"))
+    # One row, so every task can drop hours before the history window by itself.
+    in_window = F.col("hour_start") > F.col("latest") - F.make_dt_interval(hours=F.lit(weeks * 168))
+    counts = hours.join(F.broadcast(latest), in_window, "left_semi").groupBy("hour_start").agg(F.count(F.lit(1)).alias("events"))
     # History window: the ``weeks`` x 168 hours ending with the latest hour.
     slots = latest.select(
         F.explode(F.sequence(F.lit(0), F.lit(weeks * 168 - 1))).alias("k"), "latest"
@@ -233,3 +235,27 @@ def concurrent_sessions(enriched: DataFrame, granularity: str = "day") -> DataFr
     filled = hours.join(deltas, "hour_start", "left").fillna(0, ["delta"])
     open_now = F.sum("delta").over(Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0))
     return filled.select("hour_start", open_now.cast("long").alias("open_sessions"))
+
+
+def retention_cohorts(enriched: DataFrame) -> DataFrame:
+    """Of the gamers first seen in a UTC month, how many were active in that and each later month.
+
+    Months in which nobody of a cohort was active are left out.  Rows without
+    a gamer name or a time count for nobody.
+    """
+    month = F.trunc(F.to_date("game_event_utc"), "month")
+    # One row per gamer, with as many months as the table spans at most.
+    gamers = enriched.where("gamer_name is not null and game_event_utc is not null")
+    gamers = gamers.groupBy("gamer_name").agg(F.collect_set(month).alias("months"))
+    active = gamers.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    counts = active.groupBy("cohort_month", "month").agg(F.count("*").alias("active_gamers"))
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active_gamers")))
+    counts = counts.withColumn("cohort_size", size.over(Window.partitionBy("cohort_month")))
+    years, months = (part("month") - part("cohort_month") for part in (F.year, F.month))
+    return counts.select(
+        "cohort_month",
+        (years * 12 + months).cast("int").alias("months_later"),
+        "cohort_size",
+        "active_gamers",
+        (F.col("active_gamers") / F.col("cohort_size")).alias("retention"),
+    )

@@ -126,6 +126,11 @@ def stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage.stage_list(_lines(spark, data_dir))
 
 
+def document_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and value types of each feed's documents, to spot a changed feed before loading it."""
+    return stage.key_profile(_lines(spark, data_dir))
+
+
 def stage_scan_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged line with its file, line number and parsed document (NULL if invalid)."""
     return stage.scan_documents(_lines(spark, data_dir))

@@ -249,3 +249,21 @@ def kpi_time_spent_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Login-started sessions open in each UTC hour, for capacity planning."""
     return kpis.concurrent_sessions(_enriched(spark, data_dir))
+
+
+RETENTION_COHORTS_SQL = """
+WITH active AS (
+  SELECT DISTINCT gamer_name, date_trunc('month', game_event_utc)::DATE AS month
+  FROM enriched_logs WHERE gamer_name IS NOT NULL AND game_event_utc IS NOT NULL
+), first AS (SELECT gamer_name, MIN(month) AS cohort_month FROM active GROUP BY gamer_name),
+size AS (SELECT cohort_month, COUNT(*)::BIGINT AS cohort_size FROM first GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_later, cohort_size,
+  COUNT(*)::BIGINT AS active_gamers, COUNT(*)::DOUBLE / cohort_size AS retention
+FROM active JOIN first USING (gamer_name) JOIN size USING (cohort_month)
+GROUP BY cohort_month, month, cohort_size
+"""
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention of gamers by the month in which they first played."""
+    return kpis.retention_cohorts(_enriched(spark, data_dir))

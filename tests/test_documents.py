@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 
@@ -116,3 +117,31 @@ def test_json_array_files_give_the_same_documents(spark):
         by_file.setdefault(r.file_name.rsplit("/", 1)[-1], []).append((r.file_row, r.doc))
     assert sorted(by_file["lines.json"]) == sorted(by_file["array.json"])
     assert [n for n, _ in sorted(by_file["array.json"])] == [1, 2, 3]
+
+
+def test_key_profile_counts_types_per_feed(spark):
+    # Made-up lines, some of them deliberately broken.
+    texts = ['{"a": 1, "b": null}', '{"b": "x", "a": 2.5}', '{"a": [1], "A": {"c": true}}', '{"a": false', "[1]"]
+    when = dt.datetime(2025, 1, 1)
+    lines = spark.createDataFrame(
+        [("one/x.json", i, when + dt.timedelta(days=i), text) for i, text in enumerate(texts)] + [("bare", 0, when, '{"a": true}')],
+        "file_name string, file_row long, file_modified timestamp, raw_log string",
+    )
+    found = {(r.feed, r.key_name, r.value_type): (r.documents, round(r.share_of_feed, 3)) for r in stage.key_profile(lines).collect()}
+    assert found == {
+        ("one", "a", "number"): (2, 0.667),
+        ("one", "a", "array"): (1, 0.333),
+        ("one", "A", "object"): (1, 0.333),
+        ("one", "b", "null"): (1, 0.333),
+        ("one", "b", "string"): (1, 0.333),
+        ("bare", "a", "boolean"): (1, 1.0),
+    }
+
+
+def test_list_files_gives_plain_names_and_sizes(spark, tmp_path):
+    sizes = {"top.json": 3, "feed/a b+c%20.json": 5, "feed/2025/é.txt": 1}
+    for name, size in sizes.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"x" * size)
+    found = stage.list_files(spark, str(tmp_path)).collect()
+    assert {r.file_name: r.size_bytes for r in found} == sizes and all(r.last_modified for r in found)

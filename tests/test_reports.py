@@ -22,6 +22,7 @@ CASES = [
     (reports.gamer_name_ilike, reports.GAMER_NAME_ILIKE_SQL),
     (reports.saturday_evening_count, reports.SATURDAY_EVENING_COUNT_SQL),
     (reports.duplicate_event_keys, reports.DUPLICATE_EVENT_KEYS_SQL),
+    (reports.retention_cohorts, reports.RETENTION_COHORTS_SQL),
 ]
 
 
