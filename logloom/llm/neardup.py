@@ -178,12 +178,6 @@ def _candidates(nodes: DataFrame, sets: DataFrame, rows: int, least: float) -> D
     return joined.groupBy("part").applyInPandas(compare, "id long, cluster binary, size long").distinct()
 
 
-def linked(first: np.ndarray, others: np.ndarray, owner: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets share enough with ``first``; ``others`` holds their tokens, ``owner`` whose they are."""
-    common = np.bincount(owner[np.isin(others, first, kind="sort")], minlength=len(sizes))
-    return 100 * common >= percent * (len(first) + sizes - common)
-
-
 def _verified(clusters: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """(a, b): for each set of a cluster the smallest ``known`` it belongs with, checked on whole sets.
 
@@ -192,20 +186,29 @@ def _verified(clusters: DataFrame, tokens: DataFrame, percent: int) -> DataFrame
 
     def connected(known: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
         sizes = np.array([len(s) for s in sets])
-        everything, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        ends, owner = np.cumsum(sizes), np.repeat(np.arange(len(sets)), sizes)
+        _, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         # Sets made of the cluster's commonest tokens come first: they link most others.
-        _, place, counts = np.unique(everything, return_inverse=True, return_counts=True)
         commonness = np.bincount(owner, counts[place]) / sizes
-        group = known.copy()
+        group, own = known.copy(), None
+        in_set = np.zeros(len(counts), bool)
         for i in np.argsort(-commonness, kind="stable"):
-            open_ = group != group[i]
-            if not open_.any():
+            if group[i] != own:
+                # Only sets outside the own component are left to compare.
+                own = group[i]
+                inside = (group != own)[owner]
+                others, owners = place[inside], owner[inside]
+            if not len(others):
                 continue
-            inside = open_[owner]
-            hits = linked(sets[i], everything[inside], owner[inside], sizes, percent) & open_
+            tokens = place[ends[i] - sizes[i] : ends[i]]
+            in_set[tokens] = True
+            common = np.bincount(owners[in_set[others]], minlength=len(sets))
+            in_set[tokens] = False
+            hits = (common > 0) & (100 * common >= percent * (sizes[i] + sizes - common))
             if hits.any():
-                joined = np.isin(group, [group[i], *group[hits]])
+                joined = np.isin(group, [own, *group[hits]])
                 group[joined] = group[joined].min()
+                own = None
         return group
 
     def check(frame: pd.DataFrame) -> pd.DataFrame:
