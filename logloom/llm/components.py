@@ -23,6 +23,14 @@ def _towards_smallest(links: DataFrame, keep_larger_only: bool) -> DataFrame:
     ).where("a <> b")
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every ``a`` has one link and is nobody's ``b``."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("in"))
+    ends = ends.union(links.select("b", F.lit(0), F.lit(1)))
+    counts = ends.groupBy("id").agg(F.sum("out").alias("out"), F.max("in").alias("in"))
+    return counts.where(F.col("out") + F.col("in") > 1).where("out > 0").isEmpty()
+
+
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """(id, component) for every id in ``links`` (columns a, b; no nulls).
 
@@ -33,17 +41,10 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     each step only needs the minimum of its neighbours.
     """
     stars = scratch.save(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
-        # A star forest is a fixed point of both steps.
-        summary = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if summary == before:
-            return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-                stars.select("b", "b").distinct()
-            )
-        before = summary
+    while not _are_stars(stars):
         both = stars.union(stars.select("b", "a"))
         larger = scratch.save(_towards_smallest(both, keep_larger_only=True).distinct())
         smaller = scratch.save(_towards_smallest(larger, keep_larger_only=False).distinct())
         scratch.drop(stars, larger)
         stars = smaller
+    return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).union(stars.select("b", "b").distinct())
