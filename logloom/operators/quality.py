@@ -3,6 +3,7 @@ enrichment drops, lines that cannot be loaded, and repeated event keys."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -170,8 +171,11 @@ def duplicate_event_keys(enriched: DataFrame) -> DataFrame:
     )
 
 
-def repair_time_labels(enriched: DataFrame) -> DataFrame:
-    """Set weekday and label from the stored local time; flag the rows that changed."""
+def repair_time_labels(enriched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Set weekday and label from the stored local time; flag the rows that changed.
+
+    ``keep`` names further columns to return.
+    """
     dow = day_name("game_event_ltz")
     tod = time_of_day_label(F.hour("game_event_ltz"))
     changed = ~(F.col("dow_name").eqNullSafe(dow) & F.col("tod_name").eqNullSafe(tod))
@@ -180,7 +184,8 @@ def repair_time_labels(enriched: DataFrame) -> DataFrame:
         dow.alias("dow_name"),
         tod.alias("tod_name"),
         changed.alias("changed"),
-    ).select(*ENRICHED_COLUMNS, "changed")
+        *keep,
+    ).select(*ENRICHED_COLUMNS, "changed", *keep)
 
 
 def arrival_lag(landing: DataFrame, late_after_days: int = 1) -> DataFrame:

@@ -18,7 +18,7 @@ from logloom.operators import filters, merge, quality
 from logloom.operators.enrich import enrich_logs
 from logloom.plans.enrichment import duckdb_ip_int
 from logloom.sources import stage
-from logloom.sources.tables import read_table, table_bytes
+from logloom.sources.tables import read_table
 
 _DUCK_OBJECT = "(json_valid(raw_log) AND json_type(raw_log) = 'OBJECT')"
 _DUCK_TIME_PATTERN = (
@@ -167,12 +167,7 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ranges = read_table(spark, data_dir, "ip_ranges")
     enriched = read_table(spark, data_dir, "enriched_logs")
     located = enrich_logs(landing, ranges)
-    to_insert = merge.unmatched_rows(
-        located,
-        enriched,
-        key_bound=landing.count(),
-        target_bytes=table_bytes(spark, f"{data_dir.rstrip('/')}/enriched_logs.parquet"),
-    )
+    to_insert = merge.unmatched_rows(located, enriched, broadcast_keys=0)
 
     def count(df: DataFrame, layer: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(layer).alias("layer"), "row_count")

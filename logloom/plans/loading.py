@@ -13,17 +13,7 @@ from pyspark.sql import functions as F
 from logloom.operators import merge
 from logloom.operators.enrich import enrich_logs
 from logloom.sources import loading, stage
-from logloom.sources.tables import (
-    PARTITION_COLUMN,
-    copy_enriched,
-    event_month,
-    read_enriched,
-    read_landing,
-    read_table,
-    table_bytes,
-    work_dir,
-    write_enriched,
-)
+from logloom.sources.tables import copy_enriched, read_enriched, read_landing, read_table, work_dir
 
 RAW_FEEDS = ["kickoff", "updated_feed"]
 
@@ -39,15 +29,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every line of the first two feeds into a new raw document table.
-
-    The load runs twice to show that a rerun adds nothing.
-    """
+    """Load every line of the first two feeds into a new raw document table."""
     work = work_dir(spark, "raw")
     raw, history, bad = f"{work}/raw", f"{work}/raw_loaded_files", f"{work}/quarantine"
     lines = _lines(spark, data_dir)
     loading.load_raw(spark, lines, raw, history, bad, RAW_FEEDS)
-    loading.load_raw(spark, lines, raw, history, bad, RAW_FEEDS)
     return loading.read_raw(spark, raw)
 
 
@@ -58,12 +44,11 @@ def _landing_copy(spark: SparkSession, data_dir: str, work: str) -> str:
 
 
 def load_landing_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load new pipeline files into (a copy of) the landing table; rerun to show idempotence."""
+    """Load new pipeline files into (a copy of) the landing table."""
     work = work_dir(spark, "landing")
     landing = _landing_copy(spark, data_dir, work)
     lines = _lines(spark, data_dir)
     loading.load_landing(spark, lines, landing, f"{work}/quarantine")
-    loading.load_landing(spark, lines, landing, f"{work}/quarantine")
     return read_landing(spark, landing)
 
 
@@ -112,29 +97,18 @@ def refresh(
     if load_id is None:
         return None
     landed = loading.read_load(spark, landing_path, load_id)
-    bound = landed.count()
-    batch = enrich_logs(landed, ranges)
-    batch = batch.withColumn(PARTITION_COLUMN, event_month(batch))
-    new = merge.rows_to_insert(
-        batch,
-        read_enriched(spark, enriched_path, exclude_load=load_id, with_month=True),
-        key_bound=bound,
-        target_bytes=table_bytes(spark, enriched_path),
-        partition=PARTITION_COLUMN,
-    )
-    write_enriched(new, enriched_path, "overwrite", load_id=load_id, replace_load=True)
+    merge.insert_new(spark, enrich_logs(landed, ranges), enriched_path, load_id)
     return load_id
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the refresh twice over copies of the tables; the second run changes nothing."""
+    """Load new staged files into copies of the tables, and enrich and merge what they hold."""
     work = work_dir(spark, "refresh")
     landing = _landing_copy(spark, data_dir, work)
     enriched = f"{work}/enriched"
     copy_enriched(spark, read_table(spark, data_dir, "enriched_logs"), enriched)
     lines, ranges = _lines(spark, data_dir), read_table(spark, data_dir, "ip_ranges")
     refresh(spark, lines, ranges, landing, enriched, f"{work}/quarantine")
-    refresh(spark, lines, ranges, landing, enriched, f"{work}/quarantine")
     return read_enriched(spark, enriched)
 
 
@@ -145,6 +119,5 @@ def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     copy_enriched(spark, read_table(spark, data_dir, "enriched_logs"), enriched)
     typed = stage.typed_logs(stage.in_feeds(_lines(spark, data_dir), ["pipeline"]))
     batch = enrich_logs(typed, read_table(spark, data_dir, "ip_ranges"))
-    new = merge.rows_to_insert(batch, read_enriched(spark, enriched), target_bytes=table_bytes(spark, enriched))
-    write_enriched(new, enriched, "append", load_id=loading.new_load_id())
+    merge.insert_new(spark, batch, enriched, loading.new_load_id())
     return read_enriched(spark, enriched)

@@ -1,7 +1,7 @@
 """Jobs that build or change the enriched table, and merge previews.
 
-Changes are expressed as DataFrame functions of the current table and
-written through a staging folder (see ``sources.tables``).  Each job works
+Changes are expressed as DataFrame functions of the current table and rewrite
+only the partitions they touch (see ``sources.tables``).  Each job works
 on a copy of the given enriched table in a fresh folder and returns the
 result.
 """
@@ -20,13 +20,14 @@ from logloom.sources.tables import (
     ENRICHED_COLUMNS,
     EVENT_KEY,
     LANDING_EVENT_KEY,
+    LOAD_COLUMN,
     PARTITION_COLUMN,
     copy_enriched,
-    event_month,
     read_enriched,
+    read_stored,
     read_table,
     replace_enriched,
-    table_bytes,
+    rewrite_touched,
     work_dir,
     write_enriched,
 )
@@ -115,57 +116,24 @@ def _located(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_logs(read_table(spark, data_dir, "log_landing"), read_table(spark, data_dir, "ip_ranges"))
 
 
-def _landing_bound(spark: SparkSession, data_dir: str) -> int:
-    """Number of landing rows, which bounds the enriched batch's keys."""
-    return read_table(spark, data_dir, "log_landing").count()
-
-
 def build_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the enriched table with a full enrichment of the landing table (run twice)."""
+    """Replace the enriched table with a full enrichment of the landing table."""
     _, target = _target_copy(spark, data_dir, "build")
-    for _ in range(2):
-        replace_enriched(spark, _located(spark, data_dir), target)
+    replace_enriched(spark, _located(spark, data_dir), target)
     return read_enriched(spark, target)
 
 
-def merge_insert(
-    spark: SparkSession,
-    source: DataFrame,
-    target: str,
-    null_safe: bool = False,
-    one_per_key: bool = False,
-    key_bound: int | None = None,
-) -> None:
-    """Insert-only merge of enriched ``source`` rows into the table at ``target``."""
-    source = source.withColumn(PARTITION_COLUMN, event_month(source))
-    new = merge.rows_to_insert(
-        source,
-        read_enriched(spark, target, with_month=True),
-        EVENT_KEY,
-        null_safe,
-        one_per_key,
-        key_bound,
-        table_bytes(spark, target),
-        partition=PARTITION_COLUMN,
-    )
-    write_enriched(new, target, "append", load_id=new_load_id())
-
-
 def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert enriched landing events whose key is not yet in the enriched table."""
     _, target = _target_copy(spark, data_dir, "merge")
-    merge_insert(spark, _located(spark, data_dir), target, key_bound=_landing_bound(spark, data_dir))
+    merge.insert_new(spark, _located(spark, data_dir), target, new_load_id())
     return read_enriched(spark, target)
 
 
 def merge_new_events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge with null-safe keys and one row per new key (run twice); rows per key after."""
+    """Merge with null-safe keys and one row per new key; rows per key after."""
     _, target = _target_copy(spark, data_dir, "merge-dedup")
-    for _ in range(2):
-        merge_insert(
-            spark, _located(spark, data_dir), target, null_safe=True, one_per_key=True,
-            key_bound=_landing_bound(spark, data_dir),
-        )
+    merge.insert_new(spark, _located(spark, data_dir), target, new_load_id(), null_safe=True, one_per_key=True)
     return read_enriched(spark, target).groupBy("gamer_name", "game_event_name", "game_event_utc").agg(
         F.count(F.lit(1)).alias("rows")
     )
@@ -180,9 +148,12 @@ def append_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_marker(spark: SparkSession, target: str, landing: DataFrame, marker: str) -> None:
     """Set ``ip_address`` to ``marker`` on rows whose event key occurs in ``landing``."""
-    current = read_enriched(spark, target)
-    updated = merge.update_matched(current, landing, EVENT_KEY, LANDING_EVENT_KEY, {"ip_address": F.lit(marker)})
-    replace_enriched(spark, updated, target)
+
+    def mark(rows: DataFrame) -> DataFrame:
+        return merge.update_matched(rows, landing, EVENT_KEY, LANDING_EVENT_KEY, {"ip_address": F.lit(marker)})
+
+    touched = merge.matched_rows(read_stored(spark, target), landing, EVENT_KEY, LANDING_EVENT_KEY)
+    rewrite_touched(spark, target, touched, mark)
 
 
 def merge_update_matched(spark: SparkSession, data_dir: str, marker: str = UPDATE_MARKER) -> DataFrame:
@@ -211,7 +182,7 @@ def delete_where(spark: SparkSession, target: str, gamer: str | None = None, dat
     if not conds:
         return
     pred = reduce(lambda a, b: a | b, conds)
-    replace_enriched(spark, merge.keep_unless(read_enriched(spark, target), pred), target)
+    rewrite_touched(spark, target, read_stored(spark, target).where(pred), lambda rows: merge.keep_unless(rows, pred))
 
 
 def delete_events(spark: SparkSession, data_dir: str, gamer: str | None = DELETE_GAMER, date: str | None = DELETE_DATE) -> DataFrame:
@@ -226,8 +197,7 @@ def unmatched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.unmatched_rows(
         _located(spark, data_dir),
         read_table(spark, data_dir, "enriched_logs"),
-        key_bound=_landing_bound(spark, data_dir),
-        target_bytes=table_bytes(spark, f"{data_dir.rstrip('/')}/enriched_logs.parquet"),
+        broadcast_keys=0,
     )
 
 
@@ -241,22 +211,42 @@ def matched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drop_repeated_rows(spark: SparkSession, target: str) -> None:
+    """Keep one of each set of equal rows in the enriched table, in the load with the smallest id."""
+
+    def first_loads(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*ENRICHED_COLUMNS, PARTITION_COLUMN).agg(F.min(LOAD_COLUMN).alias(LOAD_COLUMN))
+
+    stored = read_stored(spark, target)
+    groups = stored.groupBy(*ENRICHED_COLUMNS, PARTITION_COLUMN).agg(F.count("*").alias("n"), F.collect_set(LOAD_COLUMN).alias("loads"))
+    touched = groups.where("n > 1").select(PARTITION_COLUMN, F.explode("loads").alias(LOAD_COLUMN))
+    rewrite_touched(spark, target, touched, first_loads)
+
+
 def dedup_enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the enriched table with exact duplicate rows removed (run twice)."""
+    """Rewrite the enriched table with exact duplicate rows removed."""
     _, target = _target_copy(spark, data_dir, "dedup")
-    for _ in range(2):
-        replace_enriched(spark, read_enriched(spark, target).distinct(), target)
+    drop_repeated_rows(spark, target)
     return read_enriched(spark, target)
 
 
+def repair_labels(spark: SparkSession, target: str) -> None:
+    """Correct weekday and label in the enriched table where they do not follow the stored local time."""
+
+    def repaired(rows: DataFrame) -> DataFrame:
+        return quality.repair_time_labels(rows, keep=[PARTITION_COLUMN, LOAD_COLUMN])
+
+    touched = repaired(read_stored(spark, target)).where("changed")
+    rewrite_touched(spark, target, touched, lambda rows: repaired(rows).drop("changed"))
+
+
 def repair_time_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute weekday and label from local time, rewrite the table, flag changed rows."""
     work, target = _target_copy(spark, data_dir, "repair")
     result = f"{work}/repaired"
     quality.repair_time_labels(read_enriched(spark, target)).write.mode("errorifexists").parquet(result)
-    repaired = spark.read.parquet(result)
-    write_enriched(repaired.select(*ENRICHED_COLUMNS), target, "overwrite")
-    return repaired
+    repair_labels(spark, target)
+    return spark.read.parquet(result)
 
 
 KPI_TABLES = {

@@ -20,14 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logloom.operators import merge
 from logloom.operators.enrich import enrich_logs
-from logloom.sources.tables import (
-    LANDING_SCHEMA,
-    PARTITION_COLUMN,
-    event_month,
-    read_enriched,
-    table_bytes,
-    write_enriched,
-)
+from logloom.sources.tables import LANDING_SCHEMA
 from logloom.streaming import change_stream
 
 MERGE_PERIOD = "5 minutes"
@@ -44,28 +37,9 @@ def merge_batch(spark: SparkSession, ranges: DataFrame, target: str, consumer: s
     a replayed batch writes exactly the rows of its first attempt again.
     """
     tag = hashlib.sha1(consumer.encode()).hexdigest()[:8]
-    # The target only grows: once it is big enough for the broadcast probe,
-    # stop asking the file system for its size (a full listing) every batch.
-    size = {"bytes": 0}
-
-    def target_bytes() -> int:
-        if size["bytes"] < merge.PROBE_MIN_TARGET_BYTES:
-            size["bytes"] = table_bytes(spark, target)
-        return size["bytes"]
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        load_id = f"merge-{tag}-{batch_id}"
-        bound = rows.count()
-        enriched = enrich_logs(rows, ranges)
-        enriched = enriched.withColumn(PARTITION_COLUMN, event_month(enriched))
-        new = merge.rows_to_insert(
-            enriched,
-            read_enriched(spark, target, exclude_load=load_id, with_month=True),
-            key_bound=bound,
-            target_bytes=target_bytes(),
-            partition=PARTITION_COLUMN,
-        )
-        write_enriched(new, target, "overwrite", load_id=load_id, replace_load=True)
+        merge.insert_new(spark, enrich_logs(rows, ranges), target, f"merge-{tag}-{batch_id}")
 
     return handle
 

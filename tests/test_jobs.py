@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from logloom.operators import merge
 from logloom.plans import loading, maintenance
 from logloom.sources import loading as loads
-from logloom.sources.tables import ENRICHED_COLUMNS, LANDING_COLUMNS, read_enriched, work_dir
+from logloom.sources.tables import ENRICHED_COLUMNS, LANDING_COLUMNS, read_enriched, work_dir, write_enriched
 from tests.oracle import assert_same, duck, rows_of_spark
 
 CASES = [
@@ -32,13 +33,63 @@ def test_merge_twice_adds_only_null_key_rows(spark, odd):
     target = f"{work}/enriched"
     maintenance.copy_enriched(spark, spark.read.parquet(f"{odd}/enriched_logs.parquet"), target)
     source = maintenance._located(spark, odd)
-    maintenance.merge_insert(spark, source, target)
-    maintenance.merge_insert(spark, source, target)
+    merge.insert_new(spark, source, target, "first")
+    merge.insert_new(spark, source, target, "second")
     twice = read_enriched(spark, target)
     null_key = source.where(F.col("gamer_name").isNull() | F.col("game_event_utc").isNull() | F.col("game_event_name").isNull())
     assert twice.count() == once.count() + null_key.count()
 
 
+def stored_files(spark, target):
+    """Data files that hold rows, by partition."""
+    rows = spark.read.parquet(target).select("event_month", "load_id", "_metadata.file_path").distinct().collect()
+    files = {}
+    for month, load, path in rows:
+        files.setdefault((str(month), load), set()).add(path)
+    return files
+
+
+@pytest.fixture
+def two_loads(spark, odd):
+    """An enriched table with invented events of one gamer in a load of their own, and each of them twice."""
+    target = f"{work_dir(spark, 'two-loads')}/enriched"
+    table = spark.read.parquet(f"{odd}/enriched_logs.parquet").where("gamer_name is not null").distinct()
+    maintenance.copy_enriched(spark, table, target)
+    march = table.where("game_event_utc >= '2025-03-01' and game_event_utc < '2025-04-01'").limit(5)
+    write_enriched(march.withColumn("gamer_name", F.lit("invented")).union(march), target, "append", load_id="late")
+    return target
+
+
+def test_delete_rewrites_only_touched_partitions(spark, two_loads):
+    before, rows = stored_files(spark, two_loads), read_enriched(spark, two_loads).count()
+    maintenance.delete_where(spark, two_loads, gamer="invented")
+    after = stored_files(spark, two_loads)
+    assert {name for name in before if before[name] != after.get(name)} == {("2025-03-01", "late")}
+    assert read_enriched(spark, two_loads).count() == rows - 5
+
+
+def test_dedup_rewrites_only_touched_partitions_and_can_run_again(spark, two_loads):
+    maintenance.delete_where(spark, two_loads, gamer="invented")
+    before, rows = stored_files(spark, two_loads), read_enriched(spark, two_loads).count()
+    for _ in range(2):
+        maintenance.drop_repeated_rows(spark, two_loads)
+        after = stored_files(spark, two_loads)
+        # The later load held nothing but copies.
+        assert {name for name in before if before[name] != after.get(name)} == {("2025-03-01", "base"), ("2025-03-01", "late")}
+        assert ("2025-03-01", "late") not in after
+        assert read_enriched(spark, two_loads).count() == rows - 5
+
+
+def test_merge_of_one_load_can_run_again(spark, odd):
+    target = f"{work_dir(spark, 'merge-again')}/enriched"
+    maintenance.copy_enriched(spark, spark.read.parquet(f"{odd}/enriched_logs.parquet"), target)
+    source = maintenance._located(spark, odd)
+    merge.insert_new(spark, source, target, "one")
+    once = rows_of_spark(read_enriched(spark, target))
+    merge.insert_new(spark, source, target, "one")
+    assert rows_of_spark(read_enriched(spark, target)) == once
+
+
 def test_delete_keeps_unknown_and_leaves_no_empty_month(spark, odd):
     work = work_dir(spark, "delete")
     target = f"{work}/enriched"
@@ -132,12 +183,10 @@ def test_kpi_tables_counts(spark, sf001):
 
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_broadcast_probe_and_shuffled_anti_join_agree(spark, odd, null_safe):
-    from logloom.operators import merge
-
     source = maintenance._located(spark, odd)
     target = spark.read.parquet(f"{odd}/enriched_logs.parquet")
     probe = merge.unmatched_rows(source, target, null_safe=null_safe, key_bound=10)
-    plain = merge.unmatched_rows(source, target, null_safe=null_safe, target_bytes=0)
+    plain = merge.unmatched_rows(source, target, null_safe=null_safe, broadcast_keys=0)
     assert rows_of_spark(probe) == rows_of_spark(plain)
     assert "BroadcastExchange" in probe._jdf.queryExecution().executedPlan().toString()
 
@@ -160,7 +209,6 @@ def test_raw_load_after_unrecorded_write_does_not_reload(spark, sf001):
 
 
 def test_probe_prunes_target_months(spark, sf001):
-    from logloom.operators import merge
     from logloom.sources.tables import PARTITION_COLUMN, event_month
 
     work = work_dir(spark, "dpp")
