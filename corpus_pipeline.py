@@ -1,26 +1,36 @@
 """Prepare a corpus for language-model training, stage by stage.
 
-Each stage takes the documents that the previous one wrote.  Low-quality
-documents go first, then repeated passages, then near copies; personal data is
+Each stage takes the documents that the previous one wrote.  Low-quality and
+toxic documents go first, then repeated passages, then near copies; personal data is
 masked in what is left, and the result is packed into training sequences.
 """
 
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import linededup, neardup, packing, pii, quality
+from logloom.llm import linededup, neardup, packing, pii, quality, toxicity
 from logloom.llm.scratch import Scratch
-from logloom.sources.tables import read_table
+from logloom.sources.tables import read_table, table_exists
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts and that are not toxic.
+
+    What is toxic is learnt from the table ``labels``.  Where a folder has no
+    such table, a warning says so and toxic documents stay.
+    """
     kept = quality.score_quality(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    good = docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    if not table_exists(spark, f"{sf_dir.rstrip('/')}/labels.parquet"):
+        warnings.warn(f"no labels in {sf_dir!r}: toxic documents are kept", stacklevel=2)
+        return good
+    scorer = toxicity.learn(docs, read_table(spark, sf_dir, "labels"))
+    return toxicity.score_toxicity(good, scorer).where("toxicity < 0.5").select(docs.columns)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
