@@ -39,6 +39,10 @@ SIDE_NAMES = set(
     "menu modal nav navbar navigation newsletter notice pagination popup promo promotion related share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+COMMENT_NAMES = {"comment", "comments", "disqus"}
+# How firmly a section is set apart from its surroundings.  A form or a name
+# such as "has-sidebar" may also belong to a wrapper of the whole page.
+NOT_APART, FORM, PARTLY_NAMED, SIDE, COMMENTS = range(5)
 
 
 class Block(NamedTuple):
@@ -49,18 +53,69 @@ class Block(NamedTuple):
     aside: bool
 
 
-def _section(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether a section belongs to an article, and whether it is set apart from its surroundings."""
-    names = {part.lower() for groups in NAMED.findall(attributes) for part in NAME_PARTS.findall("".join(groups))}
-    # A header inside an article holds its headline.
-    header = (tag == "header" or "header" in names) and not in_article and tag not in ARTICLE_TAGS
-    return tag in ARTICLE_TAGS, tag in SIDE_TAGS or header or (bool(names & SIDE_NAMES) and tag not in ARTICLE_TAGS)
+class Section:
+    """An open or closed section; ``words`` and ``articles`` count what stands in it, ``around`` the articles it stands in."""
+
+    def __init__(self, tag: str, attributes: str, parent: Section | None) -> None:
+        self.tag, self.parent = tag, parent
+        self.around = parent.around + (parent.tag in ARTICLE_TAGS) if parent else 0
+        self.in_article = self.around > 0 or tag in ARTICLE_TAGS
+        self.apart = _apart(tag, attributes, self.around > 0)
+        self.words, self.articles = 0, int(tag in ARTICLE_TAGS)
+
+
+def _apart(tag: str, attributes: str, in_article: bool) -> int:
+    """How firmly a section's own tag and names set it apart."""
+    if tag in ARTICLE_TAGS:
+        return NOT_APART
+    found = FORM if tag == "form" else SIDE if tag in SIDE_TAGS or (tag == "header" and not in_article) else NOT_APART
+    for groups in NAMED.findall(attributes):
+        for name in "".join(groups).split():
+            parts = {part.lower() for part in NAME_PARTS.findall(name)}
+            # A header inside an article holds its headline.
+            side = parts & SIDE_NAMES or (parts & {"header"} if not in_article else set())
+            if side:
+                found = max(found, COMMENTS if side & COMMENT_NAMES else SIDE if side == parts else PARTLY_NAMED)
+    return found
+
+
+def _set_apart(sections: list[Section], words: int) -> dict[Section | None, bool]:
+    """Whether the text of each section is set apart, by itself or by what is around it.
+
+    A form or a partly matching name does not set apart what holds most of the
+    page's ``words`` and has no article beside it.  An article in a side section counts
+    as article, unless it is a reader comment or, like a teaser, stands beside
+    an article outside such sections.
+    """
+    for section in reversed(sections):
+        if section.parent:
+            section.parent.words += section.words
+            section.parent.articles += section.articles
+    articles = sum(section.articles for section in sections if not section.parent)
+    for section in sections:
+        if section.apart in (FORM, PARTLY_NAMED) and 2 * section.words > words and section.articles + section.around == articles:
+            section.apart = NOT_APART
+
+    def inherited(least_clear: int) -> dict[Section | None, int]:
+        levels: dict[Section | None, int] = {None: NOT_APART}
+        for section in sections:
+            above = levels[section.parent]
+            if section.tag == "main" or (section.tag == "article" and above <= least_clear):
+                above = NOT_APART
+            levels[section] = max(above, section.apart)
+        return levels
+
+    levels = inherited(FORM)
+    if articles and all(levels[section] for section in sections if section.tag in ARTICLE_TAGS):
+        levels = inherited(SIDE)
+    return {section: level > NOT_APART for section, level in levels.items()}
 
 
 def text_blocks(page: str) -> list[Block]:
     """The page's non-empty text blocks in order, with white space collapsed and character references decoded."""
-    blocks: list[Block] = []
-    sections: list[tuple[str, bool, bool]] = []  # tag, within an article, within something set apart
+    blocks: list[tuple[str, int, float, Section | None]] = []
+    sections: list[Section] = []
+    inner: Section | None = None
     pieces: list[str] = []
     linked: list[str] = []
     in_link, at = False, 0
@@ -75,9 +130,10 @@ def text_blocks(page: str) -> list[Block]:
     def end_block() -> None:
         words = "".join(pieces).split()
         if words:
-            _, in_article, aside = sections[-1] if sections else ("", False, False)
             share = len("".join(linked).split()) / len(words)
-            blocks.append(Block(" ".join(words), len(words), min(share, 1.0), in_article, aside))
+            blocks.append((" ".join(words), len(words), min(share, 1.0), inner))
+            if inner:
+                inner.words += len(words)
         pieces.clear()
         linked.clear()
 
@@ -101,15 +157,18 @@ def text_blocks(page: str) -> list[Block]:
             end_block()
         if tag in SECTIONS:
             if not closing:
-                _, in_article, aside = sections[-1] if sections else ("", False, False)
-                article, apart = _section(tag, attributes, in_article)
-                sections.append((tag, in_article or article, aside or apart))
-            elif any(open_tag == tag for open_tag, _, _ in sections):
-                while sections.pop()[0] != tag:
-                    pass
+                inner = Section(tag, attributes, inner)
+                sections.append(inner)
+            else:
+                opened = inner
+                while opened and opened.tag != tag:
+                    opened = opened.parent
+                if opened:
+                    inner = opened.parent
     add(page[at:])
     end_block()
-    return blocks
+    apart = _set_apart(sections, sum(words for _, words, _, _ in blocks))
+    return [Block(text, words, share, bool(within and within.in_article), apart[within]) for text, words, share, within in blocks]
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:

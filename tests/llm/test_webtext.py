@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from logloom.llm import webtext
@@ -28,6 +29,26 @@ def test_pages_without_article_tags():
     assert webtext.main_text(page) == f"{PROSE}\n{PROSE}"
 
 
+@pytest.mark.parametrize("wrapper", ["form id=aspnetForm", "div class='has-sidebar'", "div class='content-sidebar-wrap'"])
+@pytest.mark.parametrize("article", ["article", "main", "div"])
+def test_wrappers_of_the_whole_page(wrapper, article):
+    aside = f"<div class=sidebar><p>{PROSE}</p></div>"
+    page = f"<{wrapper}><{article}><p>{PROSE}</p><p>{PROSE}</p></{article}>{aside}</{wrapper.split()[0]}><footer>{PROSE}</footer>"
+    assert webtext.main_text(page) == f"{PROSE}\n{PROSE}"
+
+
+def test_wrapper_within_the_main_element():
+    assert webtext.main_text(f"<main><div class=has-sidebar><p>{PROSE}</p><p>{PROSE}</p></div></main>") == f"{PROSE}\n{PROSE}"
+
+
+def test_articles_in_side_sections():
+    article, long = f"<article><p>{PROSE}</p></article>", f"<p>{PROSE}</p>" * 5
+    assert webtext.main_text(f"<div class=widget>{article}</div><footer>{long}</footer>") == PROSE
+    assert webtext.main_text(f"<form>{article}</form>{article}") == f"{PROSE}\n{PROSE}"
+    # Teasers and reader comments are often articles of their own.
+    assert webtext.main_text(f"{article}<div class=related-posts>{article * 3}</div><div class=comments>{article * 9}</div>") == PROSE
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "a"), (2, "", "b"), (3, "<p", "c"), (4, "<article>x</article>" , "d"), (4, "<article>x</article>", "d"), (None, "<a 'b" * 50, "e")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
