@@ -21,11 +21,13 @@ from logloom.sources.tables import read_table, table_exists
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts and that are not toxic.
 
+    Each row is judged by its own text, also when its id is null or repeated.
     What is toxic is learnt from the table ``labels``.  Where a folder has no
     such table, a warning says so and toxic documents stay.
     """
-    kept = quality.score_quality(docs).where("kept").select("doc_id").distinct()
-    good = docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    # The whole row serves as the id, so it comes back with its verdict.
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    good = quality.score_quality(rows, id_column="row").where("kept").select("row.*")
     if not table_exists(spark, f"{sf_dir.rstrip('/')}/labels.parquet"):
         warnings.warn(f"no labels in {sf_dir!r}: toxic documents are kept", stacklevel=2)
         return good

@@ -177,7 +177,9 @@ def score_quality(
     weights = np.zeros(FEATURES)
     if len(patterns):
         belief = fit_labellers(patterns["pattern"].to_numpy(), patterns["count"].to_numpy())
-        sample = worded.orderBy(F.xxhash64("id"), "pattern").limit(training_texts).select("pattern", "indices", "shares").toPandas()
+        # The id can be a whole row, so only its hash is sorted.
+        hashed = worded.select(F.xxhash64("id").alias("place"), "pattern", "indices", "shares")
+        sample = hashed.orderBy("place", "pattern").limit(training_texts).toPandas()
         labels = belief[np.searchsorted(patterns["pattern"].to_numpy(), sample["pattern"].to_numpy())]
         weights = fit_scorer(dense(list(sample["indices"]), list(sample["shares"])), labels)
 

@@ -14,6 +14,17 @@ def test_stages_on_stored_documents(spark):
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
 
 
+def test_quality_is_judged_row_by_row(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    good = "The ferry leaves at nine and returns before dark, unless the wind turns to the north. " * 5
+    # Made up for the test: symbols and capitals in place of a damaged text.
+    bad = "#### @@@@ XX%% ~~~~ $$$$ 0000 " * 20
+    added = [(None, good, "en", "added", 0), (-1, good, "en", "added", 0), (-1, bad, "en", "added", 0), (None, bad, "en", "added", 0)]
+    kept = corpus_pipeline.keep_good_quality(spark, docs.union(spark.createDataFrame(added, docs.schema)), folder)
+    assert sorted((r.doc_id or 0, r.text) for r in kept.where("source = 'added'").collect()) == [(-1, good), (0, good)]
+
+
 def test_stages_accept_odd_and_empty_documents(spark):
     docs = spark.createDataFrame(
         [(None, None, None, None, None), (1, "", "en", "a", 0), (2, "a good line of the text", None, "b", None)],
