@@ -7,7 +7,8 @@ rarely do.  Branches that are still large split again by further tokens.
 Small nodes are compared exhaustively.  Independent trees repeat this, which
 brings the share of pairs that never meet close to zero: a pair at similarity
 0.8 misses one unsplit branch with probability 0.2, and ten of them with
-probability 1e-7.
+probability 1e-7.  Sketches that differ too much by chance lose a few pairs in a
+million more, see ``SLACK``.
 
 Sketches only propose pairs.  A link counts after the full shingle sets agree.
 """
@@ -36,9 +37,10 @@ LEVELS = 3
 # Rows with sketches, and bytes of whole shingle sets, that one task holds at a time.
 SKETCH_ROWS = 20_000
 SET_BYTES = 32 << 20
-# A pair whose sketches agree in fewer places is not compared further.  At a
-# similarity equal to the threshold, the chance to fall below is under 0.1 %.
-SLACK = 3.3 * (0.8 * 0.2 / SKETCH) ** 0.5
+# A pair whose sketches agree in fewer places is not compared further: 36 of 64
+# at a threshold of 0.8.  All trees share the sketch, so none brings such a pair
+# back.  At a similarity equal to the threshold, about 4 in a million fall below.
+SLACK = 4.8 * (0.8 * 0.2 / SKETCH) ** 0.5
 
 _ORDERS = np.random.default_rng(11).integers(1, 2**63, SKETCH, dtype=np.uint64) | np.uint64(1)
 

@@ -63,6 +63,18 @@ def test_a_large_group_of_near_copies_stays_whole(spark, documents, rng):
     assert {r.doc_id: r.component_id for r in found} == plain_groups(rows, 4, 80)
 
 
+def test_similar_texts_with_unlike_sketches(spark, documents, rng):
+    """About one in a thousand pairs at the threshold agrees in 40 places of the sketch or fewer."""
+    while True:
+        words = [f"w{rng.randrange(10**9)}" for _ in range(100)]
+        texts = [" ".join(words[:90]), " ".join(words[:80] + words[90:])]
+        one, other = (neardup.sketch(shingle_set(text, 1)) for text in texts)
+        if (one == other).sum() <= 40:
+            break
+    found = neardup.near_duplicates(documents(enumerate(texts)), width=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {0: 0, 1: 0}
+
+
 def test_odd_rows(spark, documents):
     docs = documents([(5, None), (6, ""), (7, " \n"), (8, "one"), (9, "ONE"), (9, "ONE"), (None, "one")])
     found = {tuple(r) for r in neardup.near_duplicates(docs).collect()}
