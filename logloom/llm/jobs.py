@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import bpe, covertree, linededup, neardup, packing, pii, quality, sharding, topk, webtext
+from logloom.llm import bpe, covertree, decontamination, lexsearch, linededup, neardup, packing, pii, quality, sharding, topk, webtext
 from logloom.sources.tables import read_table
 
 
@@ -85,3 +85,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return webtext.extract_main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is text of the benchmark, in windows of ten words, and a digest of the items found."""
+    found = decontamination.find_benchmark_text(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    n_items, digest = F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", n_items, digest, (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexsearch.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=50)
