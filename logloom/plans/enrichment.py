@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from logloom.operators import quality
 from logloom.operators.enrich import RANGE_COLUMNS, enrich_logs as _enrich, locate
+from logloom.operators.locations import infer_locations
+from logloom.sources import stage
 from logloom.sources.tables import read_table
 
 
-
 def duckdb_ip_int(col: str) -> str:
     """DuckDB expression for the integer value of a valid IPv4 text, else NULL."""
     parts = [f"TRY_CAST(split_part({col}, '.', {i}) AS BIGINT)" for i in range(1, 5)]
@@ -142,3 +143,16 @@ def validate_ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load date, how many landing rows arrived more than a day after their event."""
     return quality.arrival_lag(read_table(spark, data_dir, "log_landing"))
+
+
+def infer_missing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places for staged events without an address, from the same gamer's nearest located event."""
+    typed = stage.typed_logs(read_table(spark, data_dir, "log_documents")).where("ip_address is null")
+    events = typed.select(
+        "file_name",
+        "file_row",
+        F.col("user_login").alias("gamer_name"),
+        F.col("user_event").alias("game_event_name"),
+        F.col("datetime_iso8601").alias("game_event_utc"),
+    )
+    return infer_locations(events, read_table(spark, data_dir, "enriched_logs"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.operators import filters, kpis, quality, sessions
+from logloom.operators import accounts, filters, kpis, quality, segments, sessions
 from logloom.sources.tables import read_table
 
 # DuckDB statements used by the tests as independent specifications.
@@ -267,3 +267,13 @@ GROUP BY cohort_month, month, cohort_size
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly retention of gamers by the month in which they first played."""
     return kpis.retention_cohorts(_enriched(spark, data_dir))
+
+
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of gamers connected by shared addresses."""
+    return accounts.linked_accounts(_enriched(spark, data_dir))
+
+
+def gamer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four behaviour segments of gamers, for customer analysis."""
+    return segments.gamer_segments(_enriched(spark, data_dir)).select("gamer_name", *segments.FIGURES, "segment")
