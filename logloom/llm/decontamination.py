@@ -20,7 +20,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.scratch import Scratch, tasks_for
+from logloom.sources.scratch import Scratch, tasks_for
 
 # Digits, lower-case a-z and everything outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.llm.scratch import Scratch, tasks_for
+from logloom.sources.scratch import Scratch, tasks_for
 
 SKETCH_PLACES = 1_024
 # Queries are collected and sent to the tasks in blocks of about this size.

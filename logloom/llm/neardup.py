@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.components import components
-from logloom.llm.scratch import Scratch, tasks_for
+from logloom.operators.components import components
+from logloom.sources.scratch import Scratch, tasks_for
 from logloom.llm.shingles import shingle_set
 
 SKETCH = 64

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logloom.llm.scratch import Scratch, tasks_for
+from logloom.sources.scratch import Scratch, tasks_for
 
 GROUP_ITEMS = 200_000
 # Groups that one merge joins, and sequences that each of them hands on.

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.llm.scratch import Scratch, tasks_for
+from logloom.sources.scratch import Scratch, tasks_for
 from logloom.llm.vectors import usable
 
 PIVOTS = 16
