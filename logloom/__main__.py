@@ -6,16 +6,21 @@
 ``enrich_logs`` or ``kpi_engagement``).  With ``--output`` the result is
 written as Parquet; otherwise ``--show`` rows are printed.
 
-Three commands work on real files and tables in place:
+These commands work on real files and tables in place:
 
     python -m logloom files --stage PATH
     python -m logloom ingest --stage PATH --landing PATH --quarantine PATH --checkpoint PATH [--feed NAME] [--once]
     python -m logloom merge --landing PATH --ranges PATH --target PATH --consumer PATH [--every PERIOD] [--once]
+    python -m logloom refresh --stage PATH --landing PATH --quarantine PATH --checkpoint PATH --consumer PATH --ranges PATH --target PATH [--every PERIOD] [--once]
+    python -m logloom compact-landing --landing PATH [--consumer PATH ...]
+    python -m logloom compact-enriched --target PATH
 
 ``files`` lists a stage from its metadata.  ``ingest`` loads staged files into
 the landing table as they arrive, and ``merge`` enriches landed rows and adds
-unseen events to the target table.  Both run until stopped, or with ``--once``
-until the backlog is done, and resume from their checkpoint or consumer folder.
+unseen events to the target table; ``refresh`` does both at once.  They run
+until stopped, or with ``--once`` until the backlog is done, and resume from
+their checkpoint or consumer folder.  The last two merge small data files; name
+every consumer of the landing table.
 """
 
 from __future__ import annotations
@@ -26,14 +31,14 @@ import sys
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-from logloom.plans import documents, enrichment, loading, maintenance, reports
-from logloom.sources import stage
+from logloom.plans import corrections, documents, enrichment, loading, maintenance, reports
+from logloom.sources import compaction, stage
 from logloom.sources.loading import create_landing
 from logloom.sources.tables import ENRICHED_SCHEMA, LANDING_SCHEMA, copy_enriched, table_exists
-from logloom.streaming import ingest
+from logloom.streaming import ingest, refresh
 from logloom.streaming import merge as stream_merge
 
-PLAN_MODULES = (enrichment, reports, documents, loading, maintenance)
+PLAN_MODULES = (enrichment, reports, documents, loading, maintenance, corrections)
 
 # Settings that suit these jobs on a cluster; a submitting user's own
 # configuration takes precedence.
@@ -69,21 +74,29 @@ def list_stage(args: argparse.Namespace) -> None:
     files.orderBy("file_name").show(args.show, truncate=False)
 
 
+def start_landing(spark: SparkSession, path: str) -> None:
+    if not table_exists(spark, path):
+        create_landing(spark, spark.createDataFrame([], LANDING_SCHEMA), path)
+
+
 def ingest_files(args: argparse.Namespace) -> None:
     spark = session("ingest")
-    if not table_exists(spark, args.landing):
-        create_landing(spark, spark.createDataFrame([], LANDING_SCHEMA), args.landing)
+    start_landing(spark, args.landing)
     trigger = {"availableNow": True} if args.once else None
     ingest.start_ingest(
         spark, args.stage, args.landing, args.quarantine, args.checkpoint, args.feed, trigger
     ).awaitTermination()
 
 
+def create_target(spark: SparkSession, path: str) -> None:
+    if not table_exists(spark, path):
+        copy_enriched(spark, spark.createDataFrame([], ENRICHED_SCHEMA), path)
+
+
 def merge_landed(args: argparse.Namespace) -> None:
     spark = session("merge")
     ranges = spark.read.parquet(args.ranges)
-    if not table_exists(spark, args.target):
-        copy_enriched(spark, spark.createDataFrame([], ENRICHED_SCHEMA), args.target)
+    create_target(spark, args.target)
     if args.once:
         stream_merge.catch_up(spark, args.landing, args.consumer, ranges, args.target)
     else:
@@ -92,11 +105,35 @@ def merge_landed(args: argparse.Namespace) -> None:
         ).awaitTermination()
 
 
+def refresh_tables(args: argparse.Namespace) -> None:
+    spark = session("refresh")
+    start_landing(spark, args.landing)
+    create_target(spark, args.target)
+    paths = [spark, args.stage, args.landing, args.quarantine, args.checkpoint, args.consumer, spark.read.parquet(args.ranges), args.target]
+    if args.once:
+        refresh.refresh_now(*paths)
+    else:
+        refresh.start_refresh(*paths, merge_every=args.every)
+        spark.streams.awaitAnyTermination()
+
+
+def compact_landing_table(args: argparse.Namespace) -> None:
+    merged = compaction.compact_landing(session("compact"), args.landing, args.consumer)
+    print(f"merged into {merged}" if merged else "nothing to merge")
+
+
+def compact_enriched_table(args: argparse.Namespace) -> None:
+    print(f"partitions merged: {compaction.compact_enriched(session('compact'), args.target)}")
+
+
 # Each command with the paths it needs.
 COMMANDS = {
     "files": (list_stage, ["stage"]),
     "ingest": (ingest_files, ["stage", "landing", "quarantine", "checkpoint"]),
     "merge": (merge_landed, ["landing", "ranges", "target", "consumer"]),
+    "refresh": (refresh_tables, ["stage", "landing", "quarantine", "checkpoint", "consumer", "ranges", "target"]),
+    "compact-landing": (compact_landing_table, ["landing"]),
+    "compact-enriched": (compact_enriched_table, ["target"]),
 }
 
 
@@ -107,11 +144,13 @@ def run_command(name: str, argv: list[str]) -> None:
         parser.add_argument(f"--{path}", required=True)
     if name == "files":
         parser.add_argument("--show", type=int, default=1000)
-    else:
+    elif not name.startswith("compact"):
         parser.add_argument("--once", action="store_true")
+    if name == "compact-landing":
+        parser.add_argument("--consumer", action="append", default=[])
     if name == "ingest":
         parser.add_argument("--feed", default="pipeline")
-    if name == "merge":
+    if name in ("merge", "refresh"):
         parser.add_argument("--every", default=stream_merge.MERGE_PERIOD)
     command(parser.parse_args(argv))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.localtime import day_name, time_of_day_label
+from logloom.operators.enrich import join_time_of_day
 from logloom.operators.sessions import login_sessions
 
 
@@ -206,6 +207,16 @@ def group_listagg(df: DataFrame, keys: list[str], column: str, sep: str = ",") -
     )
 
 
+def label_hours(lookup: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per time-of-day label of ``lookup`` (``hour, tod_name``): its hours as a text and the events in them.
+
+    Events count by their stored local time, not by their stored label.
+    """
+    hours = group_listagg(lookup, ["tod_name"], "hour").withColumnRenamed("hour_list", "hours")
+    events = join_time_of_day(enriched.select("game_event_ltz"), "game_event_ltz", lookup).groupBy("tod_name").agg(F.count("*").alias("events"))
+    return hours.join(events, "tod_name", "left").select("tod_name", "hours", F.coalesce("events", F.lit(0)).cast("long").alias("events"))
+
+
 def _hour_floor(ts):
     t = F.col(ts) if isinstance(ts, str) else ts
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

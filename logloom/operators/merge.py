@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.sources.rewrite import finish_rewrites
 from logloom.sources.tables import (
     EVENT_KEY,
     PARTITION_COLUMN,
@@ -141,6 +142,7 @@ def insert_new(
     compares with the table without that load and replaces its rows, so a
     replay adds nothing.
     """
+    finish_rewrites(spark, target)
     folder = work_dir(spark, "batch")
     batch = batch.withColumn(PARTITION_COLUMN, event_month(batch))
     batch.write.parquet(folder)

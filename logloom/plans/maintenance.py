@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from logloom.operators import kpis, merge, quality
 from logloom.operators.enrich import enrich_logs
 from logloom.sources.loading import new_load_id
+from logloom.sources.rewrite import finish_rewrites, replace_enriched, rewrite_touched
 from logloom.sources.tables import (
     ENRICHED_COLUMNS,
     EVENT_KEY,
@@ -26,8 +27,6 @@ from logloom.sources.tables import (
     read_enriched,
     read_stored,
     read_table,
-    replace_enriched,
-    rewrite_touched,
     work_dir,
     write_enriched,
 )
@@ -148,6 +147,7 @@ def append_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_marker(spark: SparkSession, target: str, landing: DataFrame, marker: str) -> None:
     """Set ``ip_address`` to ``marker`` on rows whose event key occurs in ``landing``."""
+    finish_rewrites(spark, target)
 
     def mark(rows: DataFrame) -> DataFrame:
         return merge.update_matched(rows, landing, EVENT_KEY, LANDING_EVENT_KEY, {"ip_address": F.lit(marker)})
@@ -174,6 +174,7 @@ def table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_where(spark: SparkSession, target: str, gamer: str | None = None, date: str | None = None) -> None:
     """Delete rows of gamer ``gamer`` or UTC date ``date``; unknown conditions keep the row."""
+    finish_rewrites(spark, target)
     conds = []
     if gamer is not None:
         conds.append(F.col("gamer_name") == F.lit(gamer))
@@ -213,6 +214,7 @@ def matched_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_repeated_rows(spark: SparkSession, target: str) -> None:
     """Keep one of each set of equal rows in the enriched table, in the load with the smallest id."""
+    finish_rewrites(spark, target)
 
     def first_loads(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*ENRICHED_COLUMNS, PARTITION_COLUMN).agg(F.min(LOAD_COLUMN).alias(LOAD_COLUMN))
@@ -232,6 +234,7 @@ def dedup_enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_labels(spark: SparkSession, target: str) -> None:
     """Correct weekday and label in the enriched table where they do not follow the stored local time."""
+    finish_rewrites(spark, target)
 
     def repaired(rows: DataFrame) -> DataFrame:
         return quality.repair_time_labels(rows, keep=[PARTITION_COLUMN, LOAD_COLUMN])

@@ -26,6 +26,7 @@ from logloom.functions.documents import is_json_object, parse_document
 from logloom.functions.once import with_columns_once
 from logloom.operators.quality import line_problems
 from logloom.sources import stage
+from logloom.sources.rewrite import finish_rewrites
 from logloom.sources.tables import (
     LANDING_COLUMNS,
     LANDING_SCHEMA,
@@ -199,6 +200,14 @@ def loaded_landing_files(spark: SparkSession, landing_path: str) -> DataFrame:
     return _loaded_names(spark, landing_path, loaded_files_path(landing_path), LANDING_SCHEMA, "log_file_name")
 
 
+def copy_history(spark: SparkSession, landing_path: str, load_ids: list[str], new_id: str) -> None:
+    """Record the files of ``load_ids`` under ``new_id`` as well, for a load that takes their place."""
+    loaded_landing_files(spark, landing_path)  # also records loads that have no history yet
+    history = loaded_files_path(landing_path)
+    rows = spark.read.schema(LOADED_FILES_SCHEMA).parquet(history).where(F.col("load_id").isin(load_ids))
+    _record_files(rows, history, new_id)
+
+
 def load_landing(
     spark: SparkSession,
     lines: DataFrame,
@@ -217,6 +226,7 @@ def load_landing(
     are not JSON objects are quarantined, not loaded; with ``on_bad="raise"``
     they make the load fail before anything is written.
     """
+    finish_rewrites(spark, landing_path)
     _empty_stopped_loads(spark, landing_path, loaded_files_path(landing_path), quarantine_path, LANDING_SCHEMA)
     todo = unloaded_lines(stage.in_feeds(lines, [feed]), loaded_landing_files(spark, landing_path))
     if todo.isEmpty():

@@ -7,17 +7,14 @@ column again.  Months rather than days keep the file count low: late events
 arrive up to months after they happened, so an incremental batch touches many
 days but few months.
 
-Parquet folders have no transactions.  A rewrite therefore writes the new
-content to a staging folder first and replaces the target from there, so the
-old table is never read while it is being overwritten.  This assumes a single
-writer per table.
+Parquet folders have no transactions; ``sources.rewrite`` replaces rows in a
+way that survives a stop.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -212,56 +209,11 @@ def event_month(df: DataFrame) -> Column:
     return F.trunc(F.to_date(df["game_event_utc"]), "month")
 
 
-def replace_enriched(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Replace the enriched table at ``path`` with ``df`` through a staging copy.
-
-    ``df`` may read the table it replaces: it is fully written to the staging
-    folder before the target is touched, and the staging copy is removed only
-    after the replace succeeded.
-    """
-    staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
-    write_enriched(df, staging, "errorifexists")
-    write_enriched(read_enriched(spark, staging), path, "overwrite")
-    remove_own_folder(spark, staging)
-
-
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The enriched rows at ``path`` with the partition columns ``event_month`` and ``load_id``."""
     return spark.read.schema(f"{ENRICHED_SCHEMA}, {PARTITION_COLUMN} date, {LOAD_COLUMN} string").parquet(path)
 
 
-def rewrite_touched(spark: SparkSession, path: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-    """Apply ``change`` to the enriched table, writing only the partitions named in ``touched``.
-
-    ``touched`` has the partition columns and one or more rows for each
-    partition to rewrite.  ``change`` gets rows as ``read_stored`` returns them
-    and must leave their partition columns alone.  The files of all other
-    partitions stay as they are.  A month that keeps no row disappears, for
-    which the whole table is rewritten.
-    """
-
-    def partitions(rows: DataFrame) -> set[tuple]:
-        return {tuple(r) for r in rows.select(PARTITION_COLUMN, LOAD_COLUMN).distinct().collect()}
-
-    names = partitions(touched)
-    if not names:
-        return
-    stored = read_stored(spark, path)
-    # A condition on partition columns alone: Spark lists and reads only these folders.
-    name = F.concat_ws("/", F.coalesce(F.col(PARTITION_COLUMN).cast("string"), F.lit("")), LOAD_COLUMN)
-    changed = change(stored.where(name.isin([f"{month or ''}/{load}" for month, load in names])))
-    emptied = names - partitions(changed)
-    if emptied and {month for month, _ in emptied} - {month for month, _ in partitions(stored) - emptied}:
-        replace_enriched(spark, change(stored), path)
-        return
-    # Dynamic overwrite writes aside and swaps folders at the end, so the rows can come from the same table.
-    writer = changed.hint("rebalance", PARTITION_COLUMN, LOAD_COLUMN).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN, LOAD_COLUMN).parquet(path)
-    for month, load in emptied:
-        folder = f"{path.rstrip('/')}/{PARTITION_COLUMN}={month or NULL_PARTITION}/{LOAD_COLUMN}={load}"
-        spark.createDataFrame([], ENRICHED_SCHEMA).write.mode("overwrite").parquet(folder)
-
-
 def copy_enriched(spark: SparkSession, source: DataFrame, path: str) -> None:
     """Create a new enriched table at ``path``; fail if it already exists."""
     write_enriched(source, path, "errorifexists")

@@ -17,7 +17,8 @@ consumed (``consumed/batch_id=<n>``, one row per file):
   ones in a batch query, so reading never advances the consumer.
 
 Only inserts are tracked.  Tables must be written by appending new files
-(rewriting a file in place is not seen).
+(rewriting a file in place is not seen).  ``sources.compaction`` may merge
+files that a consumer has received; it tells the consumer to skip the new ones.
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logloom.sources.rewrite import data_files
 from logloom.sources.tables import broadcast_if_small, table_exists
 
 FILE = "_source_file"
 CONSUMED_SCHEMA = "file_path string, batch_id long"
+SKIPPED_SCHEMA = "load_id string"
 
 # File lists up to this many rows are broadcast to anti joins.
 FILE_LIST_BROADCAST_ROWS = 1_000_000
@@ -44,6 +47,10 @@ def _consumed_path(consumer: str) -> str:
     return f"{consumer.rstrip('/')}/consumed"
 
 
+def _skipped_path(consumer: str) -> str:
+    return f"{consumer.rstrip('/')}/skipped"
+
+
 def _checkpoint(consumer: str) -> str:
     return f"{consumer.rstrip('/')}/checkpoint"
 
@@ -85,7 +92,7 @@ def _run(
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         if _batch_recorded(spark, consumer, batch_id):
             return
-        on_batch(batch, batch_id)
+        on_batch(_unskipped(spark, consumer, batch, FILE), batch_id)
         _record(batch, consumer, batch_id)
 
     return (
@@ -97,9 +104,13 @@ def _run(
     )
 
 
+def consumer_exists(spark: SparkSession, consumer: str) -> bool:
+    return table_exists(spark, _checkpoint(consumer))
+
+
 def create_consumer(spark: SparkSession, table: str, schema: str, consumer: str) -> None:
     """Start a consumer at the table's current end: existing rows are never delivered."""
-    if table_exists(spark, _checkpoint(consumer)):
+    if consumer_exists(spark, consumer):
         raise FileExistsError(f"consumer already exists: {consumer}")
     q = _run(spark, table, schema, consumer, lambda batch, batch_id: None, {"availableNow": True})
     q.awaitTermination()
@@ -133,12 +144,26 @@ def consume(
 PENDING_FILES_BY_NAME = 100_000
 
 
-def pending_files(spark: SparkSession, table: str, schema: str, consumer: str) -> DataFrame:
-    """Data files of ``table`` the consumer has not consumed (column ``file_path``).
+def skip_load(spark: SparkSession, consumer: str, load_id: str) -> None:
+    """Tell a consumer that the files in the folder ``load_id=<load_id>`` hold only rows it has received."""
+    spark.createDataFrame([(load_id,)], SKIPPED_SCHEMA).write.mode("append").parquet(_skipped_path(consumer))
+
+
+def _unskipped(spark: SparkSession, consumer: str, files: DataFrame, path: str) -> DataFrame:
+    """Rows of ``files`` whose file, named in the column ``path``, is in no skipped load."""
+    if not table_exists(spark, _skipped_path(consumer)):
+        return files
+    # One name per compaction of the table.
+    names = [row.load_id for row in spark.read.schema(SKIPPED_SCHEMA).parquet(_skipped_path(consumer)).collect()]
+    return files.where(~F.regexp_extract(path, "/load_id=([^/]+)/", 1).isin(names))
+
 
-    Only file metadata is selected, so no data column is decoded.
+def pending_files(spark: SparkSession, table: str, consumer: str) -> DataFrame:
+    """Data files of ``table`` that the consumer has not consumed (column ``file_path``), found by listing them.
+
+    Files without rows stay in this list, since no batch ever delivers a row of theirs.
     """
-    files = spark.read.schema(schema).parquet(table).select(F.col("_metadata.file_path").alias("file_path")).distinct()
+    files = _unskipped(spark, consumer, data_files(spark, table).select("file_path"), "file_path")
     done = broadcast_if_small(consumed_files(spark, consumer).select("file_path"), FILE_LIST_BROADCAST_ROWS)
     return files.join(done, "file_path", "left_anti")
 
@@ -146,14 +171,13 @@ def pending_files(spark: SparkSession, table: str, schema: str, consumer: str) -
 def peek(spark: SparkSession, table: str, schema: str, consumer: str) -> DataFrame:
     """The rows the consumer has pending, without consuming them.
 
-    The pending files are found from file metadata and then read by name (a
-    filter on ``_metadata.file_path`` prunes whole files), so consumed data is
-    not read.  A backlog of more than ``PENDING_FILES_BY_NAME`` files is
-    anti-joined instead.
+    The pending files are read by name (a filter on ``_metadata.file_path``
+    prunes whole files), so consumed data is not read.  A backlog of more than
+    ``PENDING_FILES_BY_NAME`` files is anti-joined instead.
     """
     columns = [f.name for f in spark.createDataFrame([], schema).schema.fields]
     rows = spark.read.schema(schema).parquet(table)
-    pending = pending_files(spark, table, schema, consumer)
+    pending = pending_files(spark, table, consumer)
     names = [r.file_path for r in pending.limit(PENDING_FILES_BY_NAME + 1).collect()]
     if len(names) <= PENDING_FILES_BY_NAME:
         return rows.where(F.col("_metadata.file_path").isin(names)).select(*columns)
@@ -162,5 +186,18 @@ def peek(spark: SparkSession, table: str, schema: str, consumer: str) -> DataFra
 
 
 def has_data(spark: SparkSession, table: str, schema: str, consumer: str) -> bool:
-    """True when the consumer has anything pending; reads file metadata only."""
-    return not pending_files(spark, table, schema, consumer).isEmpty()
+    """True when the consumer has a row pending; reads pending files only, up to their first row."""
+    return not peek(spark, table, schema, consumer).isEmpty()
+
+
+def pending_loads(spark: SparkSession, table: str, schema: str, consumer: str) -> set[str]:
+    """Ids of the loads (``load_id=...`` folders) with a row that the consumer has pending."""
+    return {row[0] for row in peek(spark, table, schema, consumer).select("load_id").distinct().collect()}
+
+
+def with_pending(spark: SparkSession, table: str, schema: str, consumer: str) -> DataFrame:
+    """Every row of ``table`` with the column ``pending``: whether the consumer would still receive it."""
+    columns = [f.name for f in spark.createDataFrame([], schema).schema.fields]
+    rows = spark.read.schema(schema).parquet(table).withColumn(FILE, F.col("_metadata.file_path"))
+    waiting = pending_files(spark, table, consumer).select(F.col("file_path").alias(FILE), F.lit(True).alias("pending"))
+    return rows.join(waiting, FILE, "left").select(*columns, F.coalesce("pending", F.lit(False)).alias("pending"))
