@@ -24,14 +24,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.llm.shingles import shingle_set
 from logloom.operators.components import components
 from logloom.sources.scratch import Scratch, tasks_for
-from logloom.llm.shingles import shingle_set
+from logloom.sources.tables import broadcast_if_small
 
 SKETCH = 64
 TREES = 10
 # Largest node that is compared exhaustively.
 NODE_LIMIT = 4000
+# Sketches of large nodes' pivots up to this many are broadcast.
+PIVOTS_BROADCAST = 50_000
 # How often a large node splits by further tokens.
 LEVELS = 3
 # Rows with sketches, and bytes of whole shingle sets, that one task holds at a time.
@@ -87,7 +90,9 @@ def _nodes(sets: DataFrame, scratch: Scratch, trees: int, node_limit: int) -> Da
         # Most sets of a dense node resemble its pivot, and no token would part
         # them.  They are dealt into blocks instead.  The pivot and the sets
         # unlike it go to every block, so these still meet all others.
-        pivots = sets.select(F.col("id").alias("pivot"), F.col("mins").alias("pivot_mins"))
+        pivots = sets.join(large.select(F.col("pivot").alias("id")).distinct(), "id", "left_semi")
+        # One row per large node: few, so the join need not gather a node's rows in one task.
+        pivots = broadcast_if_small(pivots.select(F.col("id").alias("pivot"), F.col("mins").alias("pivot_mins")), PIVOTS_BROADCAST)
         agree = F.size(F.filter(F.zip_with("mins", "pivot_mins", lambda a, b: a == b), lambda same: same))
         rows = large.join(sets.select("id", "mins"), "id").join(pivots, "pivot")
         rows = rows.withColumn("near", (agree >= 0.9 * SKETCH) & (F.col("id") != F.col("pivot")))
@@ -95,7 +100,7 @@ def _nodes(sets: DataFrame, scratch: Scratch, trees: int, node_limit: int) -> Da
         rows = scratch.save(rows.drop("pivot_mins", "pivot", "size").join(counts, "node"))
         dense = rows.where(F.col("n_far") <= node_limit)
         blocks = F.ceil(F.col("n_near") / node_limit).cast("int")
-        block = F.when(F.col("near"), F.array(F.pmod(F.hash("id"), blocks))).otherwise(
+        block = F.when(F.col("near"), F.array(F.pmod(F.hash("node", "id"), blocks))).otherwise(
             F.sequence(F.lit(0), F.greatest(blocks - 1, F.lit(0)))
         )
         dealt = dense.select("id", "node", F.explode(block).alias("block")).select("id", F.xxhash64("node", "block").alias("node"))

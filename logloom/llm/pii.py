@@ -26,21 +26,34 @@ EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}")
+# Characters of an account number (IBAN) by country.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29, "BY": 28, "CH": 21,
+    "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FO": 18, "FR": 27,
+    "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26,
+    "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "LY": 25, "MC": 27,
+    "MD": 24, "ME": 22, "MK": 19, "MR": 27, "MT": 31, "MU": 30, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25,
+    "QA": 29, "RO": 24, "RS": 22, "SA": 24, "SC": 31, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "ST": 25, "SV": 28, "TL": 23,
+    "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+}
+IBAN_RESTS = {length: re.compile(rf"(?: ?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])") for length in set(IBAN_LENGTHS.values())}
 LOCAL_PHONE = re.compile(r"(?<![0-9+(.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])")
 ID_NUMBER = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 # Score before context, and words within CONTEXT_CHARS that raise it.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "local_phone": 0.3, "id_number": 0.3}
 CONTEXT_WORDS = {
-    "email": ("mail", "contact", "write"),
+    "email": ("mail", "email", "contact", "write"),
     "ip": ("address", "host", "server", "login"),
     "card": ("card", "visa", "credit", "payment"),
-    "phone": ("phone", "call", "tel", "mobile", "fax"),
+    "phone": ("phone", "telephone", "call", "tel", "mobile", "fax"),
     "iban": ("iban", "bank", "account", "transfer"),
-    "local_phone": ("phone", "call", "tel", "mobile", "fax"),
+    "local_phone": ("phone", "telephone", "call", "tel", "mobile", "fax"),
     "id_number": ("ssn", "social security", "passport", "tax"),
 }
+# Whole words only, also in the plural: a "hotel" is no "tel".
+CONTEXT = {kind: re.compile(rf"\b(?:{'|'.join(words)})s?\b", re.IGNORECASE) for kind, words in CONTEXT_WORDS.items()}
 CONTEXT_BONUS = 0.3
 CONTEXT_CHARS = 50
 MIN_SCORE = 0.5
@@ -63,8 +76,6 @@ def luhn_valid(digits: str) -> bool:
 
 def iban_valid(text: str) -> bool:
     compact = text.replace(" ", "")
-    if not 15 <= len(compact) <= 34:
-        return False
     return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
@@ -105,22 +116,31 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 8 <= _digit_count(m.group()) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if iban_valid(m.group()):
-            yield "iban", *m.span()
+    for m in IBAN_START.finditer(text):
+        length = IBAN_LENGTHS.get(m.group(1))
+        rest = IBAN_RESTS[length].match(text, m.end()) if length else None
+        if rest and iban_valid(m.group() + rest.group()):
+            yield "iban", m.start(), rest.end()
     for m in LOCAL_PHONE.finditer(text):
         yield "local_phone", *m.span()
     for m in ID_NUMBER.finditer(text):
         yield "id_number", *m.span()
 
 
+def _has_context(text: str, kind: str, start: int, end: int) -> bool:
+    """Whether a context word of ``kind`` begins within CONTEXT_CHARS before or after a span."""
+    if CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start):
+        return True
+    # Words that begin near the end may run on a little.
+    after = CONTEXT[kind].search(text, end, end + 2 * CONTEXT_CHARS)
+    return after is not None and after.start() < end + CONTEXT_CHARS
+
+
 def find_spans(text: str | None) -> list[Span]:
     """Personal data in ``text``, ordered by kind (as in ``KINDS``) and start."""
     found = []
     for kind, start, end in _confirmed(text or ""):
-        near = text[max(0, start - CONTEXT_CHARS) : start] + " " + text[end : end + CONTEXT_CHARS]
-        near = near.lower()
-        score = SCORES[kind] + CONTEXT_BONUS * any(word in near for word in CONTEXT_WORDS[kind])
+        score = SCORES[kind] + CONTEXT_BONUS * _has_context(text, kind, start, end)
         if score >= MIN_SCORE:
             found.append(Span(kind, start, end, min(score, 1.0)))
     return found

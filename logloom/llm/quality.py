@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -144,6 +145,19 @@ def dense(indices: list, shares: list) -> np.ndarray:
     return rows
 
 
+def _first_places(hashed: DataFrame, total: int, count: int) -> pd.DataFrame:
+    """The ``count`` rows that come first by the hash ``place``.
+
+    Only rows below a bound that leaves somewhat more than ``count`` are
+    sorted, so the parts of a large table do not each send that many.
+    """
+    bound = -(2**63) + int(2**64 * min(1.0, 1.2 * count / total))
+    order = ["place", "pattern"]
+    first = hashed.where(F.col("place") < min(bound, 2**63 - 1)).orderBy(*order).limit(count).toPandas()
+    # Many rows may share one hash, for example without ids.
+    return first if len(first) == min(count, total) else hashed.orderBy(*order).limit(count).toPandas()
+
+
 def score_quality(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.5, training_texts: int = TRAINING_TEXTS
 ) -> DataFrame:
@@ -179,7 +193,7 @@ def score_quality(
         belief = fit_labellers(patterns["pattern"].to_numpy(), patterns["count"].to_numpy())
         # The id can be a whole row, so only its hash is sorted.
         hashed = worded.select(F.xxhash64("id").alias("place"), "pattern", "indices", "shares")
-        sample = hashed.orderBy("place", "pattern").limit(training_texts).toPandas()
+        sample = _first_places(hashed, int(patterns["count"].sum()), training_texts)
         labels = belief[np.searchsorted(patterns["pattern"].to_numpy(), sample["pattern"].to_numpy())]
         weights = fit_scorer(dense(list(sample["indices"]), list(sample["shares"])), labels)
 

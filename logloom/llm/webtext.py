@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -21,7 +22,10 @@ from pyspark.sql import functions as F
 
 from logloom.llm.webtext_examples import PAGES
 
-TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)([^>"']*(?:"[^"]*"[^>"']*|'[^']*'[^>"']*)*)>)""", re.DOTALL)
+# Quotes count only after an equals sign; elsewhere they are part of a name or value.
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)>""")
+# For pages with a quote that never ends: the tag ends at the next ">".
+LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -111,6 +115,44 @@ def _set_apart(sections: list[Section], words: int) -> dict[Section | None, bool
     return {section: level > NOT_APART for section, level in levels.items()}
 
 
+@lru_cache(maxsize=len(HIDDEN))
+def _end_of(tag: str) -> re.Pattern:
+    return re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE)
+
+
+def markup(page: str) -> Iterator[tuple[str, str, str, str]]:
+    """(text, slash, tag name, attributes) for each tag with the text before it, and the text after the last one.
+
+    Comments, declarations and the content of hidden elements are left out.
+    The time is linear in the page, whatever is left open in it.
+    """
+    last, tags = page.rfind(">") + 1, TAG
+    at = found = 0  # text is pending from ``at``; the search goes on from ``found``
+    while 0 <= (start := page.find("<", found)) < last:
+        if page.startswith(("<!", "<?"), start):
+            yield page[at:start], "", "", ""
+            closed = page.find("-->", start + 4) + 2 if page.startswith("<!--", start) else page.find(">", start)
+            at = found = closed + 1 if closed > start else len(page)
+            continue
+        match = None
+        if page[start + 1 : start + 2].isalpha() or page.startswith("/", start + 1):
+            match = tags.match(page, start, last)
+            if not match and tags is TAG and LOOSE_TAG.match(page, start, last):
+                tags = LOOSE_TAG
+                continue
+        if not match:
+            found = start + 1
+            continue
+        slash, tag, attributes = match.groups()
+        yield page[at:start], slash, tag.lower(), attributes
+        at = found = match.end()
+        # Only drawings may close themselves; "/" after a script's address belongs to it.
+        if tag.lower() in HIDDEN and not slash and not (tag.lower() == "svg" and attributes.endswith("/")):
+            end = _end_of(tag.lower()).search(page, at)
+            at = found = end.start() if end else len(page)
+    yield page[at:], "", "", ""
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's non-empty text blocks in order, with white space collapsed and character references decoded."""
     blocks: list[tuple[str, int, float, Section | None]] = []
@@ -118,7 +160,8 @@ def text_blocks(page: str) -> list[Block]:
     inner: Section | None = None
     pieces: list[str] = []
     linked: list[str] = []
-    in_link, at = False, 0
+    opened_tags: Counter[str] = Counter()
+    in_link = False
 
     def add(raw: str) -> None:
         if raw:
@@ -137,17 +180,9 @@ def text_blocks(page: str) -> list[Block]:
         pieces.clear()
         linked.clear()
 
-    while match := TAG.search(page, at):
-        add(page[at : match.start()])
-        at = match.end()
-        closing, tag, attributes = match.groups()
-        if not tag:
-            continue
-        tag = tag.lower()
-        if tag in HIDDEN:
-            if not closing and not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
-                at = end.end() if end else len(page)
+    for text, closing, tag, attributes in markup(page):
+        add(text)
+        if not tag or tag in HIDDEN:
             continue
         if tag == "a":
             in_link = not closing
@@ -159,13 +194,14 @@ def text_blocks(page: str) -> list[Block]:
             if not closing:
                 inner = Section(tag, attributes, inner)
                 sections.append(inner)
-            else:
-                opened = inner
-                while opened and opened.tag != tag:
-                    opened = opened.parent
-                if opened:
-                    inner = opened.parent
-    add(page[at:])
+                opened_tags[tag] += 1
+            elif opened_tags[tag]:
+                # All sections inside the closed one end with it.
+                while inner.tag != tag:
+                    opened_tags[inner.tag] -= 1
+                    inner = inner.parent
+                opened_tags[tag] -= 1
+                inner = inner.parent
     end_block()
     apart = _set_apart(sections, sum(words for _, words, _, _ in blocks))
     return [Block(text, words, share, bool(within and within.in_article), apart[within]) for text, words, share, within in blocks]

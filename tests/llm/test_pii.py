@@ -45,3 +45,21 @@ def test_redaction(spark, documents):
     found = pii.personal_data(docs).collect()
     assert len(found) == 5 and sum(len(r.spans) for r in found) == 2
     assert pii.personal_data(docs.limit(0)).count() == 0
+
+
+def kinds(text):
+    return [(s.kind, text[s.start : s.end]) for s in pii.find_spans(text)]
+
+
+def test_account_numbers_end_where_their_country_says():
+    for text in ("DE89370400440532013000 BIC XYZ", "pay DE89 3704 0044 0532 0130 00 12 times", "(GB82 WEST 1234 5698 7654 32)"):
+        assert [kind for kind, _ in kinds(text)] == ["iban"]
+    assert kinds("DE89370400440532013000 BIC XYZ") == [("iban", "DE89370400440532013000")]
+    assert kinds("DE893704004405320130001") == [] and kinds("DE88370400440532013000") == [] and kinds("ZZ89370400440532013000") == []
+
+
+def test_context_words_stand_alone():
+    assert kinds("The hotel basically sold 555 123 4567 rooms") == []
+    assert kinds("Syntax of part 123-45-6789") == []
+    assert kinds("Call me: 555 123 4567") == [("local_phone", "555 123 4567")]
+    assert kinds("123-45-6789 is on both passports") == [("id_number", "123-45-6789")]

@@ -1,9 +1,11 @@
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from logloom.llm import webtext
+from logloom.llm.webtext import text_blocks
 
 PROSE = "The ferry leaves at nine and returns before dark, unless the wind turns north and the captain waits for the tide."
 
@@ -65,3 +67,32 @@ def test_article_of_every_stored_page(spark):
     for r in found:
         inner = r.page[r.page.index("<article>") + 9 :].split("</article>")[0]
         assert r.text == "\n".join(block.text for block in webtext.text_blocks(inner))
+
+
+def only_text(page):
+    return [block.text for block in text_blocks(page)]
+
+
+def test_quotes_inside_unquoted_attributes():
+    assert only_text("<p>One <a href=/it's-here>two</a></p><p>It's three</p><p title='a > b'>four</p>") == ["One two", "It's three", "four"]
+
+
+def test_scripts_never_close_themselves():
+    assert only_text("<script src=/lib/>var leaked = 1;</script><p>Text</p><svg/><p>More</p><script>if (a</b/.c) {}</script >End") == ["Text", "More", "End"]
+
+
+def test_open_ends():
+    assert only_text("<p>a < b and 3<4</p><!-- <p>hidden</p> --><p>c</p><!-- never closed <p>d</p>") == ["a < b and 3<4", "c"]
+    assert only_text("<p>a</p><p title=\"never closed>b</p>") == ["a", "b"]
+    assert only_text("<p>a</p><script>never closed <p>b</p>") == ["a"]
+
+
+@pytest.mark.parametrize(
+    "page",
+    ["<a " * 350_000, "<div>" * 60_000 + "</form>" * 60_000, '<a b=" > " ' * 100_000, "<!" * 500_000, "<script " * 120_000 + ">", "</script " * 120_000 + ">", "<script>" + "</scrip" * 150_000],
+    ids=["open tags", "unmatched ends", "quoted ends", "declarations", "attributes", "open ends", "script"],
+)
+def test_time_is_linear_in_broken_pages(page):
+    start = time.process_time()
+    text_blocks(page)
+    assert time.process_time() - start < 5
