@@ -26,6 +26,8 @@ FEATURES = 1_024
 # Texts that train the scorer, a sample by hashed id.  Votes come from all texts.
 TRAINING_TEXTS = 10_000
 KEPT_WORDS = 300_000
+# Yes-or-no facts about a word, beside its shape.
+FLAGS = 5
 
 # Frequent function words of English, German, French and Spanish.
 FUNCTION_WORDS = frozenset(
@@ -60,10 +62,10 @@ def vote(share: float, good_below: float, bad_from: float) -> int:
 
 
 class Reader:
-    """Votes and features of texts; facts about words are remembered."""
+    """Votes and features of texts; facts about words are remembered, packed into one number a word."""
 
     def __init__(self) -> None:
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, int] = {}
 
     def read(self, text: str | None) -> tuple[int, np.ndarray, np.ndarray]:
         """Vote pattern, and the hashed features with their shares."""
@@ -72,13 +74,14 @@ class Reader:
             return 0, np.array([0]), np.array([1.0])
         known = self.known
         for word in set(words).difference(known):
-            known[word] = word_facts(word)
-        facts = np.array([known[word] for word in words])
+            shape, *flags = word_facts(word)
+            known[word] = shape << FLAGS | sum(flag << place for place, flag in enumerate(flags))
+        codes = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
         if len(known) > KEPT_WORDS:
             known.clear()
         count = len(words)
         repeats = sum(map(str.__eq__, words, words[1:])) / count
-        capitals, symbols, function_words, ends, wordless = facts[:, 1:].mean(axis=0)
+        capitals, symbols, function_words, ends, wordless = [(codes >> place & 1).mean() for place in range(FLAGS)]
         votes = [
             vote(repeats, 0.05, 0.2),
             vote(capitals, 0.2, 0.4),
@@ -91,7 +94,7 @@ class Reader:
         pattern = 0
         for each in votes:
             pattern = 3 * pattern + each
-        shapes, counts = np.unique(facts[:, 0], return_counts=True)
+        shapes, counts = np.unique(codes >> FLAGS, return_counts=True)
         return pattern, np.append(shapes, 1), np.append(counts / count, repeats)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -123,13 +124,15 @@ def score_toxicity(docs: DataFrame, scorer: Scorer, text_column: str = "text") -
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, constant = scorer
-        known: dict[str, dict[int, float]] = {}
+        known: dict[str, dict[int, float] | None] = {}
         for batch in batches:
             found = []
-            for text in batch.column(place).to_pylist():
+            # Few texts at a time are held as Python strings.
+            parts = (batch.column(place).slice(at, 500).to_pylist() for at in range(0, batch.num_rows, 500))
+            for text in chain.from_iterable(parts):
                 words = words_of(text)
                 for word in words.difference(known):
-                    known[word] = {f: weights[f] for f in word_features(word) if f in weights}
+                    known[word] = {f: weights[f] for f in word_features(word) if f in weights} or None
                 features: dict[int, float] = {}
                 for telling in filter(None, map(known.__getitem__, words)):
                     features |= telling
