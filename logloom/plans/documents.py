@@ -18,7 +18,7 @@ from logloom.operators import filters, merge, quality
 from logloom.operators.enrich import enrich_logs
 from logloom.plans.enrichment import duckdb_ip_int
 from logloom.sources import stage
-from logloom.sources.tables import read_table
+from logloom.sources.tables import read_table, work_dir
 
 _DUCK_OBJECT = "(json_valid(raw_log) AND json_type(raw_log) = 'OBJECT')"
 _DUCK_TIME_PATTERN = (
@@ -137,8 +137,10 @@ def stage_scan_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that cannot be loaded cleanly, with the first reason."""
-    return quality.quarantine_lines(_lines(spark, data_dir))
+    """Write the lines that cannot be loaded cleanly, with the first reason, to a quarantine table; return it."""
+    path = f"{work_dir(spark, 'quarantine')}/quarantine"
+    quality.quarantine_lines(_lines(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
