@@ -131,16 +131,16 @@ def fit_scorer(features: np.ndarray, belief: np.ndarray, rounds: int = 400, rate
     result, features = np.zeros(len(used)), features[:, used]
     weights, speed = np.zeros(features.shape[1]), np.zeros(features.shape[1])
     for _ in range(rounds):
-        error = 1 / (1 + np.exp(-features @ weights)) - belief
-        speed = 0.9 * speed - rate * (features.T @ error / len(features) + decay * weights)
+        error = 1 / (1 + np.exp(-(features @ weights.astype(features.dtype)))) - belief
+        speed = 0.9 * speed - rate * (features.T @ error.astype(features.dtype) / len(features) + decay * weights)
         weights = weights + speed
     result[used] = weights
     return result
 
 
-def dense(indices: list, shares: list) -> np.ndarray:
+def dense(indices: list, shares: list, kind: type = np.float64) -> np.ndarray:
     """Rows of square-rooted shares, which keeps rare shapes visible."""
-    rows = np.zeros((len(indices), FEATURES))
+    rows = np.zeros((len(indices), FEATURES), kind)
     owner = np.repeat(np.arange(len(indices)), [len(i) for i in indices])
     if len(owner):
         rows[owner, np.concatenate(indices)] = np.sqrt(np.concatenate(shares))
@@ -198,7 +198,8 @@ def score_quality(
         hashed = worded.select(F.xxhash64("id").alias("place"), "pattern", "indices", "shares")
         sample = _first_places(hashed, int(patterns["count"].sum()), training_texts)
         labels = belief[np.searchsorted(patterns["pattern"].to_numpy(), sample["pattern"].to_numpy())]
-        weights = fit_scorer(dense(list(sample["indices"]), list(sample["shares"])), labels)
+        # Half the precision takes half of the driver's memory.
+        weights = fit_scorer(dense(list(sample["indices"]), list(sample["shares"]), np.float32), labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

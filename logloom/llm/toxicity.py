@@ -58,13 +58,22 @@ def fit_scorer(texts: list[np.ndarray], toxic: np.ndarray, rounds: int = 200, pe
     if share in (0, 1):
         return Scorer({}, -50.0)
     count = len(texts)
-    owner = np.repeat(np.arange(count, dtype=np.int32), [len(features) for features in texts])
-    names, place, found = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    names, found = np.unique(np.concatenate(texts), return_counts=True)
+    names, found = names[found >= LEAST_TEXTS], found[found >= LEAST_TEXTS]
+    if not len(names):
+        return Scorer({}, float(np.log(share / (1 - share))))
+    # Text by text, so that most features, which are rare, take no room here.
+    places = []
+    for features in texts:
+        at = np.minimum(np.searchsorted(names, features), len(names) - 1)
+        places.append(at[names[at] == features].astype(np.int32))
+    owner = np.repeat(np.arange(count, dtype=np.int32), list(map(len, places)))
+    place = np.concatenate(places)
     # The penalty holds features at 0 that are about as frequent in toxic texts as elsewhere.
-    excess = np.abs(np.bincount(place, (toxic - share)[owner], len(names)))
-    used = (found >= LEAST_TEXTS) & (excess > penalty * count)
+    excess = np.abs(np.bincount(place[toxic[owner] == 1], minlength=len(names)) - share * found)
+    used = excess > penalty * count
     entries = used[place]
-    owner, place, names = owner[entries], (np.cumsum(used) - 1)[place[entries]], names[used]
+    owner, place, names = owner[entries], (np.cumsum(used, dtype=np.int32) - 1)[place[entries]], names[used]
     # Frequent features would slow the descent for all others.
     scale = 1 / np.sqrt(found[used])
 
