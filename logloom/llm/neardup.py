@@ -39,7 +39,9 @@ PIVOTS_BROADCAST = 50_000
 LEVELS = 3
 # Rows with sketches, and bytes of whole shingle sets, that one task holds at a time.
 SKETCH_ROWS = 20_000
-SET_BYTES = 32 << 20
+SET_BYTES = 8 << 20
+# Texts that a task holds as Python strings at a time.
+TEXTS = 1_000
 # A pair whose sketches agree in fewer places is not compared further: 36 of 64
 # at a threshold of 0.8.  All trees share the sketch, so none brings such a pair
 # back.  At a similarity equal to the threshold, about 4 in a million fall below.
@@ -56,11 +58,17 @@ def sketch(tokens: np.ndarray) -> np.ndarray:
     return (low >> np.uint64(16)).astype(np.uint32).view(np.int32)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(at, TEXTS)
+
+
 def _sketched(docs: DataFrame, width: int) -> DataFrame:
     """(id, n_shingles, set_key, mins) of each document; ``set_key`` is equal for equal sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sizes, keys, mins = [], [], []
             for text in batch.column(1).to_pylist():
                 tokens = shingle_set(text, width)
@@ -263,7 +271,7 @@ def near_duplicates(
     wanted = candidates.select("id").distinct()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sets = [shingle_set(text, width).tobytes() for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "tokens"])
 

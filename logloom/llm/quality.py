@@ -25,7 +25,7 @@ GOOD, BAD, ABSTAIN = 1, 0, 2
 FEATURES = 1_024
 # Texts that train the scorer, a sample by hashed id.  Votes come from all texts.
 TRAINING_TEXTS = 10_000
-KEPT_WORDS = 300_000
+KEPT_WORDS = 100_000
 # Yes-or-no facts about a word, beside its shape.
 FLAGS = 5
 

@@ -27,7 +27,7 @@ TRAINING_TEXTS = 5_000
 LEAST_TEXTS = 3
 # Lengths of the beginnings of words.
 BEGINNINGS = range(4, 9)
-KEPT_WORDS = 300_000
+KEPT_WORDS = 100_000
 
 WORD = re.compile(r"[^\W\d_]+")
 
