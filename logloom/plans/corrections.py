@@ -6,22 +6,39 @@ result.  ``erase`` works on tables in place.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.localtime import time_of_day_lookup
 from logloom.operators import corrections, erasure, kpis, ranges
-from logloom.operators.merge import keep_unless
+from logloom.operators.enrich import enrich_logs
+from logloom.operators.merge import keep_unless, matched_rows, unmatched_rows
 from logloom.plans.maintenance import _target_copy
 from logloom.sources import loading
 from logloom.sources.rewrite import delete_rows, finish_rewrites, rewrite, rewrite_changed, rewrite_touched
 from logloom.sources.scratch import Scratch
-from logloom.sources.tables import ENRICHED_COLUMNS, LANDING_SCHEMA, LOAD_COLUMN, read_stored, read_table, work_dir
+from logloom.sources.tables import (
+    ENRICHED_COLUMNS,
+    EVENT_KEY,
+    LANDING_EVENT_KEY,
+    LANDING_SCHEMA,
+    LOAD_COLUMN,
+    PARTITION_COLUMN,
+    read_enriched,
+    read_landing,
+    read_stored,
+    read_table,
+    work_dir,
+)
 from logloom.streaming import change_stream
 
 FEEDS = ["kickoff", "updated_feed", "pipeline"]
 # The gamer whose records the job erases unless told otherwise.
 ERASED_GAMERS = ["skyvault_rho"]
+# The load times, from the first up to but without the second, that the job withdraws unless told otherwise.
+WITHDRAWN_LOADS = (dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc))
 
 
 def relocate(spark: SparkSession, target: str, locations: DataFrame) -> DataFrame:
@@ -61,6 +78,22 @@ def _erase_from(spark: SparkSession, path: str, schema: str, by: str, predicate:
     return before - kept, kept, written
 
 
+def _delete_landed(spark: SparkSession, landing: str, predicate: Column, consumers: list[str] | None) -> tuple[int, int]:
+    """Delete landing rows; return the number removed and kept.
+
+    ``consumers`` do not receive rows again that they had before, unless part
+    of the same load is still pending.
+    """
+    schema = f"{LANDING_SCHEMA}, {LOAD_COLUMN} string"
+    pending = {consumer: change_stream.pending_loads(spark, landing, schema, consumer) for consumer in consumers or []}
+    removed, kept, written = _erase_from(spark, landing, schema, LOAD_COLUMN, predicate)
+    for consumer, waiting in pending.items():
+        for load_id in written:
+            if load_id not in waiting:
+                change_stream.skip_load(spark, consumer, load_id)
+    return removed, kept
+
+
 def erase(
     spark: SparkSession, names: list[str], raw: str, quarantine: str, landing: str, enriched: str, consumers: list[str] | None = None
 ) -> dict[str, tuple[int, int]]:
@@ -74,12 +107,7 @@ def erase(
     load = f", {LOAD_COLUMN} string"
     documents = _erase_from(spark, raw, loading.RAW_SCHEMA + load, LOAD_COLUMN, erasure.document_names("raw_log", names))
     lines = _erase_from(spark, quarantine, loading.QUARANTINE_SCHEMA + load, LOAD_COLUMN, erasure.text_names("raw_log", names))
-    pending = {consumer: change_stream.pending_loads(spark, landing, LANDING_SCHEMA + load, consumer) for consumer in consumers or []}
-    landed = _erase_from(spark, landing, LANDING_SCHEMA + load, LOAD_COLUMN, F.col("user_login").isin(names))
-    for consumer, waiting in pending.items():
-        for load_id in landed[2]:
-            if load_id not in waiting:
-                change_stream.skip_load(spark, consumer, load_id)
+    landed = _delete_landed(spark, landing, F.col("user_login").isin(names), consumers)
     finish_rewrites(spark, enriched)
     theirs = F.col("gamer_name").isin(names)
     before = read_stored(spark, enriched).count()
@@ -87,7 +115,7 @@ def erase(
     kept = read_stored(spark, enriched).count()
     return {
         "log_documents": (documents[0] + lines[0], documents[1] + lines[1]),
-        "log_landing": landed[:2],
+        "log_landing": landed,
         "enriched_logs": (before - kept, kept),
     }
 
@@ -102,6 +130,54 @@ def erase_gamers(spark: SparkSession, data_dir: str, names: list[str] | None = N
     return spark.createDataFrame([(table, *counts) for table, counts in report.items()], "table_name string, removed long, kept long")
 
 
+def withdraw(
+    spark: SparkSession, start: dt.datetime, end: dt.datetime, landing: str, enriched: str, locations: DataFrame, consumers: list[str] | None = None
+) -> None:
+    """Take back the landing rows loaded from ``start`` up to but without ``end``, and what came of them.
+
+    Enriched rows go if a withdrawn row has their event key (null equals
+    null).  Where other landing rows hold the same event, their enriched form
+    takes that place.  Files that keep no landing row can be loaded again.
+    ``consumers`` of the landing table do not receive its remaining rows anew.
+
+    The landing rows go last: a run that stopped before can simply be repeated.
+    """
+    finish_rewrites(spark, landing)
+    finish_rewrites(spark, enriched)
+    scratch = Scratch(spark, "withdraw")
+    faulty = (F.col("load_ltz") >= F.lit(start)) & (F.col("load_ltz") < F.lit(end))
+    withdrawn, left = read_landing(spark, landing).where(faulty), keep_unless(read_landing(spark, landing), faulty)
+
+    place = [PARTITION_COLUMN, LOAD_COLUMN]
+    touched = matched_rows(read_stored(spark, enriched), withdrawn, EVENT_KEY, LANDING_EVENT_KEY, null_safe=True)
+    touched = scratch.save(touched.select(*EVENT_KEY, *place).distinct())
+    # An event's new rows go where its first old ones were.
+    removed = touched.groupBy(*EVENT_KEY, PARTITION_COLUMN).agg(F.min(LOAD_COLUMN).alias(LOAD_COLUMN))
+    others = enrich_logs(matched_rows(left, removed, LANDING_EVENT_KEY, EVENT_KEY, null_safe=True), locations)
+    old = removed.toDF("name", "time", "event", *place)
+    same = F.col("gamer_name").eqNullSafe(F.col("name")) & F.col("game_event_utc").eqNullSafe(F.col("time")) & F.col("game_event_name").eqNullSafe(F.col("event"))
+    instead = scratch.save(others.join(old, same).select(*ENRICHED_COLUMNS, *place))
+    rewrite_touched(
+        spark,
+        enriched,
+        touched,
+        lambda rows: unmatched_rows(rows, removed, EVENT_KEY, null_safe=True, broadcast_keys=0).unionByName(instead),
+    )
+
+    names = F.col("log_file_name").alias("file_name")
+    loading.free_files(spark, landing, withdrawn.select(names).distinct().join(left.select(names).distinct(), "file_name", "left_anti"))
+    _delete_landed(spark, landing, faulty, consumers)
+
+
+def withdraw_loads(spark: SparkSession, data_dir: str, start: dt.datetime = WITHDRAWN_LOADS[0], end: dt.datetime = WITHDRAWN_LOADS[1]) -> DataFrame:
+    """The enriched table after faulty loads were taken back from it and from the landing table."""
+    work, enriched = _target_copy(spark, data_dir, "withdraw")
+    landing = f"{work}/landing"
+    loading.create_landing(spark, read_table(spark, data_dir, "log_landing"), landing)
+    withdraw(spark, start, end, landing, enriched, read_table(spark, data_dir, "ip_ranges"))
+    return read_enriched(spark, enriched)
+
+
 def normalise_ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the location table by one in which a join on the /16 key finds every address once."""
     path = f"{work_dir(spark, 'ranges')}/ip_ranges"

@@ -16,7 +16,8 @@ from logloom.functions.documents import field_text, is_json_object, parse_docume
 from logloom.functions.once import with_columns_once
 from logloom.operators import filters, merge, quality
 from logloom.operators.enrich import enrich_logs
-from logloom.plans.enrichment import duckdb_ip_int
+from logloom.operators.tracing import trace_lines
+from logloom.plans.enrichment import UNLOCATED_EVENTS_SQL, duckdb_ip_int
 from logloom.sources import stage
 from logloom.sources.tables import read_table, work_dir
 
@@ -89,6 +90,27 @@ SELECT f.file_name, f.line_count, COALESCE(l.n, 0)::BIGINT AS loaded_rows,
 FROM f LEFT JOIN l ON f.file_name = l.log_file_name
 """
 
+TRACE_LOG_LINES_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT file_name, file_row,
+    CASE WHEN json_valid(raw_log) THEN json_type(raw_log) = 'OBJECT' ELSE false END AS is_obj
+  FROM log_documents WHERE starts_with(file_name, 'pipeline/')
+), l AS (SELECT DISTINCT * FROM log_landing),
+u AS (SELECT DISTINCT log_file_name, log_file_row_id, reason FROM ({UNLOCATED_EVENTS_SQL}))
+SELECT COALESCE(s.file_name, l.log_file_name) AS file_name, COALESCE(s.file_row, l.log_file_row_id) AS file_row,
+  s.file_name IS NOT NULL AS staged, l.load_ltz,
+  CASE WHEN NOT s.is_obj THEN 'malformed'
+       WHEN l.log_file_name IS NULL AND s.file_name NOT IN (SELECT log_file_name FROM log_landing) THEN 'pending'
+       WHEN l.log_file_name IS NULL THEN 'lost'
+       WHEN u.reason IS NOT NULL THEN u.reason
+       WHEN NOT EXISTS (
+         SELECT 1 FROM enriched_logs e WHERE e.gamer_name IS NOT DISTINCT FROM l.user_login
+           AND e.game_event_utc IS NOT DISTINCT FROM l.datetime_iso8601 AND e.game_event_name IS NOT DISTINCT FROM l.user_event
+       ) THEN 'not_merged' ELSE 'enriched' END AS outcome
+FROM s FULL JOIN l ON s.file_name = l.log_file_name AND s.file_row = l.log_file_row_id
+LEFT JOIN u ON l.log_file_name = u.log_file_name AND l.log_file_row_id = u.log_file_row_id
+"""
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_documents")
@@ -162,6 +184,12 @@ def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trace_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pipeline line with how far it got, from its file to the enriched table, and what stopped it."""
+    tables = [read_table(spark, data_dir, name) for name in ("log_landing", "ip_ranges", "enriched_logs")]
+    return trace_lines(stage.in_feeds(_lines(spark, data_dir), ["pipeline"]), *tables)
+
+
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of each layer, staged to enriched, to expose silent row loss."""
     lines = _lines(spark, data_dir)

@@ -88,9 +88,22 @@ def _loaded_names(spark: SparkSession, table_path: str, history_path: str, table
     for load_id in sorted(partition_values(spark, table_path, "load_id") - known):
         rows = spark.read.schema(table_schema + ", load_id string").parquet(table_path).where(F.col("load_id") == load_id)
         _record_files(rows.select(F.col(name_col).alias("file_name")), history_path, load_id)
+    return _history(spark, history_path).select("file_name")
+
+
+def _withdrawn_path(history_path: str) -> str:
+    return f"{history_path.rstrip('/')}_withdrawn"
+
+
+def _history(spark: SparkSession, history_path: str) -> DataFrame:
+    """The file history: each loaded file with its load, without files that were withdrawn from that load."""
     if not table_exists(spark, history_path):
-        return spark.createDataFrame([], "file_name string")
-    return spark.read.schema(LOADED_FILES_SCHEMA).parquet(history_path).select("file_name")
+        return spark.createDataFrame([], LOADED_FILES_SCHEMA)
+    history = spark.read.schema(LOADED_FILES_SCHEMA).parquet(history_path)
+    if not table_exists(spark, _withdrawn_path(history_path)):
+        return history
+    withdrawn = spark.read.schema(LOADED_FILES_SCHEMA).parquet(_withdrawn_path(history_path))
+    return history.join(withdrawn, ["file_name", "load_id"], "left_anti")
 
 
 def _empty_stopped_loads(spark: SparkSession, table_path: str, history_path: str, quarantine_path: str, table_schema: str) -> None:
@@ -204,8 +217,18 @@ def copy_history(spark: SparkSession, landing_path: str, load_ids: list[str], ne
     """Record the files of ``load_ids`` under ``new_id`` as well, for a load that takes their place."""
     loaded_landing_files(spark, landing_path)  # also records loads that have no history yet
     history = loaded_files_path(landing_path)
-    rows = spark.read.schema(LOADED_FILES_SCHEMA).parquet(history).where(F.col("load_id").isin(load_ids))
-    _record_files(rows, history, new_id)
+    _record_files(_history(spark, history).where(F.col("load_id").isin(load_ids)), history, new_id)
+
+
+def free_files(spark: SparkSession, landing_path: str, names: DataFrame) -> None:
+    """Let later loads take the files in ``names`` (one column ``file_name``) again.
+
+    The history keeps its entries; a list beside it says which no longer count.
+    """
+    loaded_landing_files(spark, landing_path)  # also records loads that have no history yet
+    history = loaded_files_path(landing_path)
+    freed = _history(spark, history).join(names, "file_name", "left_semi")
+    freed.select("file_name", "load_id").write.mode("append").parquet(_withdrawn_path(history))
 
 
 def load_landing(

@@ -17,6 +17,7 @@ CASES = [
     (documents.quarantine_bad_documents, documents.QUARANTINE_BAD_DOCUMENTS_SQL),
     (documents.stage_list, documents.STAGE_LIST_SQL),
     (documents.ingest_status, documents.INGEST_STATUS_SQL),
+    (documents.trace_log_lines, documents.TRACE_LOG_LINES_SQL),
 ]
 
 
