@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import warnings
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,25 @@ from logloom.llm import linededup, neardup, packing, pii, quality, toxicity
 from logloom.sources.scratch import Scratch
 from logloom.sources.tables import read_table, table_exists
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# Spark hands texts to Python in batches of this size.  By default a batch may take 64 MB, which each
+# task holds several times over: in the JVM, in Arrow and as Python strings.
+BATCH_BYTES = "4m"
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage`` with a session setting that keeps batches small; it stays, since Spark runs the result later."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@in_small_batches
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts and that are not toxic.
 
@@ -35,6 +55,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return toxicity.score_toxicity(good, scorer).where("toxicity < 0.5").select(docs.columns)
 
 
+@in_small_batches
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that appeared before; documents that held nothing else go."""
     cleaned = linededup.without_repeated_lines(docs)
@@ -42,17 +63,20 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
+@in_small_batches
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
     copies = neardup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
+@in_small_batches
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with each piece of personal data replaced by its kind."""
     return pii.redacted(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
