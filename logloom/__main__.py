@@ -12,14 +12,15 @@ These commands work on real files and tables in place:
     python -m logloom ingest --stage PATH --landing PATH --quarantine PATH --checkpoint PATH [--feed NAME] [--once]
     python -m logloom merge --landing PATH --ranges PATH --target PATH --consumer PATH [--every PERIOD] [--once]
     python -m logloom refresh --stage PATH --landing PATH --quarantine PATH --checkpoint PATH --consumer PATH --ranges PATH --target PATH [--every PERIOD] [--once]
+    python -m logloom sessions --landing PATH --consumer PATH --sessions PATH [--every PERIOD] [--once]
     python -m logloom compact-landing --landing PATH [--consumer PATH ...]
     python -m logloom compact-enriched --target PATH
 
 ``files`` lists a stage from its metadata.  ``ingest`` loads staged files into
 the landing table as they arrive, and ``merge`` enriches landed rows and adds
-unseen events to the target table; ``refresh`` does both at once.  They run
-until stopped, or with ``--once`` until the backlog is done, and resume from
-their checkpoint or consumer folder.  The last two merge small data files; name
+unseen events to the target table; ``refresh`` does both at once.  ``sessions``
+keeps a table of play sessions.  They run until stopped, or with ``--once``
+until the backlog is done, and resume from their checkpoint or consumer folder.  The last two merge small data files; name
 every consumer of the landing table.
 """
 
@@ -35,7 +36,7 @@ from logloom.plans import corrections, documents, enrichment, loading, maintenan
 from logloom.sources import compaction, stage
 from logloom.sources.loading import create_landing
 from logloom.sources.tables import ENRICHED_SCHEMA, LANDING_SCHEMA, copy_enriched, table_exists
-from logloom.streaming import ingest, refresh
+from logloom.streaming import ingest, refresh, sessions
 from logloom.streaming import merge as stream_merge
 
 PLAN_MODULES = (enrichment, reports, documents, loading, maintenance, corrections)
@@ -117,6 +118,11 @@ def refresh_tables(args: argparse.Namespace) -> None:
         spark.streams.awaitAnyTermination()
 
 
+def follow_sessions(args: argparse.Namespace) -> None:
+    trigger = None if args.once else {"processingTime": args.every}
+    sessions.follow_sessions(session("sessions"), args.landing, args.consumer, args.sessions, trigger).awaitTermination()
+
+
 def compact_landing_table(args: argparse.Namespace) -> None:
     merged = compaction.compact_landing(session("compact"), args.landing, args.consumer)
     print(f"merged into {merged}" if merged else "nothing to merge")
@@ -132,6 +138,7 @@ COMMANDS = {
     "ingest": (ingest_files, ["stage", "landing", "quarantine", "checkpoint"]),
     "merge": (merge_landed, ["landing", "ranges", "target", "consumer"]),
     "refresh": (refresh_tables, ["stage", "landing", "quarantine", "checkpoint", "consumer", "ranges", "target"]),
+    "sessions": (follow_sessions, ["landing", "consumer", "sessions"]),
     "compact-landing": (compact_landing_table, ["landing"]),
     "compact-enriched": (compact_enriched_table, ["target"]),
 }
@@ -150,7 +157,7 @@ def run_command(name: str, argv: list[str]) -> None:
         parser.add_argument("--consumer", action="append", default=[])
     if name == "ingest":
         parser.add_argument("--feed", default="pipeline")
-    if name in ("merge", "refresh"):
+    if name in ("merge", "refresh", "sessions"):
         parser.add_argument("--every", default=stream_merge.MERGE_PERIOD)
     command(parser.parse_args(argv))
 

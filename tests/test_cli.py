@@ -5,6 +5,7 @@ import pytest
 from logloom.__main__ import COMMANDS, find_job, main
 from logloom.plans import reports
 from logloom.sources.tables import read_enriched, work_dir
+from logloom.streaming.sessions import read_sessions
 
 
 def test_find_job_resolves_plan_functions():
@@ -29,7 +30,7 @@ def test_commands_take_staged_files_to_the_enriched_table(spark, sf0001, tmp_pat
     ]
     folder = tmp_path / "stage" / "pipeline" / "2025"
     folder.mkdir(parents=True)
-    paths = {name: str(tmp_path / name) for name in ("stage", "landing", "quarantine", "checkpoint", "target", "consumer")}
+    paths = {name: str(tmp_path / name) for name in ("stage", "landing", "quarantine", "checkpoint", "target", "consumer", "sessions")}
     paths["ranges"] = f"{sf0001}/ip_ranges.parquet"
 
     def run(name):
@@ -42,5 +43,9 @@ def test_commands_take_staged_files_to_the_enriched_table(spark, sf0001, tmp_pat
         run("merge")
         run("merge")
         assert read_enriched(spark, paths["target"]).where("gamer_name = 'ada'").count() == total
+    # The merge has a consumer of its own.
+    paths["consumer"] = str(tmp_path / "session_consumer")
+    run("sessions")
+    assert sorted(row.minutes or 0 for row in read_sessions(spark, paths["sessions"]).collect()) == [0, 24 * 60]
     run("files")
     assert "pipeline/2025/b.json" in capsys.readouterr().out
