@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.sources import loading, stage
-from logloom.streaming.change_stream import MAX_FILE_AGE
+from logloom.streaming.change_stream import MAX_FILE_AGE, limit_listing_tasks
 
 INGEST_PERIOD = "1 minute"
 
@@ -28,6 +28,7 @@ def staged_file_stream(
     spark: SparkSession, stage_root: str, feed: str, layout: str = "lines"
 ) -> DataFrame:
     """New staged files of ``feed`` (``*.json`` at any depth below its folder) as numbered records."""
+    limit_listing_tasks(spark)
     source = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", MAX_FILE_AGE)
     source = source.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
     files = source.load(f"{stage_root.rstrip('/')}/{feed}")

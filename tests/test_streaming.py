@@ -148,3 +148,18 @@ def test_load_after_unrecorded_write_does_not_reload(spark):
     loading.truncate_landing(spark, landing)
     assert loading.load_landing(spark, lines, landing, f"{work}/q") is not None
     assert read_landing(spark, landing).count() == 2
+
+
+def test_following_a_table_of_many_loads_lists_it_with_few_tasks(spark):
+    work = work_dir(spark, "listing-test")
+    landing, consumer = f"{work}/landing", f"{work}/consumer"
+    rows = _landing_rows(spark, [("a", 1, "x", "login", "2025-01-01 00:00:00", "1.0.0.1")])
+    loads = rows.crossJoin(spark.range(60).select(F.concat(F.lit("load-"), "id").alias("load_id")))
+    loads.write.partitionBy("load_id").parquet(landing)
+    delivered = []
+    query = change_stream.consume(spark, landing, SCHEMA, consumer, lambda batch, _: delivered.append(batch.count()))
+    query.awaitTermination()
+    assert sum(delivered) == 60
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) < 60
