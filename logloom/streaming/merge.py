@@ -25,6 +25,9 @@ from logloom.streaming import change_stream
 
 MERGE_PERIOD = "5 minutes"
 
+# Every batch broadcasts the ranges anew, through the driver; a larger range table is joined by a shuffle.
+BROADCAST_RANGES = 1_000_000
+
 # The landing table is written in ``load_id=<run>`` folders.
 LANDING_STREAM_SCHEMA = LANDING_SCHEMA + ", load_id string"
 
@@ -39,7 +42,7 @@ def merge_batch(spark: SparkSession, ranges: DataFrame, target: str, consumer: s
     tag = hashlib.sha1(consumer.encode()).hexdigest()[:8]
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        merge.insert_new(spark, enrich_logs(rows, ranges), target, f"merge-{tag}-{batch_id}")
+        merge.insert_new(spark, enrich_logs(rows, ranges, broadcast_rows=BROADCAST_RANGES), target, f"merge-{tag}-{batch_id}")
 
     return handle
 
