@@ -31,8 +31,9 @@ from logloom.sources.tables import (
     write_enriched,
 )
 
-# Largest number of distinct batch keys that is broadcast to the target scan.
-DEFAULT_BROADCAST_KEYS = 2_000_000
+# Largest number of distinct batch keys that is broadcast to the target scan.  They pass
+# through the driver, for every batch anew.
+DEFAULT_BROADCAST_KEYS = 500_000
 
 
 def _key_condition(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str], null_safe: bool) -> Column:
