@@ -68,8 +68,8 @@ def next_in_order(df: DataFrame, group: str, order: list[str], granularity: str
     firsts = b.groupBy(*parts).agg(F.min(key).alias(_FIRST))
     following = F.lead(_FIRST).over(Window.partitionBy(_GROUP, _NO_GROUP).orderBy(_BUCKET))
     follow = firsts.select(*parts, following.alias(_FOLLOW))
-    # Only the last row of a bucket has no next row inside it.
-    return inside.join(follow, parts, "left").select(*df.columns, F.coalesce(_NEXT, _FOLLOW).alias(_NEXT))
+    # Only the last row of a bucket has no next row inside it.  ``follow`` grows with the events, so it is never broadcast.
+    return inside.join(follow.hint("merge"), parts, "left").select(*df.columns, F.coalesce(_NEXT, _FOLLOW).alias(_NEXT))
 
 
 def next_event(enriched: DataFrame, granularity: str = "day") -> DataFrame:

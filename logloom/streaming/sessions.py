@@ -84,7 +84,8 @@ def read_sessions(spark: SparkSession, table: str) -> DataFrame:
     firsts = stored.groupBy("gamer_name", DAY).agg(F.min(F.struct("event_utc", "is_logout")).alias("first"))
     following = F.lead("first").over(Window.partitionBy("gamer_name").orderBy(DAY))
     logins = stored.where("not is_logout")
-    last = logins.where("next_utc is null").join(firsts.withColumn("following", following), ["gamer_name", DAY])
+    # The first events grow with the table, so they are never broadcast.
+    last = logins.where("next_utc is null").join(firsts.withColumn("following", following).hint("merge"), ["gamer_name", DAY])
     columns = ["gamer_name", F.col("event_utc").alias("login_utc")]
     sessions = logins.where("next_utc is not null").select(*columns, F.when(F.col("next_is_logout"), F.col("next_utc")).alias("logout_utc"))
     sessions = sessions.union(last.select(*columns, F.when(F.col("following.is_logout"), F.col("following.event_utc"))))

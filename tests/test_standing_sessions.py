@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from logloom.operators.sessions import next_in_order
 from logloom.sources.loading import create_landing
 from logloom.sources.tables import LANDING_SCHEMA, work_dir
 from logloom.streaming import sessions
@@ -56,3 +57,10 @@ def test_rows_without_sessions_leave_an_empty_table(spark):
     table = f"{work_dir(spark, 'sessions')}/table"
     sessions.add_events(spark, spark.createDataFrame([], LANDING_SCHEMA), table)
     assert stored(spark, table) == []
+
+
+def test_reading_sessions_broadcasts_no_events(spark):
+    table = f"{work_dir(spark, 'sessions')}/table"
+    sessions.add_events(spark, spark.createDataFrame(list(made_up_rows(40)), LANDING_SCHEMA), table)
+    following = next_in_order(sessions.read_sessions(spark, table), "gamer_name", ["login_utc"], "hour")
+    assert "Broadcast" not in following._jdf.queryExecution().executedPlan().toString()
