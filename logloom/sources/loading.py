@@ -27,6 +27,7 @@ from logloom.functions.once import with_columns_once
 from logloom.operators.quality import line_problems
 from logloom.sources import stage
 from logloom.sources.rewrite import finish_rewrites
+from logloom.sources.scratch import Scratch
 from logloom.sources.tables import (
     LANDING_COLUMNS,
     LANDING_SCHEMA,
@@ -248,20 +249,28 @@ def load_landing(
     the id is returned, or None when there was nothing to load.  Lines that
     are not JSON objects are quarantined, not loaded; with ``on_bad="raise"``
     they make the load fail before anything is written.
+
+    Staged files are read once: their lines go to a scratch table, from which
+    the steps of the load take them.
     """
     finish_rewrites(spark, landing_path)
     _empty_stopped_loads(spark, landing_path, loaded_files_path(landing_path), quarantine_path, LANDING_SCHEMA)
     todo = unloaded_lines(stage.in_feeds(lines, [feed]), loaded_landing_files(spark, landing_path))
-    if todo.isEmpty():
-        return None
-    _check_strict(todo, on_bad)
-    load_id = load_id or new_load_id()
-    mark_start(spark, loaded_files_path(landing_path), load_id)
-    rows = stage.landing_rows(todo, load_time_literal())
-    rows.select(*LANDING_COLUMNS).write.mode("overwrite").parquet(f"{landing_path.rstrip('/')}/load_id={load_id}")
-    quarantine(todo, quarantine_path, load_id, only_malformed=True)
-    _record_files(todo, loaded_files_path(landing_path), load_id)
-    return load_id
+    scratch = Scratch(spark, "load")
+    todo = scratch.save(todo.select("file_name", "file_row", "raw_log"))
+    try:
+        if todo.isEmpty():
+            return None
+        _check_strict(todo, on_bad)
+        load_id = load_id or new_load_id()
+        mark_start(spark, loaded_files_path(landing_path), load_id)
+        rows = stage.landing_rows(todo, load_time_literal())
+        rows.select(*LANDING_COLUMNS).write.mode("overwrite").parquet(f"{landing_path.rstrip('/')}/load_id={load_id}")
+        quarantine(todo, quarantine_path, load_id, only_malformed=True)
+        _record_files(todo, loaded_files_path(landing_path), load_id)
+        return load_id
+    finally:
+        scratch.drop(todo)
 
 
 def read_load(spark: SparkSession, landing_path: str, load_id: str) -> DataFrame:

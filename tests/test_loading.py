@@ -59,3 +59,16 @@ def test_ingest_finds_files_at_any_depth(spark, tmp_path):
     ingest.ingest_now(spark, str(tmp_path / "stage"), f"{tmp_path}/landing", f"{tmp_path}/bad", f"{tmp_path}/progress")
     found = read_landing(spark, f"{tmp_path}/landing")
     assert found.columns == LANDING_COLUMNS and found.count() == 3
+
+
+def test_a_load_reads_its_lines_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = staged(spark, ["a", "b"])
+    loading.load_landing(spark, lines.mapInArrow(counted, lines.schema), f"{tmp_path}/landing", f"{tmp_path}/bad")
+    assert read_landing(spark, f"{tmp_path}/landing").count() == 4 and read.value == 6
