@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.ip import SLASH16_WIDTH, ipv4_to_int
+from logloom.functions.ip import ipv4_to_int
 from logloom.functions.localtime import day_name, time_of_day_label, to_local_time
 from logloom.operators.rangejoin import DEFAULT_BROADCAST_ROWS, range_join
 from logloom.sources.tables import ENRICHED_COLUMNS
@@ -36,7 +36,7 @@ def locate(
     events: DataFrame,
     ranges: DataFrame,
     ip_col: str = "ip_address",
-    width: int = SLASH16_WIDTH,
+    width: int | None = None,
     broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Each event with a valid address joined to every range containing it.
@@ -52,7 +52,7 @@ def enrich_logs(
     landing: DataFrame,
     ranges: DataFrame,
     clock: str = "local",
-    width: int = SLASH16_WIDTH,
+    width: int | None = None,
     broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """The eleven enriched columns for every locatable landing event.

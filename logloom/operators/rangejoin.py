@@ -10,10 +10,15 @@ Because a range is listed under every bucket it overlaps, a range that crosses
 a bucket boundary still matches points in all its buckets, so the result
 equals the unbucketed comparison at any width.  A point lies in exactly one
 bucket, so no pair is produced twice.
+
+By default buckets are about as wide as a range.  A point then meets few
+ranges however finely they divide the numbers.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +32,12 @@ BUCKET = "_range_bucket"
 DEFAULT_BROADCAST_ROWS = 5_000_000
 
 
+def fitting_width(ranges: DataFrame, lo: str, hi: str) -> int:
+    """The power of two next above the mean size of a range, at most a /16 network."""
+    mean = ranges.where(F.col(lo) <= F.col(hi)).agg(F.avg(F.col(hi).cast("double") - F.col(lo) + 1)).first()[0]
+    return min(SLASH16_WIDTH, 1 << math.ceil(math.log2(max(mean, 1)))) if mean else SLASH16_WIDTH
+
+
 def explode_range_buckets(ranges: DataFrame, lo: str, hi: str, width: int = SLASH16_WIDTH) -> DataFrame:
     """One row per (range, bucket it overlaps); inverted or open ranges dropped."""
     w = F.lit(width).cast("long")
@@ -41,7 +52,7 @@ def range_join(
     point: str,
     lo: str,
     hi: str,
-    width: int = SLASH16_WIDTH,
+    width: int | None = None,
     broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     how: str = "inner",
 ) -> DataFrame:
@@ -50,8 +61,9 @@ def range_join(
     ``point``, ``lo`` and ``hi`` are column names; NULL points match nothing.
     ``how`` is ``inner`` (one row per pair), ``left_semi`` (points inside some
     range) or ``left_anti`` (points inside none).  The bucket column is
-    dropped from the result.
+    dropped from the result.  Without ``width`` the buckets fit the ranges.
     """
+    width = width or fitting_width(ranges, lo, hi)
     bucketed = explode_range_buckets(ranges, lo, hi, width)
     if broadcast_rows is not None:
         bucketed = broadcast_if_small(bucketed, broadcast_rows)

@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logloom.operators.enrich import enrich_logs
-from logloom.operators.rangejoin import range_join, range_join_unbucketed
+from logloom.operators.rangejoin import fitting_width, range_join, range_join_unbucketed
 from logloom.operators.sessions import session_lengths
 from logloom.plans import enrichment
 from tests.oracle import assert_same, duck
@@ -164,3 +164,13 @@ def test_arrival_lag_matches_duckdb(spark, odd):
         assert_same(enrichment.arrival_lag(spark, odd), duck(odd), enrichment.ARRIVAL_LAG_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_buckets_fit_the_ranges(spark):
+    """However narrow the ranges are, a point shares its bucket with few of them."""
+    ranges = spark.range(0, 65536, 16).selectExpr("id AS rid", "id AS lo", "id + 15 AS hi")
+    points = spark.range(0, 65536, 1000).selectExpr("id AS v")
+    assert fitting_width(ranges, "lo", "hi") == 16
+    found = range_join(points, ranges, "v", "lo", "hi").collect()
+    assert sorted((r.v, r.rid) for r in found) == [(v, v - v % 16) for v in range(0, 65536, 1000)]
+    assert fitting_width(ranges.limit(0), "lo", "hi") == 65536
