@@ -51,6 +51,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     if not table_exists(spark, f"{sf_dir.rstrip('/')}/labels.parquet"):
         warnings.warn(f"no labels in {sf_dir!r}: toxic documents are kept", stacklevel=2)
         return good
+    # Written first, so that a task never holds the Python processes of both scorers.
+    good = Scratch(spark, "quality").save(good)
     scorer = toxicity.learn(docs, read_table(spark, sf_dir, "labels"))
     return toxicity.score_toxicity(good, scorer).where("toxicity < 0.5").select(docs.columns)
 

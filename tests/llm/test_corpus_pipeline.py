@@ -33,3 +33,10 @@ def test_stages_accept_odd_and_empty_documents(spark):
     for table in (docs, docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, table, "").count() <= 3
+
+
+def test_a_task_scores_quality_and_toxicity_apart(spark, documents, tmp_path):
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = documents([(1, "The cat sat on the mat and looked at the dog."), (2, None)])
+    plan = corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
