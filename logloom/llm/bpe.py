@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -26,6 +27,13 @@ NON_BLANK = re.compile(f"[^{BLANKS}]+")
 # str.split() also splits at these, which are not white space in Unicode.
 SEPARATORS = re.compile("[\\x1c-\\x1f]")
 
+# A text's ids in decimal, its tokens (both joined by one space), and their number.
+Entry = tuple[str, str, int]
+
+
+def joined_entry(parts: list[Entry]) -> Entry:
+    return " ".join([part[0] for part in parts]), " ".join([part[1] for part in parts]), sum([part[2] for part in parts])
+
 
 class WordBpe:
     """A tokenizer file whose words end at white space and carry an end-of-word suffix."""
@@ -42,7 +50,9 @@ class WordBpe:
         vocabulary = model["vocab"]
         self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.tokens = {number: token for token, number in (vocabulary | self.special).items()}
+        names = {number: token for token, number in vocabulary.items()}
+        self.names = pa.array([names.get(number) for number in range(max(names) + 1)])
+        self.numbers = pa.array(map(str, range(len(self.names))), pa.string())
 
         letters = [token for token in vocabulary if len(token) == 1]
         size = 1 + max(map(ord, letters))
@@ -55,10 +65,10 @@ class WordBpe:
         self.rank = np.argsort(keys)
         self.keys = keys[self.rank]
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)[self.rank]
-        self.words: dict[str, tuple[str, str, int]] = {}
+        self.words: dict[str, Entry] = {}
 
-    def merge(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of words given in the byte alphabet of the vocabulary."""
+    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words given in the byte alphabet of the vocabulary, one word after the other, and how many each has."""
         sizes = np.array([len(word) for word in words])
         letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         symbols, owner = self.inner[letters], np.repeat(np.arange(len(words)), sizes)
@@ -84,51 +94,54 @@ class WordBpe:
             symbols[chosen] = self.merged[at[chosen]]
             stay = open_ & ~np.append(False, chosen[:-1])
             symbols, owner = symbols[stay], owner[stay]
-        if not done:
-            return []
         owner, symbols = (np.concatenate(part) for part in zip(*done))
-        order = np.argsort(owner, kind="stable")
-        return np.split(symbols[order], np.cumsum(np.bincount(owner, minlength=len(words)))[:-1])
+        return symbols[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
+
+    def _entries(self, words: list[str]) -> list[Entry]:
+        """Entries of words given in the byte alphabet of the vocabulary."""
+        ids, counts = self.merge(words)
+        bounds = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
+        joined = (pc.binary_join(pa.ListArray.from_arrays(bounds, names.take(pa.array(ids))), " ").to_pylist() for names in (self.numbers, self.names))
+        return list(zip(*joined, counts.tolist()))
 
-    def _ids(self, chunks: list[str]) -> list[list[int]]:
-        """Ids of texts without white space or special tokens."""
+    def _plain_entries(self, chunks: list[str]) -> list[Entry]:
+        """Entries of texts without white space or special tokens."""
         text = self.normalizer.normalize_str(" ".join(chunks))
         starts = np.cumsum([0, *[len(chunk) + 1 for chunk in text.split(" ")]])
-        words = self.pre_tokenizer.pre_tokenize_str(text)
-        distinct = {word: i for i, word in enumerate(dict.fromkeys(word for word, _ in words))}
-        merged = [ids.tolist() for ids in self.merge(list(distinct))] if distinct else []
-        ids: list[list[int]] = [[] for _ in chunks]
-        for (word, _), owner in zip(words, np.searchsorted(starts, [span[0] for _, span in words], "right") - 1):
-            ids[owner] += merged[distinct[word]]
-        return ids
+        pieces = self.pre_tokenizer.pre_tokenize_str(text)
+        if not pieces:
+            return [joined_entry([]) for _ in chunks]
+        words, spans = zip(*pieces)
+        distinct = list(dict.fromkeys(words))
+        known = dict(zip(distinct, self._entries(distinct)))
+        found = list(map(known.__getitem__, words))
+        bounds = np.searchsorted([start for start, _ in spans], starts).tolist()
+        return [found[a] if b - a == 1 else joined_entry(found[a:b]) for a, b in zip(bounds, bounds[1:])]
 
     def learn(self, chunks: list[str]) -> None:
-        """Encode new stretches of non-blank text and remember ids, decoded form and length."""
-        parts = [self.special_pattern.split(chunk) if self.special_pattern else [chunk] for chunk in chunks]
-        plain = [part for split in parts for part in split[::2] if part]
-        encoded = iter(self._ids(plain) if plain else [])
-        for chunk, split in zip(chunks, parts):
-            ids = []
-            for place, part in enumerate(split):
-                ids += [self.special[part]] if place % 2 else next(encoded) if part else []
-            self.words[chunk] = (" ".join(map(str, ids)), self.decode(ids), len(ids))
-
-    def decode(self, ids: list[int]) -> str:
-        """Tokens joined by one space, special ones included."""
-        return " ".join([self.tokens[i] for i in ids])
+        """Encode new stretches of non-blank text and remember their entries."""
+        special = [chunk for chunk in chunks if self.special_pattern and self.special_pattern.search(chunk)]
+        parts = {chunk: self.special_pattern.split(chunk) for chunk in special}
+        plain = list(dict.fromkeys([chunk for chunk in chunks if chunk not in parts] + [part for split in parts.values() for part in split[::2] if part]))
+        known = dict(zip(plain, self._plain_entries(plain))) if plain else {}
+        for name, number in self.special.items():
+            known[name] = (str(number), name, 1)
+        self.words.update((chunk, known[chunk]) for chunk in chunks if chunk not in parts)
+        self.words.update((chunk, joined_entry([known[part] for part in split if part])) for chunk, split in parts.items())
 
     def encode(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
         """(number of ids, ids in decimal joined by one space, decoded text) of each text."""
         split = [NON_BLANK.findall(text) if SEPARATORS.search(text) else text.split() for text in texts]
         new = {chunk for chunks in split for chunk in chunks if chunk not in self.words}
         if len(self.words) + len(new) > KEPT_WORDS:
-            self.words = {}
-            new = {chunk for chunks in split for chunk in chunks}
+            # Frequent words stay, as these texts hold them too.
+            self.words = {chunk: self.words[chunk] for chunks in split for chunk in chunks if chunk in self.words}
         if new:
             self.learn(list(new))
         for chunks in split:
             found = [self.words[chunk] for chunk in chunks]
-            yield sum([word[2] for word in found]), " ".join([word[0] for word in found]), " ".join([word[1] for word in found])
+            ids, decoded, count = joined_entry(found)
+            yield count, ids, decoded
 
 
 @lru_cache(maxsize=1)

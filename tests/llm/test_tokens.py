@@ -61,3 +61,13 @@ def test_packed_pieces_hold_every_document(spark, documents, rng, tokenizer_dir,
         assert end <= 64
     least = -(-sum(r.length for r in found) // 64)
     assert len(sequences) <= least * (1.02 if group_items > 300 else 1.06) + 1
+
+
+def test_frequent_words_are_encoded_once(tokenizer_dir, monkeypatch):
+    tokenizer, learnt = bpe.WordBpe(os.path.join(tokenizer_dir, "word_bpe_49k.json")), []
+    learn = tokenizer.learn
+    monkeypatch.setattr(tokenizer, "learn", lambda chunks: (learnt.extend(chunks), learn(chunks)))
+    monkeypatch.setattr(bpe, "KEPT_WORDS", 3)
+    for word in ("one", "two", "three", "four"):
+        assert next(tokenizer.encode([f"the {word}"]))[2] == f"the</w> {word}</w>"
+    assert sorted(learnt) == ["four", "one", "the", "three", "two"]
